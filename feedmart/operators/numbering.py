@@ -50,8 +50,9 @@ def number_within_groups(df: DataFrame, groups: list[str], order: list[str | Col
     comes from a grouped minimum (partial aggregation) joined back on the group key.
     """
     numbered = number_rows(df, [*groups, *order], "_g", num_ranges)
-    starts = numbered.groupBy(*groups).agg(F.min("_g").alias("_start"))
-    cond = [numbered[g].eqNullSafe(starts[g]) for g in groups]
-    joined = numbered.join(starts, cond).select(
-        *[numbered[c] for c in numbered.columns], starts["_start"])
+    renamed = {g: f"_grp{i}" for i, g in enumerate(groups)}
+    starts = numbered.groupBy(*[F.col(g).alias(r) for g, r in renamed.items()]).agg(
+        F.min("_g").alias("_start"))
+    cond = [numbered[g].eqNullSafe(starts[r]) for g, r in renamed.items()]
+    joined = numbered.join(starts, cond).drop(*renamed.values())
     return joined.withColumn(out, (F.col("_g") - F.col("_start") + 1).cast("int")).drop("_g", "_start")
