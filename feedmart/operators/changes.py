@@ -53,5 +53,5 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
     src = conform_schema(source, target.schema, drop_extra=True)
     if check_unique:
         src = fail_on_duplicate_keys(src, keys)
-    kept = target.join(src.select(*keys), keys, "left_anti")
+    kept = target.join(src.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(src)

@@ -111,3 +111,94 @@ def contract_readiness(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("n_mappings", F.lit(0)).cast("bigint").alias("n_mappings"),
                     missing(F.col("_keyed")).alias("unkeyed_kinds"),
                     F.col("secure_group_key").isNotNull().alias("has_security_key")))
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+
+_KIND_ALIASES_SQL = """
+    SELECT * FROM (VALUES ('prod', 'PROD'), ('prod', 'product'), ('prod', 'prod'),
+                          ('mkt', 'MKT'), ('mkt', 'market'), ('mkt', 'mkt'),
+                          ('time', 'TIME'), ('time', 'time'), ('fact', 'FACT'), ('fact', 'fact'))
+           AS k(file_kind, alias)"""
+_KIND_ORDER_SQL = """
+    SELECT * FROM (VALUES ('prod', 1), ('mkt', 2), ('time', 3), ('fact', 4)) AS o(file_kind, ord)"""
+
+CONTRACT_LOOKUP_SQL = "SELECT * FROM contract WHERE cntrt_id = 1007"
+
+CONTRACT_MAPPINGS_SQL = "SELECT * FROM col_assign WHERE cntrt_id = 1007"
+
+CONTRACT_FILE_DELIMITERS_SQL = """
+SELECT f.cntrt_id, f.dmnsn_name, f.file_patrn, f.dlmtr_id, d.dlmtr_val
+FROM contract_file f JOIN delimiter_lkp d ON f.dlmtr_id = d.dlmtr_id
+"""
+
+MAPPINGS_FOR_KIND_SQL = f"""
+WITH k AS ({_KIND_ALIASES_SQL})
+SELECT DISTINCT a.cntrt_id, k.file_kind, a.file_col_name, a.db_col_name
+FROM col_assign a JOIN k ON strpos(a.dmnsn_name, k.alias) > 0
+"""
+
+MAPPING_TARGET_LISTS_SQL = f"""
+WITH k AS ({_KIND_ALIASES_SQL}),
+m AS (SELECT DISTINCT a.cntrt_id, k.file_kind, a.file_col_name, a.db_col_name
+      FROM col_assign a JOIN k ON strpos(a.dmnsn_name, k.alias) > 0)
+SELECT cntrt_id, file_kind, file_col_name,
+       coalesce(array_to_string(list_sort(list(db_col_name) FILTER (
+           WHERE db_col_name IS NOT NULL)), ','), '') AS targets,
+       count(db_col_name)::BIGINT AS n_targets
+FROM m GROUP BY cntrt_id, file_kind, file_col_name
+"""
+
+_SECURITY_SQL = """
+own AS (SELECT secur_grp_key_id, min(secure_group_key) AS k FROM secure_key_lkp
+        WHERE secur_grp_key_id IS NOT NULL GROUP BY 1),
+dflt AS (SELECT min(secure_group_key) AS k FROM secure_key_lkp WHERE secur_grp_key_id IS NULL)"""
+
+CONTRACT_SECURITY_KEYS_SQL = f"""
+WITH {_SECURITY_SQL}
+SELECT c.cntrt_id, coalesce(own.k, dflt.k)::BIGINT AS secure_group_key,
+       CASE WHEN own.k IS NOT NULL THEN 'contract' ELSE 'default' END AS source
+FROM contract c LEFT JOIN own ON c.secur_grp_key_id = own.secur_grp_key_id CROSS JOIN dflt
+"""
+
+DIMENSION_NAME_KINDS_SQL = f"""
+WITH names AS (
+    SELECT cntrt_id, dmnsn_name, bool_or(f) AS in_files, bool_or(m) AS in_mappings
+    FROM (SELECT cntrt_id, dmnsn_name, true AS f, false AS m FROM contract_file
+          UNION ALL SELECT cntrt_id, dmnsn_name, false, true FROM col_assign)
+    GROUP BY 1, 2),
+k AS ({_KIND_ALIASES_SQL}), o AS ({_KIND_ORDER_SQL}),
+matched AS (SELECT DISTINCT n.cntrt_id, n.dmnsn_name, k.file_kind
+            FROM names n JOIN k ON strpos(n.dmnsn_name, k.alias) > 0)
+SELECT n.cntrt_id, n.dmnsn_name,
+       coalesce((SELECT string_agg(m.file_kind, ',' ORDER BY o.ord) FROM matched m
+                 JOIN o ON m.file_kind = o.file_kind
+                 WHERE m.cntrt_id = n.cntrt_id AND m.dmnsn_name = n.dmnsn_name), '') AS kinds,
+       n.in_files, n.in_mappings
+FROM names n
+"""
+
+CONTRACT_READINESS_SQL = f"""
+WITH k AS ({_KIND_ALIASES_SQL}), o AS ({_KIND_ORDER_SQL}), {_SECURITY_SQL},
+fk AS (SELECT DISTINCT f.cntrt_id, k.file_kind FROM contract_file f
+       JOIN k ON strpos(f.dmnsn_name, k.alias) > 0),
+keyed AS (SELECT DISTINCT a.cntrt_id, k.file_kind FROM col_assign a
+          JOIN k ON strpos(a.dmnsn_name, k.alias) > 0
+          WHERE lower(a.db_col_name) = CASE k.file_kind WHEN 'prod' THEN 'upc_txt'
+                WHEN 'fact' THEN 'upc_txt' WHEN 'mkt' THEN 'extrn_mkt_id' ELSE 'extrn_time_id' END)
+SELECT c.cntrt_id,
+       coalesce((SELECT string_agg(o.file_kind, ',' ORDER BY o.ord) FROM o WHERE NOT EXISTS (
+           SELECT 1 FROM fk WHERE fk.cntrt_id = c.cntrt_id AND fk.file_kind = o.file_kind)), '')
+           AS missing_kinds,
+       coalesce((SELECT bool_or(d.dlmtr_id IS NULL) FROM contract_file f
+                 LEFT JOIN delimiter_lkp d ON f.dlmtr_id = d.dlmtr_id
+                 WHERE f.cntrt_id = c.cntrt_id), false) AS bad_delimiter,
+       (SELECT count(*) FROM (SELECT DISTINCT dmnsn_name, file_col_name, db_col_name
+                              FROM col_assign a WHERE a.cntrt_id = c.cntrt_id))::BIGINT
+           AS n_mappings,
+       coalesce((SELECT string_agg(o.file_kind, ',' ORDER BY o.ord) FROM o WHERE NOT EXISTS (
+           SELECT 1 FROM keyed WHERE keyed.cntrt_id = c.cntrt_id
+                                 AND keyed.file_kind = o.file_kind)), '') AS unkeyed_kinds,
+       coalesce(own.k, dflt.k) IS NOT NULL AS has_security_key
+FROM contract c LEFT JOIN own ON c.secur_grp_key_id = own.secur_grp_key_id CROSS JOIN dflt
+"""

@@ -20,7 +20,8 @@ from feedmart.operators.numbering import number_rows
 from feedmart.operators.security import add_security_key, resolve_security_keys
 from feedmart.operators.selection import asc, desc, first_per_group
 from feedmart.plans.loading import load_kind
-from feedmart.plans.products import STAGE_COLUMNS, latest_versions, parent_rows
+from feedmart.plans.products import (NATURAL_KEY_SQL, NORMALIZED_DATE_SQL, STAGE_COLUMNS,
+                                     latest_versions, parent_rows)
 from feedmart.sources.tables import read_table
 
 DIMENSION_KEYS = ["srce_sys_id", "prod_skid"]
@@ -240,3 +241,74 @@ def current_products(spark: SparkSession, folder: str) -> DataFrame:
     dim = read_table(spark, folder, "prod_sdim")
     return first_per_group(dim, ["srce_sys_id", "extrn_prod_id"],
                            [desc("run_id"), desc("prod_skid")], dim.columns)
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+
+_DIM_COLUMNS_SQL = ", ".join(PRODUCT_COLUMNS)
+
+REGISTRY_ORPHANS_SQL = """
+SELECT coalesce(r.prod_skid, d.prod_skid) AS prod_skid,
+       CASE WHEN d.prod_skid IS NULL THEN 'registry_only'
+            WHEN r.prod_skid IS NULL THEN 'dimension_only' ELSE 'mismatch' END AS issue,
+       r.run_id AS reg_run_id, r.key AS reg_key, d.run_id AS dim_run_id, d.extrn_prod_id AS dim_key
+FROM prod_skid_seq r FULL OUTER JOIN prod_sdim d ON r.prod_skid = d.prod_skid
+WHERE r.prod_skid IS NULL OR d.prod_skid IS NULL
+   OR r.key IS DISTINCT FROM d.extrn_prod_id OR r.run_id IS DISTINCT FROM d.run_id
+"""
+
+DIMENSION_DUPLICATE_KEYS_SQL = f"""
+SELECT srce_sys_id, extrn_prod_id, count(DISTINCT prod_skid)::BIGINT AS n_skids,
+       min(prod_skid) AS min_skid, max(prod_skid) AS max_skid,
+       count(DISTINCT run_id)::BIGINT AS n_runs,
+       count(DISTINCT ({_DIM_COLUMNS_SQL})) > 1 AS attrs_differ
+FROM prod_sdim GROUP BY srce_sys_id, extrn_prod_id HAVING count(DISTINCT prod_skid) >= 2
+"""
+
+CURRENT_PRODUCTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY srce_sys_id, extrn_prod_id
+                                 ORDER BY run_id DESC, prod_skid DESC) AS rn FROM prod_sdim)
+WHERE rn = 1
+"""
+
+RESUME_INTERRUPTED_RUNS_SQL = """
+WITH s AS (SELECT run_id, count(*) AS n FROM prod_stage GROUP BY 1),
+r AS (SELECT run_id, count(*) AS n FROM prod_skid_seq GROUP BY 1),
+p AS (SELECT run_id, count(*) AS n FROM prod_sdim GROUP BY 1),
+c AS (SELECT run_id, count(*) AS n FROM run_lock GROUP BY 1)
+SELECT s.run_id,
+       CASE WHEN p.n > 0 THEN 'published' WHEN r.n > 0 THEN 'keyed' ELSE 'staged' END AS state,
+       s.n::BIGINT AS n_staged_rows, coalesce(r.n, 0)::BIGINT AS n_registered,
+       coalesce(p.n, 0)::BIGINT AS n_published, coalesce(c.n, 0)::BIGINT AS open_claims
+FROM s LEFT JOIN r ON s.run_id = r.run_id LEFT JOIN p ON s.run_id = p.run_id
+LEFT JOIN c ON s.run_id = c.run_id
+"""
+
+PUBLISH_PRODUCT_DIM_SQL = f"""
+WITH leaves AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY run_id, k
+            ORDER BY d DESC NULLS LAST, srce_sys_id ASC NULLS LAST, cntrt_id ASC NULLS LAST,
+                     upc_txt ASC NULLS LAST, pg_categ_txt ASC NULLS LAST,
+                     pg_super_categ_txt ASC NULLS LAST, last_sellg_txt ASC NULLS LAST,
+                     {", ".join(f"{c} ASC NULLS LAST" for c in PRODUCT_ATTRIBUTES)}) AS rn
+        FROM (SELECT *, {NATURAL_KEY_SQL} AS k, {NORMALIZED_DATE_SQL} AS d FROM prod_stage
+              WHERE upc_txt IS NOT NULL AND pg_categ_txt IS NOT NULL))
+    WHERE rn = 1),
+own AS (SELECT secur_grp_key_id, min(secure_group_key) AS k FROM secure_key_lkp
+        WHERE secur_grp_key_id IS NOT NULL GROUP BY 1),
+dflt AS (SELECT min(secure_group_key) AS k FROM secure_key_lkp WHERE secur_grp_key_id IS NULL),
+src AS (
+    SELECT r.prod_skid, r.key AS extrn_prod_id, r.run_id, 0::BIGINT AS cntrt_id, l.srce_sys_id,
+           l.srce_sys_id AS part_srce_sys_id, l.upc_txt, l.pg_categ_txt, l.pg_super_categ_txt,
+           l.d AS last_sellg_txt, {", ".join(f"l.{c}" for c in PRODUCT_ATTRIBUTES)},
+           coalesce(own.k, dflt.k)::BIGINT AS secure_group_key
+    FROM prod_skid_seq r JOIN leaves l ON l.run_id = r.run_id AND l.k = r.key
+    LEFT JOIN contract c ON c.cntrt_id = l.cntrt_id
+    LEFT JOIN own ON own.secur_grp_key_id = c.secur_grp_key_id CROSS JOIN dflt)
+SELECT * FROM prod_sdim t WHERE NOT EXISTS (
+    SELECT 1 FROM src WHERE src.srce_sys_id = t.srce_sys_id AND src.prod_skid = t.prod_skid)
+UNION ALL SELECT * FROM src
+"""

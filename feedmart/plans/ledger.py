@@ -160,3 +160,62 @@ def grant_rounds(ledger: DataFrame, checkpoint_every: int = 8) -> DataFrame:
 def claim_grant_rounds(spark: SparkSession, folder: str) -> DataFrame:
     """The order in which queued runs would obtain their claims, round by round."""
     return grant_rounds(read_table(spark, folder, "run_lock"))
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+
+_HEADS_SQL = """
+    SELECT lock_path, run_id AS head_run_id, creat_date AS head_creat_date,
+           lock_sttus AS head_granted
+    FROM (SELECT *, row_number() OVER (PARTITION BY lock_path
+                  ORDER BY creat_date ASC NULLS LAST, run_id ASC, lock_sttus ASC) AS rn
+          FROM run_lock)
+    WHERE rn = 1"""
+
+EARLIEST_CLAIMS_SQL = f"""
+WITH heads AS ({_HEADS_SQL}),
+counts AS (SELECT lock_path, count(*)::BIGINT AS n_claims, count(DISTINCT run_id)::BIGINT AS n_runs
+           FROM run_lock GROUP BY lock_path)
+SELECT h.lock_path, h.head_run_id, h.head_creat_date, h.head_granted, c.n_claims, c.n_runs
+FROM heads h JOIN counts c ON h.lock_path = c.lock_path
+"""
+
+CLAIM_CONFLICTS_SQL = f"""
+WITH heads AS ({_HEADS_SQL}),
+claims AS (SELECT lock_path, run_id, min(creat_date) AS first_claim FROM run_lock GROUP BY 1, 2)
+SELECT c.run_id, c.lock_path, h.head_run_id, h.head_creat_date, c.first_claim
+FROM claims c JOIN heads h ON c.lock_path = h.lock_path
+WHERE h.head_run_id <> c.run_id
+"""
+
+ACQUIRE_RUN_CLAIMS_SQL = f"""
+WITH heads AS ({_HEADS_SQL}),
+claims AS (SELECT DISTINCT run_id, lock_path FROM run_lock)
+SELECT c.run_id, count(*)::BIGINT AS n_paths,
+       count(*) FILTER (WHERE h.head_run_id <> c.run_id) = 0 AS may_proceed,
+       min(CASE WHEN h.head_run_id <> c.run_id THEN h.head_run_id END) AS blocked_by
+FROM claims c JOIN heads h ON c.lock_path = h.lock_path
+GROUP BY c.run_id
+"""
+
+CLAIM_QUEUE_POSITIONS_SQL = """
+WITH claims AS (SELECT lock_path, run_id, min(creat_date) AS first_claim FROM run_lock GROUP BY 1, 2)
+SELECT lock_path, run_id, first_claim,
+       CAST(row_number() OVER (PARTITION BY lock_path ORDER BY first_claim ASC NULLS LAST,
+                               run_id ASC) AS INTEGER) AS position,
+       count(*) OVER (PARTITION BY lock_path)::BIGINT AS n_waiting
+FROM claims
+"""
+
+STALE_CLAIMS_SQL = """
+SELECT run_id, count(*)::BIGINT AS n_claims, count(DISTINCT lock_path)::BIGINT AS n_paths,
+       min(creat_date) AS oldest, max(creat_date) AS newest, bool_or(lock_sttus) AS any_granted
+FROM run_lock GROUP BY run_id
+HAVING max(creat_date) IS NULL
+    OR max(creat_date) < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 30 DAY
+"""
+
+RELEASE_RUN_CLAIMS_SQL = """
+SELECT lock_path, run_id, lock_sttus, creat_date FROM run_lock
+WHERE NOT (run_id = 3000005 AND lock_path IN ('mart.prod_dim', 'mart.sales_fct/cntrt_id=1007'))
+"""

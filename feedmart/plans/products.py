@@ -212,3 +212,137 @@ def conform_products_to_dim(spark: SparkSession, folder: str) -> DataFrame:
     stage = read_table(spark, folder, "prod_stage")
     dim_schema = read_table(spark, folder, "prod_sdim").schema
     return conform_schema(stage, dim_schema, exclude=DIMENSION_SYSTEM_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+
+_ATTRS_SQL = ", ".join(PRODUCT_ATTRIBUTES)
+_ATTRS_ORDER_SQL = ", ".join(f"{c} ASC NULLS LAST" for c in PRODUCT_ATTRIBUTES)
+NORMALIZED_DATE_SQL = """CASE
+    WHEN trim(last_sellg_txt) = 'NOT APPLICABLE' THEN '1991-04-15'
+    WHEN regexp_full_match(trim(last_sellg_txt), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+        THEN strftime(try_strptime(trim(last_sellg_txt), '%Y-%m-%d'), '%Y-%m-%d') END"""
+NATURAL_KEY_SQL = """CASE
+    WHEN upc_txt IS NOT NULL AND pg_super_categ_txt IS NOT NULL
+        THEN upc_txt || ';' || pg_categ_txt || ';' || pg_super_categ_txt
+    WHEN upc_txt IS NOT NULL THEN upc_txt || ';' || pg_categ_txt || ';NOT APPLICABLE'
+    WHEN pg_super_categ_txt IS NOT NULL THEN pg_categ_txt || ';' || pg_super_categ_txt
+    ELSE pg_categ_txt END"""
+PARENT_KEY_SQL = """CASE WHEN pg_super_categ_txt IS NOT NULL
+    THEN pg_categ_txt || ';' || pg_super_categ_txt ELSE pg_categ_txt END"""
+_UNANIMOUS_SQL = ", ".join(f"CASE WHEN min({c}) = max({c}) THEN min({c}) END AS {c}"
+                           for c in PRODUCT_ATTRIBUTES)
+
+LATEST_VERSIONS_CTE_SQL = f"""
+latest AS (
+    SELECT run_id, srce_sys_id, cntrt_id, upc_txt, pg_categ_txt, pg_super_categ_txt,
+           d AS last_sellg_txt, {_ATTRS_SQL}
+    FROM (SELECT *, row_number() OVER (
+              PARTITION BY run_id, pg_categ_txt, pg_super_categ_txt, upc_txt
+              ORDER BY d DESC NULLS LAST, srce_sys_id ASC NULLS LAST, cntrt_id ASC NULLS LAST,
+                       last_sellg_txt ASC NULLS LAST, {_ATTRS_ORDER_SQL}) AS rn
+          FROM (SELECT *, {NORMALIZED_DATE_SQL} AS d FROM prod_stage))
+    WHERE rn = 1 AND pg_categ_txt IS NOT NULL)"""
+
+LATEST_PRODUCT_VERSIONS_SQL = f"WITH {LATEST_VERSIONS_CTE_SQL} SELECT * FROM latest"
+
+CATEGORY_PARENT_ROWS_SQL = f"""
+WITH {LATEST_VERSIONS_CTE_SQL}
+SELECT run_id, pg_categ_txt, pg_super_categ_txt, {PARENT_KEY_SQL} AS extrn_prod_id,
+       count(*)::BIGINT AS n_leaves, {_UNANIMOUS_SQL}
+FROM latest GROUP BY run_id, pg_categ_txt, pg_super_categ_txt
+"""
+
+NEW_PRODUCTS_SQL = f"""
+WITH {LATEST_VERSIONS_CTE_SQL},
+parents AS (SELECT run_id, srce_sys_id, cntrt_id, NULL::VARCHAR AS upc_txt, pg_categ_txt,
+                   pg_super_categ_txt, NULL::VARCHAR AS last_sellg_txt, {_UNANIMOUS_SQL}
+            FROM latest GROUP BY run_id, srce_sys_id, cntrt_id, pg_categ_txt, pg_super_categ_txt),
+keyed AS (SELECT {NATURAL_KEY_SQL} AS extrn_prod_id, *
+          FROM (SELECT * FROM latest UNION ALL SELECT * FROM parents))
+SELECT NULL::BIGINT AS prod_skid, extrn_prod_id, run_id, 0::INTEGER AS cntrt_id, srce_sys_id,
+       upc_txt, pg_categ_txt, pg_super_categ_txt, last_sellg_txt, {_ATTRS_SQL}
+FROM keyed k
+WHERE NOT EXISTS (SELECT 1 FROM prod_sdim d WHERE d.extrn_prod_id = k.extrn_prod_id
+                  AND d.srce_sys_id = k.srce_sys_id AND d.part_srce_sys_id = k.srce_sys_id)
+"""
+
+PRODUCT_SNAPSHOT_LATEST_SQL = f"""
+SELECT srce_sys_id, extrn_prod_id, run_id, d AS last_sellg_txt, {_ATTRS_SQL}
+FROM (SELECT *, row_number() OVER (
+          PARTITION BY srce_sys_id, extrn_prod_id
+          ORDER BY d DESC NULLS LAST, run_id DESC, cntrt_id ASC NULLS LAST,
+                   upc_txt ASC NULLS LAST, pg_categ_txt ASC NULLS LAST,
+                   pg_super_categ_txt ASC NULLS LAST, last_sellg_txt ASC NULLS LAST,
+                   {_ATTRS_ORDER_SQL}) AS rn
+      FROM (SELECT *, {NORMALIZED_DATE_SQL} AS d, {NATURAL_KEY_SQL} AS extrn_prod_id
+            FROM prod_stage WHERE pg_categ_txt IS NOT NULL))
+WHERE rn = 1
+"""
+
+CHANGED_KNOWN_PRODUCTS_SQL = f"""
+WITH {LATEST_VERSIONS_CTE_SQL},
+pairs AS (SELECT s.run_id, d.prod_skid, s.extrn_prod_id,
+                 {", ".join(f"s.{c} AS s_{c}, d.{c} AS d_{c}" for c in PRODUCT_ATTRIBUTES)}
+          FROM (SELECT *, {NATURAL_KEY_SQL} AS extrn_prod_id FROM latest
+                WHERE upc_txt IS NOT NULL) s
+          JOIN prod_sdim d ON d.extrn_prod_id = s.extrn_prod_id
+               AND d.srce_sys_id = s.srce_sys_id AND d.part_srce_sys_id = s.srce_sys_id)
+{" UNION ALL ".join(
+    f"SELECT run_id, extrn_prod_id, prod_skid, '{c}' AS column_name, d_{c} AS old_value, "
+    f"s_{c} AS new_value FROM pairs WHERE d_{c} IS DISTINCT FROM s_{c}"
+    for c in PRODUCT_ATTRIBUTES)}
+"""
+
+PRODUCT_HISTORY_SQL = f"""
+SELECT srce_sys_id, extrn_prod_id, min(run_id) AS first_run_id, max(run_id) AS last_run_id,
+       count(DISTINCT run_id)::BIGINT AS n_runs, count(*)::BIGINT AS n_rows,
+       count(DISTINCT pg_brand_txt)::BIGINT AS n_brands
+FROM (SELECT *, {NATURAL_KEY_SQL} AS extrn_prod_id FROM prod_stage
+      WHERE pg_categ_txt IS NOT NULL)
+GROUP BY srce_sys_id, extrn_prod_id
+"""
+
+NATURAL_KEY_COLLISIONS_SQL = f"""
+WITH s AS (SELECT *, {NATURAL_KEY_SQL} AS k, {PARENT_KEY_SQL} AS pk FROM prod_stage
+           WHERE pg_categ_txt IS NOT NULL),
+lk AS (SELECT run_id, k, count(*) AS n_leaf_rows,
+              count(*) FILTER (WHERE upc_txt IS NULL) AS n_upcless,
+              count(DISTINCT coalesce(upc_txt, chr(0)) || chr(1) || pg_categ_txt || chr(1) ||
+                             coalesce(pg_super_categ_txt, chr(0))) AS n_triples
+       FROM s GROUP BY run_id, k),
+pk AS (SELECT DISTINCT run_id, pk FROM s)
+SELECT lk.run_id, lk.k AS extrn_prod_id, lk.n_leaf_rows::BIGINT AS n_leaf_rows,
+       pk.pk IS NOT NULL AS has_parent
+FROM lk LEFT JOIN pk ON lk.run_id = pk.run_id AND lk.k = pk.pk
+WHERE (pk.pk IS NOT NULL AND lk.n_upcless > 0) OR lk.n_triples > 1
+"""
+
+CATEGORY_CONFLICTS_SQL = """
+SELECT srce_sys_id, pg_categ_txt, count(DISTINCT pg_super_categ_txt)::BIGINT AS n_supers,
+       array_to_string(list_sort(list(DISTINCT pg_super_categ_txt)), ',') AS supers,
+       count(*)::BIGINT AS n_rows
+FROM prod_stage WHERE pg_categ_txt IS NOT NULL AND pg_super_categ_txt IS NOT NULL
+GROUP BY srce_sys_id, pg_categ_txt HAVING count(DISTINCT pg_super_categ_txt) >= 2
+"""
+
+SELLING_DATE_QUALITY_SQL = """
+WITH c AS (
+    SELECT run_id, last_sellg_txt AS raw, trim(last_sellg_txt) AS t,
+           CASE WHEN trim(last_sellg_txt) IS NULL OR trim(last_sellg_txt) = '' THEN 'missing'
+                WHEN trim(last_sellg_txt) = 'NOT APPLICABLE' THEN 'sentinel'
+                WHEN regexp_full_match(trim(last_sellg_txt), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                     AND try_strptime(trim(last_sellg_txt), '%Y-%m-%d') IS NOT NULL THEN 'valid'
+                ELSE 'invalid' END AS cls
+    FROM prod_stage)
+SELECT run_id, count(*) FILTER (WHERE cls = 'valid')::BIGINT AS n_valid,
+       count(*) FILTER (WHERE cls = 'sentinel')::BIGINT AS n_sentinel,
+       count(*) FILTER (WHERE cls = 'invalid')::BIGINT AS n_invalid,
+       count(*) FILTER (WHERE cls = 'missing')::BIGINT AS n_missing,
+       count(*) FILTER (WHERE raw IS NOT NULL AND t <> raw)::BIGINT AS n_padded
+FROM c GROUP BY run_id
+"""
+
+CONFORM_PRODUCTS_TO_DIM_SQL = """
+SELECT *, NULL::VARCHAR AS extrn_prod_id, NULL::BIGINT AS secure_group_key FROM prod_stage
+"""
