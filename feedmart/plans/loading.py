@@ -135,3 +135,119 @@ def load_delivery(spark: SparkSession, folder: str, kind: str = "fact",
         parsed = ParsedDelivery(parsed.files.where(cond), parsed.lines.where(cond),
                                 parsed.rejected.where(cond), parsed.columns)
     return mapped_rows(parsed, kind)
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests. It states the loading
+# rules directly: per data line and warehouse column, a correlated lookup of the header positions
+# that feed the column.
+
+KIND_ALIASES_SQL = """
+    SELECT * FROM (VALUES ('prod', 'PROD'), ('prod', 'product'), ('prod', 'prod'),
+                          ('mkt', 'MKT'), ('mkt', 'market'), ('mkt', 'mkt'),
+                          ('time', 'TIME'), ('time', 'time'), ('fact', 'FACT'), ('fact', 'fact'))
+           AS k(file_kind, alias)"""
+
+SPLIT_FIELDS_SQL = """list_transform(
+    regexp_extract_all({d} || {line}, '\\Q' || {d} || '\\E("(?:[^"]|"")*"?|[^' || {d} || ']*)', 1),
+    lambda x: nullif(CASE WHEN starts_with(x, '"')
+                     THEN replace(regexp_replace(x, '^"((?:[^"]|"")*)"?$', '\\1'), '""', '"')
+                     ELSE x END, ''))"""
+
+HEADER_NAMES_SQL = ("list_transform(" + SPLIT_FIELDS_SQL.format(d="{d}", line="{line}")
+                    + ", lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g'))")
+
+EFFECTIVE_FILES_CTES_SQL = f"""
+k AS ({KIND_ALIASES_SQL}),
+pat AS (SELECT cntrt_id, dmnsn_name, dlmtr_id, split_part(file_patrn, '%', 1) AS prefix
+        FROM contract_file),
+m AS (SELECT f.file_path, f.file_name, f.archive_name, f.size_bytes, f.landed_ts, p.cntrt_id,
+             k.file_kind, p.dlmtr_id,
+             regexp_extract(substr(f.file_name, length(p.prefix) + 1), '^([0-9]+)', 1) AS digits
+      FROM delivery_file f JOIN pat p ON starts_with(f.file_name, p.prefix)
+      JOIN k ON strpos(p.dmnsn_name, k.alias) > 0
+      WHERE NOT (lower(f.file_name) LIKE '%.zip')),
+pf AS (SELECT cntrt_id, file_kind, TRY_CAST(digits AS BIGINT) AS run_id, file_path,
+              any_value(file_name) AS file_name, any_value(archive_name) AS archive_name,
+              any_value(size_bytes) AS size_bytes, any_value(landed_ts) AS landed_ts,
+              min(dlmtr_id) AS dlmtr_id
+       FROM m WHERE digits <> '' GROUP BY cntrt_id, file_kind, TRY_CAST(digits AS BIGINT), file_path),
+runs AS (SELECT cntrt_id, run_id, bool_or(archive_name IS NOT NULL) AS has_arc FROM pf
+         WHERE run_id IS NOT NULL GROUP BY cntrt_id, run_id),
+eff AS (SELECT pf.* FROM pf JOIN runs ON pf.cntrt_id = runs.cntrt_id AND pf.run_id = runs.run_id
+        WHERE (pf.archive_name IS NOT NULL) = runs.has_arc)"""
+
+EFFECTIVE_RUN_FILES_SQL = f"""
+WITH {EFFECTIVE_FILES_CTES_SQL}
+SELECT cntrt_id, file_kind, run_id, file_path, archive_name IS NOT NULL AS from_archive FROM eff
+"""
+
+
+def _parsed_lines_ctes_sql(kind: str) -> str:
+    """CTEs ``fi`` (selected files of the kind with header names), ``dl`` (data lines of runs
+    whose files agree on their header, with fields) and ``slots`` (header position per mapped
+    target, with base column and part number)."""
+    split_line = SPLIT_FIELDS_SQL.format(d="fi.dlmtr_val", line="ul.line")
+    names = HEADER_NAMES_SQL.format(d="f.dlmtr_val", line="h.header_line")
+    return f"""
+{EFFECTIVE_FILES_CTES_SQL},
+files AS (SELECT e.cntrt_id, e.run_id, e.file_path, d.dlmtr_val FROM eff e
+          JOIN delimiter_lkp d ON e.dlmtr_id = d.dlmtr_id WHERE e.file_kind = '{kind}'),
+ul AS (SELECT DISTINCT ON (file_path, line_no) file_path, line_no, line FROM delivery_line
+       WHERE file_path IN (SELECT file_path FROM files)),
+hdr AS (SELECT file_path, min(line_no) AS header_no, arg_min(line, line_no) AS header_line
+        FROM ul GROUP BY file_path),
+fi AS (SELECT f.*, h.header_no, {names} AS names FROM files f JOIN hdr h ON f.file_path = h.file_path),
+bad AS (SELECT cntrt_id, run_id FROM fi GROUP BY cntrt_id, run_id HAVING count(DISTINCT names) > 1),
+mp AS (SELECT DISTINCT a.cntrt_id, a.file_col_name, lower(a.db_col_name) AS target
+       FROM col_assign a JOIN k ON strpos(a.dmnsn_name, k.alias) > 0 AND k.file_kind = '{kind}'
+       WHERE a.db_col_name IS NOT NULL AND a.db_col_name <> ''),
+slots AS (SELECT fi.file_path, mp.target,
+                 CASE WHEN regexp_matches(mp.target, '^.*#[0-9]+$')
+                      THEN regexp_extract(mp.target, '^(.*)#([0-9]+)$', 1) ELSE mp.target END AS base,
+                 CASE WHEN regexp_matches(mp.target, '^.*#[0-9]+$')
+                      THEN CAST(regexp_extract(mp.target, '^(.*)#([0-9]+)$', 2) AS INTEGER)
+                      ELSE 0 END AS part,
+                 min(nullif(list_position(fi.names, mp.file_col_name), 0)) AS pos
+          FROM fi JOIN mp ON fi.cntrt_id = mp.cntrt_id
+          GROUP BY fi.file_path, mp.target),
+dl AS (SELECT fi.cntrt_id, fi.run_id, ul.file_path, ul.line_no, {split_line} AS fields
+       FROM ul JOIN fi ON ul.file_path = fi.file_path
+       WHERE ul.line_no <> fi.header_no AND ul.line <> ''
+         AND NOT EXISTS (SELECT 1 FROM bad WHERE bad.cntrt_id = fi.cntrt_id
+                                             AND bad.run_id = fi.run_id)),
+meas AS (SELECT DISTINCT measr_phys_name FROM measure_lkp)"""
+
+
+def _column_value_sql(column: str, fact: bool) -> str:
+    part = "dl.fields[s.pos]" if fact else "coalesce(dl.fields[s.pos], '')"
+    merged = f"string_agg({part}, ':' ORDER BY s.part)"
+    if fact:
+        merged = f"coalesce({merged}, '')"
+    return f"""(SELECT CASE WHEN count(s.pos) = 0 THEN NULL
+                  WHEN max(s.part) = 0 THEN min(dl.fields[s.pos])
+                  ELSE {merged} END
+          FROM slots s WHERE s.file_path = dl.file_path AND s.base = '{column}') AS {column}"""
+
+
+MEASURE_MISSING_SQL = """EXISTS (SELECT 1 FROM slots s JOIN meas ON s.target = meas.measr_phys_name
+               WHERE s.part = 0 AND s.file_path = dl.file_path AND dl.fields[s.pos] IS NULL)"""
+
+
+def _load_sql(kind: str) -> str:
+    fact = kind == "fact"
+    cols = ",\n       ".join(_column_value_sql(c, fact) for c in KIND_COLUMNS[kind])
+    if fact:
+        return f"""WITH {_parsed_lines_ctes_sql(kind)}
+SELECT dl.cntrt_id, dl.run_id, dl.file_path, dl.line_no,
+       {cols}
+FROM dl"""
+    return f"""WITH {_parsed_lines_ctes_sql(kind)}
+SELECT DISTINCT dl.cntrt_id, dl.run_id,
+       {cols}
+FROM dl WHERE NOT {MEASURE_MISSING_SQL}"""
+
+
+LOAD_PRODUCT_FILES_SQL = _load_sql("prod")
+LOAD_MARKET_FILES_SQL = _load_sql("mkt")
+LOAD_TIME_FILES_SQL = _load_sql("time")
+LOAD_FACT_FILES_SQL = _load_sql("fact")

@@ -54,3 +54,31 @@ def test_matches_reference_sql(spark, name, scale):
     fn, sql = CASES[name]
     folder = os.path.join(data_dir(), scale)
     assert_same(fn(spark, folder), folder, sql)
+
+
+LOAD_CASES = {
+    "effective_run_files": ("feedmart.plans.deliveries:effective_run_files_report",
+                            "feedmart.plans.loading:EFFECTIVE_RUN_FILES_SQL"),
+    "load_product_files": ("feedmart.plans.loading:load_product_files",
+                           "feedmart.plans.loading:LOAD_PRODUCT_FILES_SQL"),
+    "load_market_files": ("feedmart.plans.loading:load_market_files",
+                          "feedmart.plans.loading:LOAD_MARKET_FILES_SQL"),
+    "load_time_files": ("feedmart.plans.loading:load_time_files",
+                        "feedmart.plans.loading:LOAD_TIME_FILES_SQL"),
+    "load_fact_files": ("feedmart.plans.loading:load_fact_files",
+                        "feedmart.plans.loading:LOAD_FACT_FILES_SQL"),
+}
+
+
+def _resolve(ref):
+    import importlib
+    mod, attr = ref.split(":")
+    return getattr(importlib.import_module(mod), attr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(LOAD_CASES))
+def test_delivery_queries_match_reference_sql(spark, name, scale):
+    fn, sql = (_resolve(x) for x in LOAD_CASES[name])
+    folder = os.path.join(data_dir(), scale)
+    assert_same(fn(spark, folder), folder, sql)
