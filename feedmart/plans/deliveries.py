@@ -4,16 +4,19 @@ referential integrity of fact deliveries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.kinds import KINDS, with_kind
 from feedmart.functions.text import raw_fields, split_fields
 from feedmart.operators.mapping import kind_mappings, mapped_measures
-from feedmart.plans.loading import mapped_rows, parse_kind
-from feedmart.sources.delivery import (Landing, effective_run_files, file_headers, header_names,
-                                       is_archive, match_prefix, pattern_files, pattern_prefixes,
-                                       unique_lines)
+from feedmart.plans.loading import (EFFECTIVE_FILES_CTES_SQL, HEADER_NAMES_SQL,
+                                    LOAD_FACT_FILES_SQL, LOAD_MARKET_FILES_SQL,
+                                    LOAD_PRODUCT_FILES_SQL, LOAD_TIME_FILES_SQL,
+                                    MEASURE_MISSING_SQL, SPLIT_FIELDS_SQL, mapped_rows,
+                                    parse_kind, parsed_lines_ctes_sql)
+from feedmart.sources.delivery import (Landing, file_headers, header_names, is_archive,
+                                       match_prefix, pattern_prefixes, unique_lines)
 
 RUN_KEYS = ["cntrt_id", "file_kind", "run_id"]
 
@@ -24,22 +27,26 @@ def _landing(spark: SparkSession, folder: str) -> Landing:
 
 def effective_run_files_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which landed files each contract run reads per file kind."""
-    return effective_run_files(_landing(spark, folder)).select(
+    return _landing(spark, folder).effective_files().select(
         "cntrt_id", "file_kind", "run_id", "file_path", "from_archive")
 
 
 def _selected_headers(landing: Landing) -> DataFrame:
     """Effective files of every kind with their trimmed header names (files with lines only)."""
-    files = effective_run_files(landing)
-    lines = unique_lines(landing.delivery_line, files)
-    return (files.where(F.col("dlmtr_val").isNotNull()).join(file_headers(lines), "file_path")
-            .withColumn("names", header_names()))
+
+    def build() -> DataFrame:
+        files = landing.effective_files()
+        lines = unique_lines(landing.delivery_line, files)
+        return (files.where(F.col("dlmtr_val").isNotNull()).join(file_headers(lines), "file_path")
+                .withColumn("names", header_names()))
+
+    return landing.memo("selected_headers", build)
 
 
 def parse_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line of every pattern-matched file as (col_pos, col_name, value) fields."""
     landing = _landing(spark, folder)
-    files = pattern_files(landing)
+    files = landing.pattern_files()
     lines = unique_lines(landing.delivery_line, files)
     meta = files.join(file_headers(lines), "file_path").withColumn("names", header_names())
     rows = (lines.join(meta.select("file_path", "dlmtr_val", "header_no", "names"), "file_path")
@@ -54,7 +61,7 @@ def parse_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
 def file_header_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Header columns of every pattern-matched file, raw and trimmed."""
     landing = _landing(spark, folder)
-    files = pattern_files(landing)
+    files = landing.pattern_files()
     lines = unique_lines(landing.delivery_line, files)
     meta = files.join(file_headers(lines), "file_path").withColumn(
         "raw", split_fields("header_line", "dlmtr_val"))
@@ -111,7 +118,7 @@ def missing_mapped_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_line_frame(landing: Landing) -> DataFrame:
-    files = pattern_files(landing)
+    files = landing.pattern_files()
     lines = unique_lines(landing.delivery_line, files)
     meta = files.join(file_headers(lines), "file_path")
     rows = (lines.join(meta.select("file_path", "dlmtr_val", "header_no", "header_line"), "file_path")
@@ -193,7 +200,7 @@ def unmatched_files(spark: SparkSession, folder: str) -> DataFrame:
 def run_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per contract run: files per kind, missing kinds, archive form, lines and landing times."""
     landing = _landing(spark, folder)
-    files = effective_run_files(landing)
+    files = landing.effective_files()
     lines = unique_lines(landing.delivery_line, files).groupBy("file_path").agg(
         F.count(F.lit(1)).alias("_lines"))
     per_path = files.select("cntrt_id", "run_id", "file_path", "from_archive", "landed_ts") \
@@ -215,7 +222,7 @@ def run_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def run_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per contract run and kind: files, raw rows, data lines and blank lines."""
     landing = _landing(spark, folder)
-    files = effective_run_files(landing).select(*RUN_KEYS, "file_path")
+    files = landing.effective_files().select(*RUN_KEYS, "file_path")
     raw = landing.delivery_line.join(files.select("file_path").distinct(), "file_path", "left_semi")
     per_pair = raw.groupBy("file_path", "line_no").agg(
         F.count(F.lit(1)).alias("_rows"), F.first("line").alias("line"))
@@ -234,11 +241,10 @@ def run_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_files(spark: SparkSession, folder: str) -> DataFrame:
     """Selected files that landed after a newer run of the same contract had started landing."""
-    files = effective_run_files(_landing(spark, folder)).select(
+    files = _landing(spark, folder).effective_files().select(
         *RUN_KEYS, "file_path", "landed_ts")
     starts = files.groupBy("cntrt_id", "run_id").agg(F.min("landed_ts").alias("start"))
     # Earliest start among newer runs: a file can only be late if it landed after it.
-    from pyspark.sql import Window
     newer = Window.partitionBy("cntrt_id").orderBy(F.col("run_id").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     bounds = starts.withColumn("_newer_min", F.min("start").over(newer))
@@ -308,9 +314,237 @@ def approx_distinct_fact_products(spark: SparkSession, folder: str,
     estimates of distinct products and markets."""
     landing = _landing(spark, folder)
     facts = mapped_rows(parse_kind(landing, "fact"), "fact")
-    months = effective_run_files(landing, "fact").groupBy("cntrt_id", "run_id").agg(
+    months = landing.effective_files().where(F.col("file_kind") == "fact").groupBy("cntrt_id", "run_id").agg(
         F.to_date(F.date_trunc("month", F.min("landed_ts"))).alias("landed_month"))
     return facts.join(months, ["cntrt_id", "run_id"]).groupBy("cntrt_id", "landed_month").agg(
         F.count(F.lit(1)).alias("n_fact_rows"),
         F.approx_count_distinct("upc_txt", rsd).alias("approx_upcs"),
         F.approx_count_distinct("extrn_mkt_id", rsd).alias("approx_markets"))
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+
+_RAW_FIELDS_SQL = ("regexp_extract_all({d} || {line}, '\\Q' || {d} || '\\E(\"(?:[^\"]|\"\")*\"?|[^'"
+                   " || {d} || ']*)', 1)")
+
+_PATTERN_FILES_CTES_SQL = """
+pat AS (SELECT cntrt_id, dlmtr_id, split_part(file_patrn, '%', 1) AS prefix FROM contract_file
+        WHERE dlmtr_id IN (SELECT dlmtr_id FROM delimiter_lkp)),
+pfile AS (SELECT f.file_path, min(p.cntrt_id) AS cntrt_id, min(p.dlmtr_id) AS dlmtr_id
+          FROM delivery_file f JOIN pat p ON starts_with(f.file_name, p.prefix)
+          GROUP BY f.file_path),
+pfd AS (SELECT pfile.*, d.dlmtr_val FROM pfile JOIN delimiter_lkp d ON pfile.dlmtr_id = d.dlmtr_id),
+ul AS (SELECT DISTINCT ON (file_path, line_no) file_path, line_no, line FROM delivery_line
+       WHERE file_path IN (SELECT file_path FROM pfd)),
+hdr AS (SELECT file_path, min(line_no) AS header_no, arg_min(line, line_no) AS header_line
+        FROM ul GROUP BY file_path)"""
+
+PARSE_DELIVERY_LINES_SQL = f"""
+WITH {_PATTERN_FILES_CTES_SQL},
+meta AS (SELECT p.file_path, p.dlmtr_val, h.header_no,
+                {HEADER_NAMES_SQL.format(d="p.dlmtr_val", line="h.header_line")} AS names
+         FROM pfd p JOIN hdr h ON p.file_path = h.file_path),
+dl AS (SELECT ul.file_path, ul.line_no, m.names,
+              {SPLIT_FIELDS_SQL.format(d="m.dlmtr_val", line="ul.line")} AS fields
+       FROM ul JOIN meta m ON ul.file_path = m.file_path
+       WHERE ul.line_no <> m.header_no AND ul.line <> '')
+SELECT file_path, line_no, CAST(i AS INTEGER) AS col_pos, names[i] AS col_name, fields[i] AS value
+FROM (SELECT *, unnest(range(1, len(names) + 1)) AS i FROM dl)
+"""
+
+FILE_HEADER_COLUMNS_SQL = f"""
+WITH {_PATTERN_FILES_CTES_SQL},
+raw AS (SELECT p.file_path, p.cntrt_id,
+               {SPLIT_FIELDS_SQL.format(d="p.dlmtr_val", line="h.header_line")} AS names
+        FROM pfd p JOIN hdr h ON p.file_path = h.file_path)
+SELECT file_path, cntrt_id, CAST(i AS INTEGER) AS col_pos, names[i] AS raw_name,
+       regexp_replace(names[i], '^\\s+|\\s+$', '', 'g') AS col_name,
+       names[i] IS DISTINCT FROM regexp_replace(names[i], '^\\s+|\\s+$', '', 'g') AS padded
+FROM (SELECT *, unnest(range(1, len(names) + 1)) AS i FROM raw)
+"""
+
+MALFORMED_LINES_SQL = f"""
+WITH {_PATTERN_FILES_CTES_SQL},
+counted AS (
+    SELECT ul.file_path, ul.line_no, ul.line,
+           CAST(len({_RAW_FIELDS_SQL.format(d="p.dlmtr_val", line="ul.line")}) AS INTEGER) AS n_fields,
+           CAST(len({_RAW_FIELDS_SQL.format(d="p.dlmtr_val", line="h.header_line")}) AS INTEGER)
+               AS n_header
+    FROM ul JOIN pfd p ON ul.file_path = p.file_path JOIN hdr h ON ul.file_path = h.file_path
+    WHERE ul.line_no <> h.header_no AND ul.line <> '')
+SELECT file_path, line_no, n_fields, n_header, line FROM counted WHERE n_fields <> n_header
+"""
+
+_SELECTED_HEADERS_CTES_SQL = f"""
+{EFFECTIVE_FILES_CTES_SQL},
+sel AS (SELECT e.cntrt_id, e.file_kind, e.run_id, e.file_path, d.dlmtr_val FROM eff e
+        JOIN delimiter_lkp d ON e.dlmtr_id = d.dlmtr_id),
+ul AS (SELECT DISTINCT ON (file_path, line_no) file_path, line_no, line FROM delivery_line
+       WHERE file_path IN (SELECT file_path FROM sel)),
+hdr AS (SELECT file_path, min(line_no) AS header_no, arg_min(line, line_no) AS header_line
+        FROM ul GROUP BY file_path),
+sh AS (SELECT s.*, {HEADER_NAMES_SQL.format(d="s.dlmtr_val", line="h.header_line")} AS names
+       FROM sel s JOIN hdr h ON s.file_path = h.file_path)"""
+
+HEADER_MISMATCH_FILES_SQL = f"""
+WITH {_SELECTED_HEADERS_CTES_SQL},
+ref AS (SELECT cntrt_id, file_kind, run_id, min(file_path) AS reference_path FROM sh
+        GROUP BY cntrt_id, file_kind, run_id)
+SELECT s.cntrt_id, s.file_kind, s.run_id, s.file_path, r.reference_path,
+       list_sort(s.names) IS NOT DISTINCT FROM list_sort(rs.names) AS same_names
+FROM sh s JOIN ref r ON s.cntrt_id = r.cntrt_id AND s.file_kind = r.file_kind AND s.run_id = r.run_id
+JOIN sh rs ON rs.cntrt_id = r.cntrt_id AND rs.file_kind = r.file_kind AND rs.run_id = r.run_id
+          AND rs.file_path = r.reference_path
+WHERE s.file_path <> r.reference_path AND s.names IS DISTINCT FROM rs.names
+"""
+
+UNMAPPED_FILE_COLUMNS_SQL = f"""
+WITH {_SELECTED_HEADERS_CTES_SQL},
+cols AS (SELECT DISTINCT cntrt_id, file_kind, run_id, file_path, unnest(names) AS col_name FROM sh),
+maps AS (SELECT DISTINCT a.cntrt_id, k.file_kind, a.file_col_name FROM col_assign a
+         JOIN k ON strpos(a.dmnsn_name, k.alias) > 0)
+SELECT c.cntrt_id, c.file_kind, c.col_name, count(DISTINCT c.file_path)::BIGINT AS n_files,
+       min(c.run_id) AS first_run_id
+FROM cols c WHERE c.col_name IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM maps m WHERE m.cntrt_id = c.cntrt_id AND m.file_kind = c.file_kind
+                           AND m.file_col_name = c.col_name)
+GROUP BY c.cntrt_id, c.file_kind, c.col_name
+"""
+
+MISSING_MAPPED_COLUMNS_SQL = f"""
+WITH {_SELECTED_HEADERS_CTES_SQL},
+maps AS (SELECT DISTINCT a.cntrt_id, k.file_kind, a.file_col_name FROM col_assign a
+         JOIN k ON strpos(a.dmnsn_name, k.alias) > 0),
+totals AS (SELECT cntrt_id, file_kind, count(DISTINCT file_path)::BIGINT AS n_files FROM sh
+           GROUP BY cntrt_id, file_kind)
+SELECT m.cntrt_id, m.file_kind, m.file_col_name,
+       count(DISTINCT s.file_path)::BIGINT AS n_files_missing, t.n_files
+FROM maps m JOIN sh s ON s.cntrt_id = m.cntrt_id AND s.file_kind = m.file_kind
+JOIN totals t ON t.cntrt_id = m.cntrt_id AND t.file_kind = m.file_kind
+WHERE NOT coalesce(list_contains(s.names, m.file_col_name), false)
+GROUP BY m.cntrt_id, m.file_kind, m.file_col_name, t.n_files
+"""
+
+
+def _dropped_measure_sql(kind: str) -> str:
+    return f"""SELECT * FROM (WITH {parsed_lines_ctes_sql(kind)},
+mm AS (SELECT DISTINCT mp.cntrt_id, mp.target FROM mp JOIN meas ON mp.target = meas.measr_phys_name
+       WHERE NOT regexp_matches(mp.target, '^.*#[0-9]+$'))
+SELECT dl.cntrt_id, '{kind}' AS file_kind, dl.run_id, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE {MEASURE_MISSING_SQL})::BIGINT AS n_dropped,
+       coalesce((SELECT string_agg(mm.target, ',' ORDER BY mm.target) FROM mm
+                 WHERE mm.cntrt_id = dl.cntrt_id), '') AS measures
+FROM dl GROUP BY dl.cntrt_id, dl.run_id)"""
+
+
+DROPPED_MEASURE_ROWS_SQL = _dropped_measure_sql("prod") + "\nUNION ALL\n" + _dropped_measure_sql("mkt")
+
+DUPLICATE_LINE_REPORT_SQL = """
+WITH pairs AS (SELECT file_path, line_no, count(*) AS copies, any_value(line) AS line
+               FROM delivery_line GROUP BY file_path, line_no),
+h AS (SELECT file_path, min(line_no) AS hdr FROM pairs GROUP BY file_path)
+SELECT p.file_path, sum(p.copies)::BIGINT AS n_rows, sum(p.copies - 1)::BIGINT AS n_captured_twice,
+       count(*) FILTER (WHERE p.line_no <> h.hdr AND p.line <> '')::BIGINT AS n_data_lines,
+       count(DISTINCT p.line) FILTER (WHERE p.line_no <> h.hdr AND p.line <> '')::BIGINT
+           AS n_distinct_text,
+       (count(*) FILTER (WHERE p.line_no <> h.hdr AND p.line <> '')
+        - count(DISTINCT p.line) FILTER (WHERE p.line_no <> h.hdr AND p.line <> ''))::BIGINT
+           AS n_repeated
+FROM pairs p JOIN h ON p.file_path = h.file_path GROUP BY p.file_path
+"""
+
+UNMATCHED_FILES_SQL = """
+WITH pat AS (SELECT DISTINCT split_part(file_patrn, '%', 1) AS prefix FROM contract_file)
+SELECT f.file_path, f.file_name, f.size_bytes, f.landed_ts,
+       (SELECT count(*) FROM delivery_line l WHERE l.file_path = f.file_path)::BIGINT AS n_lines
+FROM delivery_file f
+WHERE NOT (lower(f.file_name) LIKE '%.zip')
+  AND NOT EXISTS (SELECT 1 FROM pat WHERE starts_with(f.file_name, pat.prefix)
+                  AND regexp_matches(substr(f.file_name, length(pat.prefix) + 1), '^[0-9]'))
+"""
+
+RUN_FILE_INVENTORY_SQL = f"""
+WITH {EFFECTIVE_FILES_CTES_SQL},
+nl AS (SELECT file_path, count(DISTINCT line_no) AS n FROM delivery_line
+       WHERE file_path IN (SELECT file_path FROM eff) GROUP BY file_path),
+paths AS (SELECT DISTINCT cntrt_id, run_id, file_path, archive_name IS NOT NULL AS arc, landed_ts
+          FROM eff)
+SELECT e.cntrt_id, e.run_id,
+       count(*) FILTER (WHERE e.file_kind = 'prod')::BIGINT AS n_prod,
+       count(*) FILTER (WHERE e.file_kind = 'mkt')::BIGINT AS n_mkt,
+       count(*) FILTER (WHERE e.file_kind = 'time')::BIGINT AS n_time,
+       count(*) FILTER (WHERE e.file_kind = 'fact')::BIGINT AS n_fact,
+       concat_ws(',', CASE WHEN count(*) FILTER (WHERE e.file_kind = 'prod') = 0 THEN 'prod' END,
+                      CASE WHEN count(*) FILTER (WHERE e.file_kind = 'mkt') = 0 THEN 'mkt' END,
+                      CASE WHEN count(*) FILTER (WHERE e.file_kind = 'time') = 0 THEN 'time' END,
+                      CASE WHEN count(*) FILTER (WHERE e.file_kind = 'fact') = 0 THEN 'fact' END)
+           AS missing_kinds,
+       (SELECT bool_or(p.arc) FROM paths p WHERE p.cntrt_id = e.cntrt_id AND p.run_id = e.run_id)
+           AS from_archive,
+       (SELECT coalesce(sum(nl.n), 0) FROM paths p LEFT JOIN nl ON p.file_path = nl.file_path
+        WHERE p.cntrt_id = e.cntrt_id AND p.run_id = e.run_id)::BIGINT AS n_lines,
+       min(e.landed_ts) AS first_landed, max(e.landed_ts) AS last_landed
+FROM eff e GROUP BY e.cntrt_id, e.run_id
+"""
+
+RUN_ROW_COUNTS_SQL = f"""
+WITH {EFFECTIVE_FILES_CTES_SQL},
+pairs AS (SELECT file_path, line_no, count(*) AS copies, any_value(line) AS line FROM delivery_line
+          WHERE file_path IN (SELECT file_path FROM eff) GROUP BY file_path, line_no),
+h AS (SELECT file_path, min(line_no) AS hdr FROM pairs GROUP BY file_path),
+pf2 AS (SELECT p.file_path, sum(p.copies) AS raw_rows,
+               count(*) FILTER (WHERE p.line_no <> h.hdr AND p.line <> '') AS data_lines,
+               count(*) FILTER (WHERE p.line = '') AS blank
+        FROM pairs p JOIN h ON p.file_path = h.file_path GROUP BY p.file_path)
+SELECT e.cntrt_id, e.file_kind, e.run_id, count(*)::BIGINT AS n_files,
+       coalesce(sum(x.raw_rows), 0)::BIGINT AS n_raw_rows,
+       coalesce(sum(x.data_lines), 0)::BIGINT AS n_data_lines,
+       coalesce(sum(x.blank), 0)::BIGINT AS n_blank
+FROM eff e LEFT JOIN pf2 x ON e.file_path = x.file_path
+GROUP BY e.cntrt_id, e.file_kind, e.run_id
+"""
+
+LATE_FILES_SQL = f"""
+WITH {EFFECTIVE_FILES_CTES_SQL},
+starts AS (SELECT cntrt_id, run_id, min(landed_ts) AS start FROM eff GROUP BY cntrt_id, run_id)
+SELECT e.cntrt_id, e.file_kind, e.run_id, e.file_path, e.landed_ts,
+       min(o.run_id) AS newer_run_id,
+       CAST(floor((epoch_us(e.landed_ts) - epoch_us(s.start)) / 1000000) AS BIGINT) AS lag_seconds
+FROM eff e JOIN starts s ON e.cntrt_id = s.cntrt_id AND e.run_id = s.run_id
+JOIN starts o ON o.cntrt_id = e.cntrt_id AND o.run_id > e.run_id AND e.landed_ts > o.start
+GROUP BY e.cntrt_id, e.file_kind, e.run_id, e.file_path, e.landed_ts, s.start
+"""
+
+SHADOWED_LOOSE_FILES_SQL = """
+WITH pairs AS (SELECT l.file_path AS loose_path, m.file_path AS member_path, m.archive_name,
+                      m.landed_ts > l.landed_ts AS member_newer
+               FROM delivery_file l JOIN delivery_file m ON l.file_name = m.file_name
+               WHERE l.archive_name IS NULL AND m.archive_name IS NOT NULL),
+ul AS (SELECT DISTINCT ON (file_path, line_no) file_path, line_no, line FROM delivery_line)
+SELECT p.loose_path, p.member_path, p.archive_name,
+       (SELECT count(*) FROM ul WHERE ul.file_path = p.loose_path)::BIGINT AS loose_lines,
+       (SELECT count(*) FROM ul WHERE ul.file_path = p.member_path)::BIGINT AS member_lines,
+       NOT EXISTS (
+           SELECT 1 FROM (SELECT line_no, line FROM ul WHERE file_path = p.loose_path) a
+           FULL OUTER JOIN (SELECT line_no, line FROM ul WHERE file_path = p.member_path) b
+           ON a.line_no = b.line_no
+           WHERE a.line IS DISTINCT FROM b.line) AS same_text,
+       p.member_newer
+FROM pairs p
+"""
+
+FACT_ORPHAN_KEYS_SQL = f"""
+WITH facts AS ({LOAD_FACT_FILES_SQL}),
+prods AS ({LOAD_PRODUCT_FILES_SQL}),
+mkts AS ({LOAD_MARKET_FILES_SQL}),
+times AS ({LOAD_TIME_FILES_SQL})
+SELECT f.cntrt_id, f.run_id, count(*)::BIGINT AS n_fact_rows,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM prods p WHERE p.cntrt_id = f.cntrt_id
+           AND p.run_id = f.run_id AND p.upc_txt = f.upc_txt))::BIGINT AS n_orphan_upc,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM mkts m WHERE m.cntrt_id = f.cntrt_id
+           AND m.run_id = f.run_id AND m.extrn_mkt_id = f.extrn_mkt_id))::BIGINT AS n_orphan_mkt,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM times t WHERE t.cntrt_id = f.cntrt_id
+           AND t.run_id = f.run_id AND t.extrn_time_id = f.extrn_time_id))::BIGINT
+           AS n_orphan_time
+FROM facts f GROUP BY f.cntrt_id, f.run_id
+"""

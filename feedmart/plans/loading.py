@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from feedmart.operators.mapping import (KIND_COLUMNS, file_slots, kind_mappings, mapped_measures,
                                         measure_missing, slot_value)
 from feedmart.functions.text import split_fields
-from feedmart.sources.delivery import (Landing, effective_run_files, file_headers, header_names,
-                                       unique_lines)
+from feedmart.sources.delivery import Landing, file_headers, header_names, unique_lines
 
 RUN_KEYS = ["cntrt_id", "file_kind", "run_id"]
 
@@ -34,14 +33,20 @@ class ParsedDelivery:
 
 
 def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None) -> ParsedDelivery:
-    """Select, parse and map every landed run of one file kind."""
+    """Select, parse and map every landed run of one file kind.
+
+    The per-file metadata (selected files, headers, run checks, column slots) is small, one row
+    per file, and is checkpointed once; the data lines then pass through a single join with it.
+    """
     columns = columns or KIND_COLUMNS[kind]
-    files = effective_run_files(landing, kind)
-    lines = unique_lines(landing.delivery_line, files)
-    headers = file_headers(lines)
-    known = files.where(F.col("dlmtr_val").isNotNull())
-    finfo = known.join(headers, "file_path").withColumn("names", header_names())
+    files = landing.effective_files().where(F.col("file_kind") == kind)
 
+    def file_info() -> DataFrame:
+        headers = file_headers(unique_lines(landing.delivery_line, files))
+        known = files.where(F.col("dlmtr_val").isNotNull())
+        return known.join(headers, "file_path").withColumn("names", header_names())
+
+    finfo = landing.memo(f"finfo:{kind}", file_info)
     layouts = finfo.groupBy(*RUN_KEYS).agg(F.min("names").alias("_lo"), F.max("names").alias("_hi"))
     mismatched = layouts.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(
         *RUN_KEYS, F.lit("files of the run have different header lists").alias("reason"))
@@ -49,16 +54,18 @@ def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None) ->
         F.concat(F.lit("unknown delimiter id "), F.min("dlmtr_id").cast("string")).alias("reason"))
     rejected = mismatched.unionByName(unknown)
 
-    good = (finfo.join(mismatched.select(*RUN_KEYS), RUN_KEYS, "left_anti")
-            .join(unknown.select(*RUN_KEYS), RUN_KEYS, "left_anti"))
-    mappings = kind_mappings(landing.col_assign, kind)
-    measures = mapped_measures(mappings, landing.measure_lkp)
-    slots = file_slots(good.select("cntrt_id", "file_path", "names"), mappings, measures, columns)
-    meta = good.join(slots, "file_path", "left")
-
-    rows = (lines.join(meta.select("file_path", "cntrt_id", "run_id", "dlmtr_val", "header_no",
-                                   "names", *[f"slot_{c}" for c in columns], "measure_slots"),
-                       "file_path")
+    def file_meta() -> DataFrame:
+        good = finfo.join(mismatched.select(*RUN_KEYS), RUN_KEYS, "left_anti")
+        mappings = kind_mappings(landing.col_assign, kind)
+        measures = mapped_measures(mappings, landing.measure_lkp)
+        slots = file_slots(good.select("cntrt_id", "file_path", "names"), mappings, measures,
+                           columns)
+        return good.join(slots, "file_path", "left").select(
+            "file_path", "cntrt_id", "run_id", "dlmtr_val", "header_no", "names",
+            *[f"slot_{c}" for c in columns], "measure_slots")
+
+    meta = landing.memo(f"meta:{kind}:{','.join(columns)}", file_meta)
+    rows = (unique_lines(landing.delivery_line, meta).join(meta, "file_path")
             .where((F.col("line_no") != F.col("header_no")) & (F.col("line") != ""))
             .withColumn("fields", split_fields("line", "dlmtr_val")))
     fact = kind == "fact"
@@ -69,7 +76,7 @@ def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None) ->
         *[v.alias(c) for c, v in values.items()],
         measure_missing(F.coalesce(F.col("measure_slots"), F.array()), F.col("fields"))
         .alias("measure_missing"))
-    return ParsedDelivery(good, parsed, rejected, columns)
+    return ParsedDelivery(finfo, parsed, rejected, columns)
 
 
 def mapped_rows(parsed: ParsedDelivery, kind: str) -> DataFrame:
@@ -182,7 +189,7 @@ SELECT cntrt_id, file_kind, run_id, file_path, archive_name IS NOT NULL AS from_
 """
 
 
-def _parsed_lines_ctes_sql(kind: str) -> str:
+def parsed_lines_ctes_sql(kind: str) -> str:
     """CTEs ``fi`` (selected files of the kind with header names), ``dl`` (data lines of runs
     whose files agree on their header, with fields) and ``slots`` (header position per mapped
     target, with base column and part number)."""
@@ -237,11 +244,11 @@ def _load_sql(kind: str) -> str:
     fact = kind == "fact"
     cols = ",\n       ".join(_column_value_sql(c, fact) for c in KIND_COLUMNS[kind])
     if fact:
-        return f"""WITH {_parsed_lines_ctes_sql(kind)}
+        return f"""WITH {parsed_lines_ctes_sql(kind)}
 SELECT dl.cntrt_id, dl.run_id, dl.file_path, dl.line_no,
        {cols}
 FROM dl"""
-    return f"""WITH {_parsed_lines_ctes_sql(kind)}
+    return f"""WITH {parsed_lines_ctes_sql(kind)}
 SELECT DISTINCT dl.cntrt_id, dl.run_id,
        {cols}
 FROM dl WHERE NOT {MEASURE_MISSING_SQL}"""

@@ -12,12 +12,13 @@ measured size allows and fall back to a shuffle join otherwise.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.kinds import with_kind
+from feedmart.session import ensure_checkpoint_dir
 from feedmart.functions.text import split_fields, strip_space
 from feedmart.sources.tables import read_table
 
@@ -32,6 +33,23 @@ class Landing:
     delimiter_lkp: DataFrame
     col_assign: DataFrame | None = None
     measure_lkp: DataFrame | None = None
+    _memo: dict = field(default_factory=dict, repr=False)
+
+    def memo(self, key: str, build) -> DataFrame:
+        """Build a small per-file table once and checkpoint it to the shared checkpoint folder:
+        later plans read it as a leaf with exact statistics instead of re-deriving it."""
+        if key not in self._memo:
+            ensure_checkpoint_dir(self.delivery_file.sparkSession)
+            self._memo[key] = build().checkpoint(eager=True)
+        return self._memo[key]
+
+    def effective_files(self) -> DataFrame:
+        """Files each contract run reads, for every kind (see ``effective_run_files``)."""
+        return self.memo("effective", lambda: effective_run_files(self))
+
+    def pattern_files(self) -> DataFrame:
+        """Pattern-matched files with their delimiter (see ``pattern_files``)."""
+        return self.memo("pattern", lambda: pattern_files(self))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Landing":

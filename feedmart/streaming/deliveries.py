@@ -128,3 +128,15 @@ def stream_product_staging(spark: SparkSession, folder: str) -> DataFrame:
         staged = mapped_rows(parse_kind(Landing.from_folder(spark, folder), "prod"), "prod").limit(0)
     cols = mapped_rows(parse_kind(Landing.from_folder(spark, folder), "prod"), "prod").columns
     return staged.select(*cols)
+
+
+# Reference SQL (DuckDB dialect) for the final counts over the whole listing, used by the tests.
+DELIVERY_COUNTS_SQL = """
+WITH pat AS (SELECT DISTINCT cntrt_id, split_part(file_patrn, '%', 1) AS prefix FROM contract_file),
+m AS (SELECT DISTINCT f.file_path, p.cntrt_id, f.size_bytes, f.landed_ts
+      FROM delivery_file f JOIN pat p ON starts_with(f.file_name, p.prefix)
+      AND regexp_matches(substr(f.file_name, length(p.prefix) + 1), '^[0-9]'))
+SELECT cntrt_id, CAST(timezone('UTC', landed_ts) AS DATE) AS landed_day,
+       count(*)::BIGINT AS n_files, sum(size_bytes)::BIGINT AS n_bytes
+FROM m GROUP BY cntrt_id, CAST(timezone('UTC', landed_ts) AS DATE)
+"""

@@ -68,6 +68,21 @@ LOAD_CASES = {
     "load_fact_files": ("feedmart.plans.loading:load_fact_files",
                         "feedmart.plans.loading:LOAD_FACT_FILES_SQL"),
 }
+for _name, _const in [("parse_delivery_lines", "PARSE_DELIVERY_LINES_SQL"),
+                      ("file_header_columns", "FILE_HEADER_COLUMNS_SQL"),
+                      ("malformed_lines", "MALFORMED_LINES_SQL"),
+                      ("header_mismatch_files", "HEADER_MISMATCH_FILES_SQL"),
+                      ("unmapped_file_columns", "UNMAPPED_FILE_COLUMNS_SQL"),
+                      ("missing_mapped_columns", "MISSING_MAPPED_COLUMNS_SQL"),
+                      ("dropped_measure_rows", "DROPPED_MEASURE_ROWS_SQL"),
+                      ("duplicate_line_report", "DUPLICATE_LINE_REPORT_SQL"),
+                      ("unmatched_files", "UNMATCHED_FILES_SQL"),
+                      ("run_file_inventory", "RUN_FILE_INVENTORY_SQL"),
+                      ("run_row_counts", "RUN_ROW_COUNTS_SQL"),
+                      ("late_files", "LATE_FILES_SQL"),
+                      ("shadowed_loose_files", "SHADOWED_LOOSE_FILES_SQL"),
+                      ("fact_orphan_keys", "FACT_ORPHAN_KEYS_SQL")]:
+    LOAD_CASES[_name] = (f"feedmart.plans.deliveries:{_name}", f"feedmart.plans.deliveries:{_const}")
 
 
 def _resolve(ref):
