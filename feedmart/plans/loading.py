@@ -258,3 +258,36 @@ LOAD_PRODUCT_FILES_SQL = _load_sql("prod")
 LOAD_MARKET_FILES_SQL = _load_sql("mkt")
 LOAD_TIME_FILES_SQL = _load_sql("time")
 LOAD_FACT_FILES_SQL = _load_sql("fact")
+
+
+class UnknownDelimiterError(ValueError):
+    """A contract file pattern names a delimiter id that the delimiter lookup lacks."""
+
+
+def stage_kind(spark: SparkSession, folder: str, kind: str, stage_root: str,
+               step: str = "load") -> DataFrame:
+    """Stage every landed run of one kind under ``stage_root`` and return the rejected runs.
+
+    Writes ``<stage_root>/<step>_df_<kind>_extrn`` (mapped rows), ``..._extrn_raw`` (every data
+    line with its trimmed original header names) and, for facts, ``..._extrn_dvm`` (a second copy
+    of the mapped rows), each partitioned by contract and run. Runs whose files disagree on their
+    header are left out and recorded in ``..._rejected`` with the reason. A run whose pattern names
+    an unknown delimiter cannot be parsed: the other runs are staged, then the job fails.
+    """
+    from feedmart.sources.staging import write_runs
+
+    landing = Landing.from_folder(spark, folder)
+    parsed = parse_kind(landing, kind)
+    base = f"{stage_root.rstrip('/')}/{step}_df_{kind}_extrn"
+    mapped = mapped_rows(parsed, kind)
+    write_runs(mapped, base)
+    write_runs(raw_rows(parsed), f"{base}_raw")
+    if kind == "fact":
+        write_runs(mapped, f"{base}_dvm")
+    rejected = parsed.rejected.checkpoint(eager=True)
+    rejected.write.mode("overwrite").parquet(f"{base}_rejected")
+    unknown = rejected.where(F.col("reason").startswith("unknown delimiter")).collect()
+    if unknown:
+        runs = ", ".join(f"{r.cntrt_id}/{r.run_id}" for r in unknown[:20])
+        raise UnknownDelimiterError(f"{kind} runs with an unknown delimiter id: {runs}")
+    return rejected
