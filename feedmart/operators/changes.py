@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.operators.schema import conform_schema
+from feedmart.session import ensure_checkpoint_dir
 
 
 def update_where(df: DataFrame, predicate: Column, assignments: dict[str, Column]) -> DataFrame:
@@ -32,7 +33,8 @@ def append_once(table: DataFrame, rows: DataFrame, run_col: str = "run_id") -> D
 def fail_on_duplicate_keys(df: DataFrame, keys: list[str], what: str = "source") -> DataFrame:
     """Raise at execution when two rows share the same non-NULL ``keys``.
 
-    The check is a filter, so column pruning cannot remove it.
+    The check guards the first key column's value (a projection that later steps read), so it
+    survives column pruning; a CASE in a projection only evaluates the error branch when taken.
     """
     all_set = F.lit(True)
     for k in keys:
@@ -40,8 +42,9 @@ def fail_on_duplicate_keys(df: DataFrame, keys: list[str], what: str = "source")
     msg = F.concat(F.lit(f"duplicate {what} key ("),
                    F.concat_ws(",", *[F.col(k).cast("string") for k in keys]), F.lit(")"))
     counted = df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    guard = F.when(all_set & (F.col("_n") > 1), F.raise_error(msg)).otherwise(F.lit(True))
-    return counted.where(guard).drop("_n")
+    first = keys[0]
+    guarded = F.when(all_set & (F.col("_n") > 1), F.raise_error(msg)).otherwise(F.col(first))
+    return counted.withColumn(first, guarded.cast(df.schema[first].dataType)).drop("_n")
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
@@ -52,6 +55,10 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
     """
     src = conform_schema(source, target.schema, drop_extra=True)
     if check_unique:
-        src = fail_on_duplicate_keys(src, keys)
+        # The source is read twice (matched keys and inserted rows): validate and materialise
+        # it once in the shared checkpoint folder, so a repeated key fails here, whatever plan
+        # the caller builds on top.
+        ensure_checkpoint_dir(src.sparkSession)
+        src = fail_on_duplicate_keys(src, keys).checkpoint(eager=True)
     kept = target.join(src.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(src)
