@@ -32,13 +32,9 @@ class ParsedDelivery:
     columns: list[str]    # warehouse columns of the kind
 
 
-def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None) -> ParsedDelivery:
-    """Select, parse and map every landed run of one file kind.
-
-    The per-file metadata (selected files, headers, run checks, column slots) is small, one row
-    per file, and is checkpointed once; the data lines then pass through a single join with it.
-    """
-    columns = columns or KIND_COLUMNS[kind]
+def run_checks(landing: Landing, kind: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Selected files of a kind with their header names (checkpointed), the runs whose files
+    disagree on their header list, and all rejected runs with the reason."""
     files = landing.effective_files().where(F.col("file_kind") == kind)
 
     def file_info() -> DataFrame:
@@ -52,7 +48,17 @@ def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None) ->
         *RUN_KEYS, F.lit("files of the run have different header lists").alias("reason"))
     unknown = files.where(F.col("dlmtr_val").isNull()).groupBy(*RUN_KEYS).agg(
         F.concat(F.lit("unknown delimiter id "), F.min("dlmtr_id").cast("string")).alias("reason"))
-    rejected = mismatched.unionByName(unknown)
+    return finfo, mismatched, mismatched.unionByName(unknown)
+
+
+def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None) -> ParsedDelivery:
+    """Select, parse and map every landed run of one file kind.
+
+    The per-file metadata (selected files, headers, run checks, column slots) is small, one row
+    per file, and is checkpointed once; the data lines then pass through a single join with it.
+    """
+    columns = columns or KIND_COLUMNS[kind]
+    finfo, mismatched, rejected = run_checks(landing, kind)
 
     def file_meta() -> DataFrame:
         good = finfo.join(mismatched.select(*RUN_KEYS), RUN_KEYS, "left_anti")
@@ -291,3 +297,14 @@ def stage_kind(spark: SparkSession, folder: str, kind: str, stage_root: str,
         runs = ", ".join(f"{r.cntrt_id}/{r.run_id}" for r in unknown[:20])
         raise UnknownDelimiterError(f"{kind} runs with an unknown delimiter id: {runs}")
     return rejected
+
+
+def load_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the loader rejects, per file kind, with the reason: files of the run disagree on
+    their header list, or the run's pattern names an unknown delimiter id."""
+    landing = Landing.from_folder(spark, folder)
+    parts = [run_checks(landing, kind)[2] for kind in KIND_COLUMNS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("cntrt_id", "file_kind", "run_id", "reason")
