@@ -15,7 +15,7 @@ from feedmart.plans.loading import (EFFECTIVE_FILES_CTES_SQL, HEADER_NAMES_SQL,
                                     LOAD_PRODUCT_FILES_SQL, LOAD_TIME_FILES_SQL,
                                     MEASURE_MISSING_SQL, SPLIT_FIELDS_SQL, mapped_rows,
                                     parse_kind, parsed_lines_ctes_sql)
-from feedmart.sources.delivery import (Landing, file_headers, header_names, is_archive,
+from feedmart.sources.delivery import (Landing, header_names, headers_of, is_archive,
                                        match_prefix, pattern_prefixes, unique_lines)
 
 RUN_KEYS = ["cntrt_id", "file_kind", "run_id"]
@@ -35,9 +35,8 @@ def _selected_headers(landing: Landing) -> DataFrame:
     """Effective files of every kind with their trimmed header names (files with lines only)."""
 
     def build() -> DataFrame:
-        files = landing.effective_files()
-        lines = unique_lines(landing.delivery_line, files)
-        return (files.where(F.col("dlmtr_val").isNotNull()).join(file_headers(lines), "file_path")
+        files = landing.effective_files().where(F.col("dlmtr_val").isNotNull())
+        return (files.join(headers_of(landing.delivery_line, files), "file_path")
                 .withColumn("names", header_names()))
 
     return landing.memo("selected_headers", build)
@@ -48,7 +47,8 @@ def parse_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
     landing = _landing(spark, folder)
     files = landing.pattern_files()
     lines = unique_lines(landing.delivery_line, files)
-    meta = files.join(file_headers(lines), "file_path").withColumn("names", header_names())
+    meta = files.join(headers_of(landing.delivery_line, files), "file_path").withColumn(
+        "names", header_names())
     rows = (lines.join(meta.select("file_path", "dlmtr_val", "header_no", "names"), "file_path")
             .where((F.col("line_no") != F.col("header_no")) & (F.col("line") != ""))
             .withColumn("fields", split_fields("line", "dlmtr_val")))
@@ -62,8 +62,7 @@ def file_header_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Header columns of every pattern-matched file, raw and trimmed."""
     landing = _landing(spark, folder)
     files = landing.pattern_files()
-    lines = unique_lines(landing.delivery_line, files)
-    meta = files.join(file_headers(lines), "file_path").withColumn(
+    meta = files.join(headers_of(landing.delivery_line, files), "file_path").withColumn(
         "raw", split_fields("header_line", "dlmtr_val"))
     out = meta.select("file_path", "cntrt_id", F.posexplode("raw").alias("p0", "raw_name"))
     col_name = F.regexp_replace("raw_name", r"^\s+|\s+$", "")
@@ -120,7 +119,7 @@ def missing_mapped_columns(spark: SparkSession, folder: str) -> DataFrame:
 def malformed_line_frame(landing: Landing) -> DataFrame:
     files = landing.pattern_files()
     lines = unique_lines(landing.delivery_line, files)
-    meta = files.join(file_headers(lines), "file_path")
+    meta = files.join(headers_of(landing.delivery_line, files), "file_path")
     rows = (lines.join(meta.select("file_path", "dlmtr_val", "header_no", "header_line"), "file_path")
             .where((F.col("line_no") != F.col("header_no")) & (F.col("line") != "")))
     counted = rows.select(

@@ -32,46 +32,53 @@ class ParsedDelivery:
     columns: list[str]    # warehouse columns of the kind
 
 
-def run_checks(landing: Landing, kind: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Selected files of a kind with their header names (checkpointed), the runs whose files
-    disagree on their header list, and all rejected runs with the reason."""
-    files = landing.effective_files().where(F.col("file_kind") == kind)
+def file_meta(landing: Landing, kind: str, columns: list[str] | None = None) -> DataFrame:
+    """Per selected file of a kind (known delimiter, at least one line): contract, run,
+    delimiter, header line number and trimmed names, and the header positions feeding each
+    warehouse column (``slot_<column>``) and each mapped measure. One row per file, written once
+    to the shared checkpoint folder."""
+    columns = columns or KIND_COLUMNS[kind]
+
+    def build() -> DataFrame:
+        files = landing.effective_files().where(
+            (F.col("file_kind") == kind) & F.col("dlmtr_val").isNotNull())
+        raw = landing.delivery_line.join(files.select("file_path"), "file_path", "left_semi")
+        finfo = files.join(file_headers(raw), "file_path").withColumn("names", header_names())
+        mappings = kind_mappings(landing.col_assign, kind)
+        measures = mapped_measures(mappings, landing.measure_lkp)
+        slots = file_slots(finfo.select("cntrt_id", "file_path", "names"), mappings, measures,
+                           columns)
+        return finfo.join(slots, "file_path", "left").select(
+            "file_path", *RUN_KEYS, "dlmtr_val", "header_no", "names",
+            *[f"slot_{c}" for c in columns], "measure_slots")
+
+    return landing.memo(f"meta:{kind}:{','.join(columns)}", build)
 
-    def file_info() -> DataFrame:
-        headers = file_headers(unique_lines(landing.delivery_line, files))
-        known = files.where(F.col("dlmtr_val").isNotNull())
-        return known.join(headers, "file_path").withColumn("names", header_names())
 
-    finfo = landing.memo(f"finfo:{kind}", file_info)
-    layouts = finfo.groupBy(*RUN_KEYS).agg(F.min("names").alias("_lo"), F.max("names").alias("_hi"))
+def run_checks(landing: Landing, kind: str, columns: list[str] | None = None
+               ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per-file metadata of a kind, the runs whose files disagree on their header list, and all
+    rejected runs with the reason (header lists differ, or unknown delimiter id)."""
+    meta = file_meta(landing, kind, columns)
+    layouts = meta.groupBy(*RUN_KEYS).agg(F.min("names").alias("_lo"), F.max("names").alias("_hi"))
     mismatched = layouts.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(
         *RUN_KEYS, F.lit("files of the run have different header lists").alias("reason"))
+    files = landing.effective_files().where(F.col("file_kind") == kind)
     unknown = files.where(F.col("dlmtr_val").isNull()).groupBy(*RUN_KEYS).agg(
         F.concat(F.lit("unknown delimiter id "), F.min("dlmtr_id").cast("string")).alias("reason"))
-    return finfo, mismatched, mismatched.unionByName(unknown)
+    return meta, mismatched, mismatched.unionByName(unknown)
 
 
 def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None) -> ParsedDelivery:
     """Select, parse and map every landed run of one file kind.
 
-    The per-file metadata (selected files, headers, run checks, column slots) is small, one row
-    per file, and is checkpointed once; the data lines then pass through a single join with it.
+    The per-file metadata (selected files, headers, column slots) is small, one row per file,
+    and is written once; the data lines then pass through a single broadcast join with it.
     """
     columns = columns or KIND_COLUMNS[kind]
-    finfo, mismatched, rejected = run_checks(landing, kind)
-
-    def file_meta() -> DataFrame:
-        good = finfo.join(mismatched.select(*RUN_KEYS), RUN_KEYS, "left_anti")
-        mappings = kind_mappings(landing.col_assign, kind)
-        measures = mapped_measures(mappings, landing.measure_lkp)
-        slots = file_slots(good.select("cntrt_id", "file_path", "names"), mappings, measures,
-                           columns)
-        return good.join(slots, "file_path", "left").select(
-            "file_path", "cntrt_id", "run_id", "dlmtr_val", "header_no", "names",
-            *[f"slot_{c}" for c in columns], "measure_slots")
-
-    meta = landing.memo(f"meta:{kind}:{','.join(columns)}", file_meta)
-    rows = (unique_lines(landing.delivery_line, meta).join(meta, "file_path")
+    meta, mismatched, rejected = run_checks(landing, kind, columns)
+    good = meta.join(mismatched.select(*RUN_KEYS), RUN_KEYS, "left_anti").drop("file_kind")
+    rows = (unique_lines(landing.delivery_line, good).join(good, "file_path")
             .where((F.col("line_no") != F.col("header_no")) & (F.col("line") != ""))
             .withColumn("fields", split_fields("line", "dlmtr_val")))
     fact = kind == "fact"
@@ -82,7 +89,7 @@ def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None) ->
         *[v.alias(c) for c, v in values.items()],
         measure_missing(F.coalesce(F.col("measure_slots"), F.array()), F.col("fields"))
         .alias("measure_missing"))
-    return ParsedDelivery(finfo, parsed, rejected, columns)
+    return ParsedDelivery(meta, parsed, rejected, columns)
 
 
 def mapped_rows(parsed: ParsedDelivery, kind: str) -> DataFrame:

@@ -12,13 +12,14 @@ measured size allows and fall back to a shuffle join otherwise.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.kinds import with_kind
-from feedmart.session import ensure_checkpoint_dir
+from feedmart.session import scratch_path
 from feedmart.functions.text import split_fields, strip_space
 from feedmart.sources.tables import read_table
 
@@ -36,11 +37,15 @@ class Landing:
     _memo: dict = field(default_factory=dict, repr=False)
 
     def memo(self, key: str, build) -> DataFrame:
-        """Build a small per-file table once and checkpoint it to the shared checkpoint folder:
-        later plans read it as a leaf with exact statistics instead of re-deriving it."""
+        """Build a small per-file table once and write it as parquet under the shared checkpoint
+        folder: later plans read it as a leaf whose file size lets Spark broadcast it, instead of
+        re-deriving it in every branch."""
         if key not in self._memo:
-            ensure_checkpoint_dir(self.delivery_file.sparkSession)
-            self._memo[key] = build().checkpoint(eager=True)
+            spark = self.delivery_file.sparkSession
+            digest = hashlib.sha1(key.encode()).hexdigest()[:10]
+            path = scratch_path(spark, f"landing-{key.split(':')[0]}-{digest}")
+            build().write.parquet(path)
+            self._memo[key] = spark.read.parquet(path)
         return self._memo[key]
 
     def effective_files(self) -> DataFrame:
@@ -139,12 +144,14 @@ def pattern_files(landing: Landing, known_delimiter: bool = True,
 
 
 def unique_lines(delivery_line: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """One row per (file_path, line_no): repeated captures are copies. With ``files``, only the
-    lines of those files (a semi join before the de-duplicating shuffle)."""
-    lines = delivery_line
+    """One row per (file_path, line_no). Rows equal in (file_path, line_no) are copies of one
+    captured line, so a hash ``distinct`` over the three columns removes them (partial
+    aggregation, shuffle on the whole key, so one large file spreads over all partitions).
+    With ``files``, only the lines of those files (a semi join before the shuffle)."""
+    lines = delivery_line.select("file_path", "line_no", "line")
     if files is not None:
         lines = lines.join(files.select("file_path").distinct(), "file_path", "left_semi")
-    return lines.dropDuplicates(["file_path", "line_no"])
+    return lines.distinct()
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -153,6 +160,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
                                           F.min_by("line", "line_no").alias("header_line"))
 
 
+def headers_of(delivery_line: DataFrame, files: DataFrame) -> DataFrame:
+    """Header of each listed file, from the raw lines: a partial ``min_by`` aggregate, so copies
+    need no de-duplication and a large file is reduced before the shuffle."""
+    raw = delivery_line.join(files.select("file_path").distinct(), "file_path", "left_semi")
+    return file_headers(raw)
+
+
 def header_names(header_line: str = "header_line", delimiter: str = "dlmtr_val"):
     """Array of trimmed header names (quoted names unquoted)."""
     return F.transform(split_fields(header_line, delimiter), strip_space)
