@@ -61,25 +61,42 @@ def file_slots(files: DataFrame, mappings: DataFrame, measures: DataFrame,
     ``slot_<column>`` (struct of ``is_split`` and the part ``positions`` in part order; NULL when no
     part is present in the header) and ``measure_slots`` (positions of mapped measures, NULL for
     measures absent from the header).
+
+    The contract's mapping is gathered into one array per contract (a tiny aggregate) and joined
+    to each file; positions are then resolved with array functions on the file's row, so no
+    per-target shuffle is needed.
     """
-    positions = (files.select("file_path", F.posexplode("names").alias("p0", "file_col_name"))
-                 .groupBy("file_path", "file_col_name").agg((F.min("p0") + 1).alias("pos")))
-    targets = (files.select("cntrt_id", "file_path").join(mappings, "cntrt_id")
-               .join(positions, ["file_path", "file_col_name"], "left"))
-    is_measure = measures.select("cntrt_id", "target", F.lit(True).alias("is_measure"))
-    targets = targets.join(is_measure, ["cntrt_id", "target"], "left")
-    per_target = targets.groupBy("file_path", "base", "part", "target").agg(
-        F.min("pos").alias("pos"), F.max(F.coalesce("is_measure", F.lit(False))).alias("is_measure"))
-    per_base = per_target.groupBy("file_path", "base").agg(
-        F.array_sort(F.collect_list(F.struct("part", "pos"))).alias("parts"),
-        (F.max("part") > 0).alias("is_split"),
-        F.count("pos").alias("n_present"),
-        F.collect_list(F.when(F.col("is_measure"), F.struct(F.col("pos")))).alias("measures"))
-    slot = F.when(F.col("n_present") > 0, F.struct(
-        F.col("is_split"), F.transform("parts", lambda x: x["pos"]).alias("positions")))
-    return per_base.groupBy("file_path").agg(
-        *[F.max(F.when(F.col("base") == c, slot)).alias(f"slot_{c}") for c in columns],
-        F.flatten(F.collect_list("measures")).alias("measure_slots"))
+    flags = measures.select("cntrt_id", "target", F.lit(True).alias("is_measure"))
+    per_target = (mappings.join(flags, ["cntrt_id", "target"], "left")
+                  .groupBy("cntrt_id", "target", "base", "part").agg(
+                      F.collect_set("file_col_name").alias("cols"),
+                      F.max(F.coalesce("is_measure", F.lit(False))).alias("is_measure")))
+    per_contract = per_target.groupBy("cntrt_id").agg(F.collect_list(F.struct(
+        "base", "part", "target", "cols", "is_measure")).alias("maps"))
+    names = F.col("names")
+
+    def position(m):
+        found = F.transform(m["cols"], lambda c: F.nullif(F.array_position(names, c), F.lit(0)))
+        return F.array_min(found).cast("int")
+
+    resolved = F.transform(F.coalesce(F.col("maps"), F.array()), lambda m: F.struct(
+        m["base"].alias("base"), m["part"].alias("part"), m["is_measure"].alias("is_measure"),
+        position(m).alias("pos")))
+    with_pos = files.join(per_contract, "cntrt_id", "left").select(
+        "file_path", resolved.alias("_maps"))
+
+    def slot(c: str) -> Column:
+        parts = F.array_sort(F.filter("_maps", lambda x: x["base"] == F.lit(c)))
+        present = F.exists(parts, lambda x: x["pos"].isNotNull())
+        return F.when(present, F.struct(
+            F.exists(parts, lambda x: x["part"] > 0).alias("is_split"),
+            F.transform(parts, lambda x: x["pos"]).alias("positions")))
+
+    measure_slots = F.transform(
+        F.filter("_maps", lambda x: x["is_measure"] & (x["part"] == 0)),
+        lambda x: F.struct(x["pos"].alias("pos")))
+    return with_pos.select("file_path", *[slot(c).alias(f"slot_{c}") for c in columns],
+                           measure_slots.alias("measure_slots"))
 
 
 def slot_value(slot: Column, fields: Column, nulls_as_empty: bool) -> Column:
