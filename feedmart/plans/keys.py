@@ -82,6 +82,25 @@ def register_new_keys(assigned: DataFrame, registry_path: str, id_col: str = "pr
     new.write.mode("append").parquet(registry_path)
 
 
+def publish_product_dim_at(spark: SparkSession, folder: str, dim_path: str, ledger_path: str,
+                           run_id: int) -> None:
+    """Publish into the dimension table at ``dim_path`` under a claim in the ledger at
+    ``ledger_path``: queue the claim, proceed only when the run heads it, write the upserted
+    dimension, then release the claim (also when the write fails)."""
+    from feedmart.plans.ledger import acquire_claims_at, queue_claims_at, release_claims_at
+    from feedmart.sources.staging import path_exists, replace_table
+
+    queue_claims_at(spark, ledger_path, run_id, [dim_path])
+    try:
+        acquire_claims_at(spark, ledger_path, run_id)
+        current = (spark.read.parquet(dim_path) if path_exists(spark, dim_path)
+                   else read_table(spark, folder, "prod_sdim"))
+        replace_table(merge_upsert(current, publish_source(spark, folder), DIMENSION_KEYS),
+                      dim_path)
+    finally:
+        release_claims_at(spark, ledger_path, run_id, [dim_path])
+
+
 def market_key_pairs(markets: DataFrame) -> DataFrame:
     return markets.where(F.col("extrn_mkt_id").isNotNull()).select(
         "cntrt_id", "run_id", "extrn_mkt_id").distinct()
@@ -96,6 +115,18 @@ def assign_market_keys(spark: SparkSession, folder: str, registry: DataFrame | N
     return out.select("cntrt_id", "run_id", "extrn_mkt_id", "mkt_skid")
 
 
+def register_market_keys(spark: SparkSession, folder: str, registry_path: str) -> DataFrame:
+    """Assign market keys against the registry at ``registry_path`` (created when missing) and
+    append the new (run, market) pairs; a replayed run registers nothing and gets the same ids."""
+    from feedmart.sources.staging import path_exists
+    registry = (spark.read.parquet(registry_path) if path_exists(spark, registry_path)
+                else spark.createDataFrame([], "mkt_skid bigint, run_id bigint, key string"))
+    pairs = market_key_pairs(load_kind(spark, folder, "mkt"))
+    assigned = assign_keys(pairs, registry, ["run_id", "extrn_mkt_id"], "mkt_skid").checkpoint()
+    register_new_keys(assigned, registry_path, id_col="mkt_skid", key_col="extrn_mkt_id")
+    return assigned.select("cntrt_id", "run_id", "extrn_mkt_id", "mkt_skid")
+
+
 def leaf_versions_by_key(stage: DataFrame) -> DataFrame:
     """Per (run, leaf key): the latest staged row (leaves have a UPC and a category)."""
     leaves = (stage.where(F.col("upc_txt").isNotNull() & F.col("pg_categ_txt").isNotNull())

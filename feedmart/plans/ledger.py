@@ -219,3 +219,32 @@ RELEASE_RUN_CLAIMS_SQL = """
 SELECT lock_path, run_id, lock_sttus, creat_date FROM run_lock
 WHERE NOT (run_id = 3000005 AND lock_path IN ('mart.prod_dim', 'mart.sales_fct/cntrt_id=1007'))
 """
+
+
+class ClaimBlockedError(RuntimeError):
+    """Another run heads one of the paths a run claimed."""
+
+
+def queue_claims_at(spark: SparkSession, ledger_path: str, run_id: int, paths: list[str],
+                    claim_time=None) -> None:
+    """Append ungranted claims of ``run_id`` on ``paths`` to the ledger table at ``ledger_path``."""
+    from feedmart.sources.staging import replace_table
+    when = claim_time if claim_time is not None else F.current_timestamp()
+    replace_table(queue_claims(spark.read.parquet(ledger_path), run_id, paths, when), ledger_path)
+
+
+def acquire_claims_at(spark: SparkSession, ledger_path: str, run_id: int) -> None:
+    """Mark granted the claims of every run that may proceed; raise if ``run_id`` may not."""
+    from feedmart.sources.staging import replace_table
+    ledger = spark.read.parquet(ledger_path)
+    mine = claim_decisions(ledger).where(F.col("run_id") == run_id).first()
+    if mine is None or not mine.may_proceed:
+        raise ClaimBlockedError(
+            f"run {run_id} is blocked by run {mine.blocked_by if mine else 'unknown'}")
+    replace_table(granted_ledger(ledger), ledger_path)
+
+
+def release_claims_at(spark: SparkSession, ledger_path: str, run_id: int, paths: list[str]) -> None:
+    """Remove ``run_id``'s claims on ``paths`` from the ledger table at ``ledger_path``."""
+    from feedmart.sources.staging import replace_table
+    replace_table(release_claims(spark.read.parquet(ledger_path), run_id, paths), ledger_path)

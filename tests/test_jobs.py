@@ -209,3 +209,29 @@ def test_claim_grant_rounds_on_given_ledgers(spark):
             "lock_path", "run_id", "lock_sttus", "creat_date").collect()]
         out = {r.run_id: r.grant_round for r in ledger.claim_grant_rounds(spark, folder).collect()}
         assert out == _simulate_rounds(rows)
+
+
+def test_publish_under_claim_writes_and_releases(spark, sf0001):
+    from feedmart.plans import ledger
+    work = _scratch()
+    dim_path, ledger_path = os.path.join(work, "dim"), os.path.join(work, "ledger")
+    read_table(spark, sf0001, "run_lock").limit(0).write.parquet(ledger_path)
+    keys.publish_product_dim_at(spark, sf0001, dim_path, ledger_path, run_id=5)
+    assert spark.read.parquet(ledger_path).count() == 0
+    assert_same(spark.read.parquet(dim_path), sf0001, keys.PUBLISH_PRODUCT_DIM_SQL)
+    # A run already heading the path blocks the next one, which leaves no claim behind.
+    ledger.queue_claims_at(spark, ledger_path, 4, [dim_path])
+    with pytest.raises(ledger.ClaimBlockedError):
+        keys.publish_product_dim_at(spark, sf0001, dim_path, ledger_path, run_id=6)
+    left = spark.read.parquet(ledger_path).collect()
+    assert [(r.run_id, r.lock_path) for r in left] == [(4, dim_path)]
+
+
+def test_market_key_registry_replay(spark, sf001):
+    path = os.path.join(_scratch(), "mkt_registry")
+    first = keys.register_market_keys(spark, sf001, path).collect()
+    size = spark.read.parquet(path).count()
+    again = keys.register_market_keys(spark, sf001, path).collect()
+    assert size == len(first)
+    assert spark.read.parquet(path).count() == size
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
