@@ -298,8 +298,11 @@ def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
               "extrn_time_id": ("time", "n_orphan_time")}
     flagged = facts.select(*runs, "file_path", "line_no", *checks)
     for col, (kind, name) in checks.items():
-        ref = mapped_rows(parse_kind(landing, kind), kind).where(F.col(col).isNotNull()).select(
-            *runs, col).distinct().withColumn(f"_has_{col}", F.lit(True))
+        # Only the key column is mapped; the measure filter still applies, and the distinct keys
+        # of the kept rows equal those of the de-duplicated staged rows.
+        parsed = parse_kind(landing, kind, [col])
+        ref = (parsed.lines.where(~F.col("measure_missing") & F.col(col).isNotNull())
+               .select(*runs, col).distinct().withColumn(f"_has_{col}", F.lit(True)))
         flagged = flagged.join(ref, [*runs, col], "left")
     return flagged.groupBy(*runs).agg(
         F.count(F.lit(1)).alias("n_fact_rows"),

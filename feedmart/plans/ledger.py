@@ -136,16 +136,17 @@ def grant_rounds(ledger: DataFrame, checkpoint_every: int = 8) -> DataFrame:
     pending = pending.where(F.col("waiting") > 0)
     granted = frontier.select("run_id", F.lit(1).alias("grant_round"))
     rnd = 1
+    held: list[DataFrame] = []
     while True:
         released = (edges.join(frontier.withColumnRenamed("run_id", "pred"), "pred")
                     .groupBy(F.col("next_run").alias("run_id")).agg(F.count(F.lit(1)).alias("_d")))
         pending = (pending.join(released, "run_id", "left")
                    .select("run_id", (F.col("waiting") - F.coalesce("_d", F.lit(0))).alias("waiting")))
-        if rnd % checkpoint_every == 0:
-            pending = pending.checkpoint(eager=True)
-        else:
-            pending = pending.cache()
+        pending = pending.checkpoint(eager=True) if rnd % checkpoint_every == 0 else pending.cache()
         frontier = pending.where(F.col("waiting") == 0).select("run_id").cache()
+        for old in held:
+            old.unpersist()
+        held = [pending, frontier]
         if frontier.isEmpty():
             break
         rnd += 1

@@ -299,9 +299,9 @@ def stage_kind(spark: SparkSession, folder: str, kind: str, stage_root: str,
         write_runs(mapped, f"{base}_dvm")
     rejected = parsed.rejected.checkpoint(eager=True)
     rejected.write.mode("overwrite").parquet(f"{base}_rejected")
-    unknown = rejected.where(F.col("reason").startswith("unknown delimiter")).collect()
+    unknown = rejected.where(F.col("reason").startswith("unknown delimiter")).limit(20).collect()
     if unknown:
-        runs = ", ".join(f"{r.cntrt_id}/{r.run_id}" for r in unknown[:20])
+        runs = ", ".join(f"{r.cntrt_id}/{r.run_id}" for r in unknown)
         raise UnknownDelimiterError(f"{kind} runs with an unknown delimiter id: {runs}")
     return rejected
 
