@@ -39,10 +39,16 @@ def raw_fields(line: Column | str, delimiter: Column | str) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Remove surrounding quotes and undouble inner quotes; empty text becomes NULL."""
-    inner = F.regexp_replace(field, '^"((?:[^"]++|"")*+)"?$', "$1")
-    value = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-    return F.nullif(value, F.lit(""))
+    """Remove surrounding quotes and undouble inner quotes; empty text becomes NULL.
+
+    Unquoted fields (the common case) are returned after two cheap tests; only fields that start
+    with a quote go through the regex.
+    """
+    inner = F.replace(F.regexp_replace(field, '^"((?:[^"]++|"")*+)"?$', "$1"),
+                      F.lit('""'), F.lit('"'))
+    return (F.when(field == "", F.lit(None).cast("string"))
+            .when(~field.startswith('"'), field)
+            .otherwise(F.nullif(inner, F.lit(""))))
 
 
 def split_fields(line: Column | str, delimiter: Column | str) -> Column:
