@@ -2,7 +2,7 @@
 
 Staged rows are written as parquet partitioned by contract and run, with a dynamic partition
 overwrite, so re-staging a run replaces only that run's folder. Parquet tables cannot be changed in
-place, so a changed table is written to a new folder first and then swapped in.
+place, so a changed table is written to a new folder first and then copied over the old one.
 """
 
 from __future__ import annotations
@@ -43,23 +43,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def replace_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as the new content of the parquet table at ``path``.
 
-    The rows are written to a new sibling folder first (``df`` may read ``path`` itself), then
-    the old folder is moved aside and the new one renamed into place; the old copy, made by this
-    call, is removed afterwards. One writer per table is assumed (the claim ledger orders runs).
+    ``df`` may read ``path`` itself, so its rows are first written to a new sibling folder that
+    this call creates; that copy then overwrites ``path`` and the sibling folder is removed. One
+    writer per table is assumed (the claim ledger orders runs).
     """
     spark = df.sparkSession
-    token = uuid.uuid4().hex[:12]
-    staged = f"{path.rstrip('/')}.__new_{token}"
+    staged = f"{path.rstrip('/')}.__new_{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(staged)
-    fs, target, jvm = _fs(spark, path)
-    new = jvm.org.apache.hadoop.fs.Path(staged)
-    old = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__old_{token}")
-    had_old = fs.exists(target)
-    if had_old and not fs.rename(target, old):
-        raise IOError(f"could not move {path} aside")
-    if not fs.rename(new, target):
-        if had_old:
-            fs.rename(old, target)
-        raise IOError(f"could not move the new table into {path}")
-    if had_old:
-        fs.delete(old, True)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+    fs, _, jvm = _fs(spark, staged)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(staged), True)
