@@ -73,3 +73,33 @@ def test_replace_table_reads_itself(spark):
     replace_table(current.where("a > 1").union(spark.createDataFrame([(3,)], "a bigint")), path)
     assert sorted(r.a for r in spark.read.parquet(path).collect()) == [2, 3]
     assert sorted(os.listdir(os.path.dirname(path))) == ["t"]
+
+
+def test_landing_folder_reads_files_with_line_numbers(spark):
+    import gzip
+    from feedmart.sources.landing import landing_lines, landing_listing
+    root = os.path.join(tempfile.mkdtemp(prefix="feedmart-landing-"), "WORK")
+    os.makedirs(root)
+    # Made-up vendor files: a plain csv, a gzipped tab file and a file with many lines.
+    with open(os.path.join(root, "abcd_prod_42.csv"), "w") as fh:
+        fh.write(' UPC ,Name\n1,"a, ""b"""\n\n2,c\n')
+    with gzip.open(os.path.join(root, "abcd_fact_42.txt.gz"), "wt") as fh:
+        fh.write("UPC\tUnits\n1\t3\n")
+    with open(os.path.join(root, "abcd_mkt_42.csv"), "w") as fh:
+        fh.write("\n".join(f"M{i:05d},x" for i in range(3000)) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = landing_lines(spark, root).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r.file_path, []).append((r.line_no, r.line))
+    assert sorted(by_file["WORK/abcd_prod_42.csv"]) == [
+        (1, " UPC ,Name"), (2, '1,"a, ""b"""'), (3, ""), (4, "2,c")]
+    assert sorted(by_file["WORK/abcd_fact_42.txt.gz"]) == [(1, "UPC\tUnits"), (2, "1\t3")]
+    assert sorted(by_file["WORK/abcd_mkt_42.csv"]) == [(i + 1, f"M{i:05d},x") for i in range(3000)]
+    listing = {r.file_name: r for r in landing_listing(spark, root).collect()}
+    assert set(listing) == {"abcd_prod_42.csv", "abcd_fact_42.txt.gz", "abcd_mkt_42.csv"}
+    assert listing["abcd_prod_42.csv"].file_path == "WORK/abcd_prod_42.csv"
+    assert listing["abcd_prod_42.csv"].archive_name is None
