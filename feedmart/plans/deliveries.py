@@ -300,7 +300,7 @@ def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     for col, (kind, name) in checks.items():
         # Only the key column is mapped; the measure filter still applies, and the distinct keys
         # of the kept rows equal those of the de-duplicated staged rows.
-        parsed = parse_kind(landing, kind, [col])
+        parsed = parse_kind(landing, kind, [col], unique=False)
         ref = (parsed.lines.where(~F.col("measure_missing") & F.col(col).isNotNull())
                .select(*runs, col).distinct().withColumn(f"_has_{col}", F.lit(True)))
         flagged = flagged.join(ref, [*runs, col], "left")

@@ -33,7 +33,8 @@ class ClaimBlockedError(RuntimeError):
 
 def staged_products(spark: SparkSession, folder: str) -> DataFrame:
     """Product rows of the landed deliveries in the staged layout (with the source system)."""
-    rows = mapped_rows(parse_kind(Landing.from_folder(spark, folder), "prod"), "prod")
+    rows = mapped_rows(parse_kind(Landing.from_folder(spark, folder), "prod", unique=False),
+                       "prod")
     systems = read_table(spark, folder, "contract").select("cntrt_id", "srce_sys_id")
     return rows.join(systems, "cntrt_id").select(*STAGE_COLUMNS)
 

@@ -102,7 +102,7 @@ def start_product_staging(spark: SparkSession, listing_dir: str, landing: Landin
         touched = match_prefix(batch.select("file_path", "file_name"),
                                pattern_prefixes(landing.contract_file), digit_after=True).select(
             "cntrt_id", "run_id").distinct()
-        rows = mapped_rows(parse_kind(now, "prod"), "prod").join(
+        rows = mapped_rows(parse_kind(now, "prod", unique=False), "prod").join(
             touched, ["cntrt_id", "run_id"], "left_semi")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("cntrt_id", "run_id").parquet(out))
