@@ -59,8 +59,8 @@ def file_slots(files: DataFrame, mappings: DataFrame, measures: DataFrame,
 
     ``files`` has cntrt_id, file_path and ``names`` (trimmed header names). Returns file_path,
     ``slot_<column>`` (struct of ``is_split`` and the part ``positions`` in part order; NULL when no
-    part is present in the header) and ``measure_slots`` (positions of mapped measures, NULL for
-    measures absent from the header).
+    part is present in the header) and ``measure_slots`` (array of the header positions of mapped
+    measures, NULL for measures absent from the header).
 
     The contract's mapping is gathered into one array per contract (a tiny aggregate) and joined
     to each file; positions are then resolved with array functions on the file's row, so no
@@ -93,8 +93,7 @@ def file_slots(files: DataFrame, mappings: DataFrame, measures: DataFrame,
             F.transform(parts, lambda x: x["pos"]).alias("positions")))
 
     measure_slots = F.transform(
-        F.filter("_maps", lambda x: x["is_measure"] & (x["part"] == 0)),
-        lambda x: F.struct(x["pos"].alias("pos")))
+        F.filter("_maps", lambda x: x["is_measure"] & (x["part"] == 0)), lambda x: x["pos"])
     return with_pos.select("file_path", *[slot(c).alias(f"slot_{c}") for c in columns],
                            measure_slots.alias("measure_slots"))
 
@@ -112,7 +111,16 @@ def slot_value(slot: Column, fields: Column, nulls_as_empty: bool) -> Column:
         .otherwise(merged)
 
 
-def measure_missing(measure_slots: Column, fields: Column) -> Column:
-    """True when a mapped measure of the line is NULL (empty, missing or absent from the header)."""
-    return F.coalesce(F.exists(measure_slots, lambda m: F.try_element_at(fields, m["pos"]).isNull()),
-                      F.lit(False))
+def measure_missing(measure_positions: Column, fields: Column, max_measures: int) -> Column:
+    """True when a mapped measure of the line is NULL (empty, missing or absent from the header).
+
+    ``measure_positions`` holds the header positions of the file's mapped measures (NULL for a
+    measure absent from the header); ``max_measures`` is the largest such count over all files.
+    The test is written without lambda functions so it stays a plain predicate for the optimizer.
+    """
+    missing = F.lit(False)
+    for k in range(1, max_measures + 1):
+        has_k = F.size(measure_positions) >= k
+        value = F.try_element_at(fields, F.try_element_at(measure_positions, F.lit(k)))
+        missing = missing | (has_k & value.isNull())
+    return F.coalesce(missing, F.lit(False))

@@ -69,32 +69,27 @@ def run_checks(landing: Landing, kind: str, columns: list[str] | None = None
     return meta, mismatched, mismatched.unionByName(unknown)
 
 
-def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None,
-               unique: bool = True) -> ParsedDelivery:
+def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None) -> ParsedDelivery:
     """Select, parse and map every landed run of one file kind.
 
     The per-file metadata (selected files, headers, column slots) is small, one row per file,
     and is written once; the data lines then pass through a single broadcast join with it.
-    With ``unique`` false, lines captured twice are not removed here (callers that de-duplicate
-    mapped rows anyway save a shuffle of the full line text).
     """
     columns = columns or KIND_COLUMNS[kind]
     meta, mismatched, rejected = run_checks(landing, kind, columns)
     good = meta.join(mismatched.select(*RUN_KEYS), RUN_KEYS, "left_anti").drop("file_kind")
-    lines = (unique_lines(landing.delivery_line, good) if unique else
-             landing.delivery_line.select("file_path", "line_no", "line")
-             .join(good.select("file_path"), "file_path", "left_semi"))
-    rows = (lines.join(good, "file_path")
+    rows = (unique_lines(landing.delivery_line, good).join(good, "file_path")
             .where((F.col("line_no") != F.col("header_no")) & (F.col("line") != ""))
             .withColumn("fields", split_fields("line", "dlmtr_val")))
     fact = kind == "fact"
     values = {c: slot_value(F.col(f"slot_{c}"), F.col("fields"), nulls_as_empty=not fact)
               for c in columns}
+    max_measures = meta.agg(F.max(F.size("measure_slots"))).first()[0] or 0
     parsed = rows.select(
         "cntrt_id", "run_id", "file_path", "line_no", "names", "fields",
         *[v.alias(c) for c, v in values.items()],
-        measure_missing(F.coalesce(F.col("measure_slots"), F.array()), F.col("fields"))
-        .alias("measure_missing"))
+        measure_missing(F.coalesce(F.col("measure_slots"), F.array().cast("array<int>")),
+                        F.col("fields"), max_measures).alias("measure_missing"))
     return ParsedDelivery(meta, parsed, rejected, columns)
 
 
@@ -118,10 +113,7 @@ def raw_rows(parsed: ParsedDelivery) -> DataFrame:
 
 
 def load_kind(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """Mapped rows of one kind. Non-fact rows are de-duplicated after mapping, which also removes
-    lines captured twice, so their lines skip the line-level de-duplication."""
-    landing = Landing.from_folder(spark, folder)
-    return mapped_rows(parse_kind(landing, kind, unique=kind == "fact"), kind)
+    return mapped_rows(parse_kind(Landing.from_folder(spark, folder), kind), kind)
 
 
 def load_product_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +146,7 @@ def load_delivery(spark: SparkSession, folder: str, kind: str = "fact",
     if kind not in KIND_COLUMNS:
         raise ValueError(f"unknown file kind {kind!r}; expected one of {sorted(KIND_COLUMNS)}")
     landing = Landing.from_folder(spark, folder)
-    parsed = parse_kind(landing, kind, unique=kind == "fact")
+    parsed = parse_kind(landing, kind)
     if cntrt_id is not None or run_id is not None:
         cond = F.lit(True)
         if cntrt_id is not None:
