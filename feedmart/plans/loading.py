@@ -69,8 +69,10 @@ def run_checks(landing: Landing, kind: str, columns: list[str] | None = None
     return meta, mismatched, mismatched.unionByName(unknown)
 
 
-def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None) -> ParsedDelivery:
-    """Select, parse and map every landed run of one file kind.
+def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None,
+               runs: DataFrame | None = None) -> ParsedDelivery:
+    """Select, parse and map every landed run of one file kind (or only ``runs``, a DataFrame of
+    cntrt_id and run_id, whose files alone then reach the line pass).
 
     The per-file metadata (selected files, headers, column slots) is small, one row per file,
     and is written once; the data lines then pass through a single broadcast join with it.
@@ -78,6 +80,9 @@ def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None) ->
     columns = columns or KIND_COLUMNS[kind]
     meta, mismatched, rejected = run_checks(landing, kind, columns)
     good = meta.join(mismatched.select(*RUN_KEYS), RUN_KEYS, "left_anti").drop("file_kind")
+    if runs is not None:
+        good = good.join(runs.select("cntrt_id", "run_id").distinct(), ["cntrt_id", "run_id"],
+                         "left_semi")
     rows = (unique_lines(landing.delivery_line, good).join(good, "file_path")
             .where((F.col("line_no") != F.col("header_no")) & (F.col("line") != ""))
             .withColumn("fields", split_fields("line", "dlmtr_val")))

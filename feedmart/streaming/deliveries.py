@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.operators.mapping import KIND_COLUMNS
 from feedmart.plans.loading import mapped_rows, parse_kind
 from feedmart.session import scratch_path
 from feedmart.sources.delivery import Landing, match_prefix, pattern_prefixes
@@ -89,10 +90,14 @@ def start_product_staging(spark: SparkSession, listing_dir: str, landing: Landin
 
     Each micro-batch appends the newly listed files to the ``landed`` listing, then re-stages
     every (contract, run) touched by the batch from all files landed so far (so archive
-    precedence and late files are applied), overwriting only those runs' partitions of ``out``.
+    precedence, late files and header checks see the whole run). The batch writes the runs'
+    rows to ``out/rows`` and one version marker per touched run to ``out/versions``, both under
+    ``epoch=<batch id>`` with a dynamic partition overwrite, so a replayed batch rewrites only its
+    own output. ``read_staged_products`` serves each run's latest version; a run that became
+    rejected has an empty latest version.
     """
 
-    def stage(batch: DataFrame, _epoch: int) -> None:
+    def stage(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
         batch.write.mode("append").parquet(landed)
@@ -102,10 +107,11 @@ def start_product_staging(spark: SparkSession, listing_dir: str, landing: Landin
         touched = match_prefix(batch.select("file_path", "file_name"),
                                pattern_prefixes(landing.contract_file), digit_after=True).select(
             "cntrt_id", "run_id").distinct()
-        rows = mapped_rows(parse_kind(now, "prod"), "prod").join(
-            touched, ["cntrt_id", "run_id"], "left_semi")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("cntrt_id", "run_id").parquet(out))
+        rows = mapped_rows(parse_kind(now, "prod", runs=touched), "prod")
+        for name, df in (("rows", rows), ("versions", touched)):
+            (df.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
+             .parquet(f"{out}/{name}"))
 
     writer = (listing_stream(spark, listing_dir, glob).writeStream.foreachBatch(stage)
               .option("checkpointLocation", checkpoint))
@@ -114,20 +120,25 @@ def start_product_staging(spark: SparkSession, listing_dir: str, landing: Landin
     return writer.start()
 
 
+def read_staged_products(spark: SparkSession, out: str) -> DataFrame:
+    """Staged product rows: for each (contract, run), the rows of its latest staged version."""
+    latest = spark.read.parquet(f"{out}/versions").groupBy("cntrt_id", "run_id").agg(
+        F.max("epoch").alias("epoch"))
+    rows = spark.read.parquet(f"{out}/rows")
+    return rows.join(latest, ["cntrt_id", "run_id", "epoch"], "left_semi").drop("epoch")
+
+
 def stream_product_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Stage product deliveries of ``folder`` as their listing rows arrive; return the staged rows."""
     out = scratch_path(spark, "product-staging")
-    q = start_product_staging(spark, folder, Landing.from_folder(spark, folder), out,
+    landing = Landing.from_folder(spark, folder)
+    q = start_product_staging(spark, folder, landing, out,
                               scratch_path(spark, "product-landed"),
                               scratch_path(spark, "product-staging-ckpt"),
                               glob="delivery_file.parquet")
     q.awaitTermination()
-    try:
-        staged = spark.read.parquet(out)
-    except Exception:
-        staged = mapped_rows(parse_kind(Landing.from_folder(spark, folder), "prod"), "prod").limit(0)
-    cols = mapped_rows(parse_kind(Landing.from_folder(spark, folder), "prod"), "prod").columns
-    return staged.select(*cols)
+    cols = ["cntrt_id", "run_id", *KIND_COLUMNS["prod"]]
+    return read_staged_products(spark, out).select(*cols)
 
 
 # Reference SQL (DuckDB dialect) for the final counts over the whole listing, used by the tests.

@@ -235,3 +235,26 @@ def test_market_key_registry_replay(spark, sf001):
     assert size == len(first)
     assert spark.read.parquet(path).count() == size
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+
+
+def test_stream_product_staging_restages_runs_as_files_land(spark, sf001):
+    listing = read_table(spark, sf001, "delivery_file")
+    schema = listing.schema
+    rows = listing.orderBy("landed_ts", "file_path").collect()
+    work = _scratch()
+    landing_dir, out, landed, ckpt = (os.path.join(work, x)
+                                      for x in ("landing", "out", "landed", "ckpt"))
+    land = _landing_of(spark, sf001)
+    half = len(rows) // 2
+    spark.createDataFrame(rows[:half], schema).write.mode("append").parquet(landing_dir)
+    streams.start_product_staging(spark, landing_dir, land, out, landed, ckpt).awaitTermination()
+    spark.createDataFrame(rows[half:], schema).write.mode("append").parquet(landing_dir)
+    streams.start_product_staging(spark, landing_dir, land, out, landed, ckpt).awaitTermination()
+    staged = streams.read_staged_products(spark, out).select(
+        *loading.load_product_files(spark, sf001).columns)
+    assert_same(staged, sf001, loading.LOAD_PRODUCT_FILES_SQL)
+
+
+def _landing_of(spark, folder):
+    from feedmart.sources.delivery import Landing
+    return Landing.from_folder(spark, folder)
