@@ -40,3 +40,9 @@ def date_class(c: Column | str, sentinel: str = NOT_APPLICABLE) -> Column:
             .when(t == F.lit(sentinel), F.lit("sentinel"))
             .when(valid, F.lit("valid"))
             .otherwise(F.lit("invalid")))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000))
+    return F.date_from_unix_date(days.cast("int"))

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedmart.functions.dates import utc_date
 from feedmart.functions.kinds import KINDS, with_kind
 from feedmart.functions.text import raw_fields, split_fields
 from feedmart.operators.mapping import kind_mappings, mapped_measures
@@ -317,7 +318,7 @@ def approx_distinct_fact_products(spark: SparkSession, folder: str,
     landing = _landing(spark, folder)
     facts = mapped_rows(parse_kind(landing, "fact"), "fact")
     months = landing.effective_files().where(F.col("file_kind") == "fact").groupBy("cntrt_id", "run_id").agg(
-        F.to_date(F.date_trunc("month", F.min("landed_ts"))).alias("landed_month"))
+        F.trunc(utc_date(F.min("landed_ts")), "month").alias("landed_month"))
     return facts.join(months, ["cntrt_id", "run_id"]).groupBy("cntrt_id", "landed_month").agg(
         F.count(F.lit(1)).alias("n_fact_rows"),
         F.approx_count_distinct("upc_txt", rsd).alias("approx_upcs"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.functions.dates import utc_date
 from feedmart.operators.mapping import KIND_COLUMNS
 from feedmart.plans.loading import mapped_rows, parse_kind
 from feedmart.session import scratch_path
@@ -39,7 +40,7 @@ def contract_day_counts(listing: DataFrame, contract_file: DataFrame) -> DataFra
     per_contract = matched.select("file_path", "cntrt_id", "size_bytes", "landed_ts") \
         .dropDuplicates(["file_path", "cntrt_id"])
     return per_contract.groupBy(
-        "cntrt_id", F.to_date("landed_ts").alias("landed_day")).agg(
+        "cntrt_id", utc_date("landed_ts").alias("landed_day")).agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("size_bytes").alias("n_bytes"))
 
 
