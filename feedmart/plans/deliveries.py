@@ -299,9 +299,9 @@ def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
               "extrn_time_id": ("time", "n_orphan_time")}
     flagged = facts.select(*runs, "file_path", "line_no", *checks)
     for col, (kind, name) in checks.items():
-        # Only the key column is mapped; the measure filter still applies, and the distinct keys
-        # of the kept rows equal those of the de-duplicated staged rows.
-        parsed = parse_kind(landing, kind, [col])
+        # The distinct keys of the rows kept by the measure filter equal those of the
+        # de-duplicated staged rows; the per-file metadata is shared with the loaders.
+        parsed = parse_kind(landing, kind)
         ref = (parsed.lines.where(~F.col("measure_missing") & F.col(col).isNotNull())
                .select(*runs, col).distinct().withColumn(f"_has_{col}", F.lit(True)))
         flagged = flagged.join(ref, [*runs, col], "left")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.kinds import with_kind
 from feedmart.session import scratch_path
 from feedmart.functions.text import split_fields, strip_space
-from feedmart.sources.tables import read_table
+from feedmart.sources.tables import read_table, table_path
 
 
 @dataclass
@@ -58,9 +58,40 @@ class Landing:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Landing":
-        return cls(*(read_table(spark, folder, n) for n in (
-            "delivery_file", "delivery_line", "contract_file", "delimiter_lkp", "col_assign",
-            "measure_lkp")))
+        """The landing tables of ``folder``. Within a session the same instance (with its
+        written per-file tables) is reused while the tables' sizes and modification times are
+        unchanged, so jobs over one folder derive the per-file metadata once."""
+        signature = _signature(spark, folder)
+        key = (id(spark), folder)
+        cached = _LANDINGS.get(key)
+        if cached is not None and signature is not None and cached[0] == signature:
+            return cached[1]
+        landing = cls(*(read_table(spark, folder, n) for n in LANDING_INPUTS))
+        _LANDINGS[key] = (signature, landing)
+        return landing
+
+
+LANDING_INPUTS = ("delivery_file", "delivery_line", "contract_file", "delimiter_lkp", "col_assign",
+                  "measure_lkp")
+_LANDINGS: dict = {}
+
+
+def _signature(spark: SparkSession, folder: str):
+    """Sizes and modification times of the landing tables (None when they cannot be read)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        out = []
+        for name in LANDING_INPUTS:
+            path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+            fs = path.getFileSystem(conf)
+            status = fs.getFileStatus(path)
+            summary = fs.getContentSummary(path)
+            out.append((name, int(status.getModificationTime()), int(summary.getLength()),
+                        int(summary.getFileCount())))
+        return tuple(out)
+    except Exception:
+        return None
 
 
 def pattern_prefixes(contract_file: DataFrame) -> DataFrame:
