@@ -18,6 +18,7 @@ from feedmart.plans.loading import (EFFECTIVE_FILES_CTES_SQL, HEADER_NAMES_SQL,
                                     parse_kind, parsed_lines_ctes_sql)
 from feedmart.sources.delivery import (Landing, header_names, headers_of, is_archive,
                                        match_prefix, pattern_prefixes, unique_lines)
+from feedmart.sources.tables import read_table
 
 RUN_KEYS = ["cntrt_id", "file_kind", "run_id"]
 
@@ -311,6 +312,24 @@ def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
           for c, (_, n) in checks.items()])
 
 
+def staging_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per contract run: product rows the landed files produce (as the product loader stages
+    them) against rows already in ``prod_stage``, to spot runs staged from other files, runs
+    never staged and staged runs whose files are gone."""
+    landed = mapped_rows(parse_kind(_landing(spark, folder), "prod"), "prod").groupBy(
+        "cntrt_id", "run_id").agg(F.count(F.lit(1)).alias("n_landed_rows"),
+                                  F.countDistinct("upc_txt").alias("n_landed_upcs"))
+    staged = read_table(spark, folder, "prod_stage").groupBy("cntrt_id", "run_id").agg(
+        F.count(F.lit(1)).alias("n_staged_rows"), F.countDistinct("upc_txt").alias("n_staged_upcs"))
+    j = landed.join(staged, ["cntrt_id", "run_id"], "full_outer")
+    status = (F.when(F.col("n_landed_rows").isNull(), F.lit("staged_only"))
+              .when(F.col("n_staged_rows").isNull(), F.lit("landed_only"))
+              .otherwise(F.lit("both")))
+    return j.select("cntrt_id", "run_id", status.alias("status"),
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
+                      ("n_landed_rows", "n_staged_rows", "n_landed_upcs", "n_staged_upcs")])
+
+
 def approx_distinct_fact_products(spark: SparkSession, folder: str,
                                   rsd: float = 0.01) -> DataFrame:
     """Per contract and landing month of the run's fact files: fact rows and HyperLogLog++
@@ -551,3 +570,16 @@ SELECT f.cntrt_id, f.run_id, count(*)::BIGINT AS n_fact_rows,
            AS n_orphan_time
 FROM facts f GROUP BY f.cntrt_id, f.run_id
 """
+
+STAGING_RECONCILIATION_SQL = f"""
+WITH landed AS (SELECT cntrt_id, run_id, count(*) AS n, count(DISTINCT upc_txt) AS u
+                FROM ({LOAD_PRODUCT_FILES_SQL}) GROUP BY cntrt_id, run_id),
+staged AS (SELECT cntrt_id, run_id, count(*) AS n, count(DISTINCT upc_txt) AS u FROM prod_stage
+           GROUP BY cntrt_id, run_id)
+SELECT coalesce(l.cntrt_id, s.cntrt_id) AS cntrt_id, coalesce(l.run_id, s.run_id) AS run_id,
+       CASE WHEN l.n IS NULL THEN 'staged_only' WHEN s.n IS NULL THEN 'landed_only'
+            ELSE 'both' END AS status,
+       coalesce(l.n, 0)::BIGINT AS n_landed_rows, coalesce(s.n, 0)::BIGINT AS n_staged_rows,
+       coalesce(l.u, 0)::BIGINT AS n_landed_upcs, coalesce(s.u, 0)::BIGINT AS n_staged_upcs
+FROM landed l FULL OUTER JOIN staged s ON l.cntrt_id = s.cntrt_id AND l.run_id = s.run_id
+"""

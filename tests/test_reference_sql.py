@@ -81,7 +81,8 @@ for _name, _const in [("parse_delivery_lines", "PARSE_DELIVERY_LINES_SQL"),
                       ("run_row_counts", "RUN_ROW_COUNTS_SQL"),
                       ("late_files", "LATE_FILES_SQL"),
                       ("shadowed_loose_files", "SHADOWED_LOOSE_FILES_SQL"),
-                      ("fact_orphan_keys", "FACT_ORPHAN_KEYS_SQL")]:
+                      ("fact_orphan_keys", "FACT_ORPHAN_KEYS_SQL"),
+                      ("staging_reconciliation", "STAGING_RECONCILIATION_SQL")]:
     LOAD_CASES[_name] = (f"feedmart.plans.deliveries:{_name}", f"feedmart.plans.deliveries:{_const}")
 
 
