@@ -171,7 +171,6 @@ def test_product_load_end_to_end(spark, sf0001):
 
 
 def test_queue_run_claims_appends_distinct_paths(spark, sf001):
-    out = products_ledger = None
     from feedmart.plans import ledger
     out = ledger.queue_run_claims(spark, sf001, 77, ("a", "b", "a"))
     base = read_table(spark, sf001, "run_lock").count()
@@ -179,7 +178,6 @@ def test_queue_run_claims_appends_distinct_paths(spark, sf001):
     new = out.where(F.col("run_id") == 77).collect()
     assert {r.lock_path for r in new} == {"a", "b"} and not any(r.lock_sttus for r in new)
     assert len({r.creat_date for r in new}) == 1
-    del products_ledger
 
 
 def test_granted_ledger_marks_only_runs_that_may_proceed(spark, sf001):
