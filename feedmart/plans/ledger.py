@@ -111,13 +111,15 @@ def stale_claims(spark: SparkSession, folder: str, as_of=STALE_AS_OF,
     return per_run.where(F.col("newest").isNull() | (F.col("newest") < cutoff))
 
 
-def grant_rounds(ledger: DataFrame, checkpoint_every: int = 8) -> DataFrame:
+def grant_rounds(ledger: DataFrame) -> DataFrame:
     """Round in which each run would be granted if granted runs release before the next round.
 
     Each path's queue is fixed, so a run is granted one round after the latest of its immediate
-    predecessors (across its paths). Rounds are computed by peeling layers of the predecessor
-    graph: each iteration is a join and an aggregate over the not-yet-granted runs. Runs left in a
-    wait cycle get NULL.
+    predecessors (across its paths). The state is one small table (run, predecessors still
+    waiting, round granted); each round joins the runs granted in the previous round to their
+    successors, lowers their waiting counts and grants the runs that reach zero. The state is
+    checkpointed every round, so each round is one job plus a check for newly granted runs. Runs
+    left in a wait cycle keep a NULL round.
     """
     spark = ledger.sparkSession
     ensure_checkpoint_dir(spark)
@@ -129,33 +131,25 @@ def grant_rounds(ledger: DataFrame, checkpoint_every: int = 8) -> DataFrame:
              .checkpoint(eager=True))
     runs = ledger.select("run_id").distinct()
     indeg = edges.groupBy(F.col("next_run").alias("run_id")).agg(F.count(F.lit(1)).alias("waiting"))
-    pending = (runs.join(indeg, "run_id", "left")
-               .select("run_id", F.coalesce("waiting", F.lit(0)).alias("waiting"))
-               .checkpoint(eager=True))
-    frontier = pending.where(F.col("waiting") == 0).select("run_id")
-    pending = pending.where(F.col("waiting") > 0)
-    granted = frontier.select("run_id", F.lit(1).alias("grant_round"))
+    state = (runs.join(indeg, "run_id", "left")
+             .select("run_id", F.coalesce("waiting", F.lit(0)).alias("waiting"))
+             .withColumn("grant_round", F.when(F.col("waiting") == 0, F.lit(1)).cast("int"))
+             .checkpoint(eager=True))
     rnd = 1
-    held: list[DataFrame] = []
     while True:
-        released = (edges.join(frontier.withColumnRenamed("run_id", "pred"), "pred")
+        granted_now = state.where(F.col("grant_round") == rnd).select(F.col("run_id").alias("pred"))
+        released = (edges.join(granted_now, "pred")
                     .groupBy(F.col("next_run").alias("run_id")).agg(F.count(F.lit(1)).alias("_d")))
-        pending = (pending.join(released, "run_id", "left")
-                   .select("run_id", (F.col("waiting") - F.coalesce("_d", F.lit(0))).alias("waiting")))
-        pending = pending.checkpoint(eager=True) if rnd % checkpoint_every == 0 else pending.cache()
-        frontier = pending.where(F.col("waiting") == 0).select("run_id").cache()
-        for old in held:
-            old.unpersist()
-        held = [pending, frontier]
-        if frontier.isEmpty():
-            break
+        left = F.col("waiting") - F.coalesce(F.col("_d"), F.lit(0))
+        state = (state.join(released, "run_id", "left")
+                 .select("run_id", left.alias("waiting"),
+                         F.when(F.col("grant_round").isNull() & (left == 0), F.lit(rnd + 1))
+                         .otherwise(F.col("grant_round")).cast("int").alias("grant_round"))
+                 .checkpoint(eager=True))
         rnd += 1
-        granted = granted.unionByName(frontier.select("run_id", F.lit(rnd).alias("grant_round")))
-        if rnd % checkpoint_every == 0:
-            granted = granted.checkpoint(eager=True)
-        pending = pending.where(F.col("waiting") > 0)
-    return (runs.join(granted, "run_id", "left")
-            .select("run_id", F.col("grant_round").cast("int").alias("grant_round")))
+        if state.where(F.col("grant_round") == rnd).isEmpty():
+            break
+    return state.select("run_id", "grant_round")
 
 
 def claim_grant_rounds(spark: SparkSession, folder: str) -> DataFrame:
