@@ -57,3 +57,25 @@ def test_number_within_groups_matches_python(spark, rows):
         for i, v in enumerate(sorted(r[1] for r in rows if r[0] == g), start=1):
             want[(g, v)] = i
     assert got == want
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf0001):
+    from feedmart.plans import keys, loading, products
+
+    def run():
+        return {
+            "facts": sorted(map(tuple, loading.load_fact_files(spark, sf0001).collect()),
+                            key=repr),
+            "latest": sorted(map(tuple, products.latest_product_versions(spark, sf0001)
+                                 .collect()), key=repr),
+            "keys": sorted(map(tuple, keys.assign_product_keys(spark, sf0001).collect()),
+                           key=repr),
+        }
+
+    before = run()
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert before == after
