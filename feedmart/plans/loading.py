@@ -89,10 +89,9 @@ def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None,
     fact = kind == "fact"
     values = {c: slot_value(F.col(f"slot_{c}"), F.col("fields"), nulls_as_empty=not fact)
               for c in columns}
-    count_key = f"max_measures:{kind}:{','.join(columns)}"
-    if count_key not in landing._memo:
-        landing._memo[count_key] = meta.agg(F.max(F.size("measure_slots"))).first()[0] or 0
-    max_measures = landing._memo[count_key]
+    max_measures = landing.remember(
+        f"max_measures:{kind}:{','.join(columns)}",
+        lambda: meta.agg(F.max(F.size("measure_slots"))).first()[0] or 0)
     parsed = rows.select(
         "cntrt_id", "run_id", "file_path", "line_no", "names", "fields",
         *[v.alias(c) for c, v in values.items()],

@@ -48,6 +48,12 @@ class Landing:
             self._memo[key] = spark.read.parquet(path)
         return self._memo[key]
 
+    def remember(self, key: str, compute):
+        """A small value derived from the landing (e.g. a count), computed once."""
+        if key not in self._memo:
+            self._memo[key] = compute()
+        return self._memo[key]
+
     def effective_files(self) -> DataFrame:
         """Files each contract run reads, for every kind (see ``effective_run_files``)."""
         return self.memo("effective", lambda: effective_run_files(self))
