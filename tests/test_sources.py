@@ -103,3 +103,21 @@ def test_landing_folder_reads_files_with_line_numbers(spark):
     assert set(listing) == {"abcd_prod_42.csv", "abcd_fact_42.txt.gz", "abcd_mkt_42.csv"}
     assert listing["abcd_prod_42.csv"].file_path == "WORK/abcd_prod_42.csv"
     assert listing["abcd_prod_42.csv"].archive_name is None
+
+
+def test_export_single_file_and_staged_runs(spark):
+    from feedmart.sources.staging import export_single_file, read_runs, write_runs
+    root = tempfile.mkdtemp(prefix="feedmart-stage-")
+    df = spark.createDataFrame([(1, 10, "a"), (1, 11, "b"), (2, 20, "c")],
+                               "cntrt_id bigint, run_id bigint, v string").repartition(3)
+    out = os.path.join(root, "export")
+    export_single_file(df, out)
+    assert len([f for f in os.listdir(out) if f.endswith(".parquet")]) == 1
+    staged = os.path.join(root, "staged")
+    write_runs(df, staged)
+    # Re-staging run 10 replaces only that run's folder.
+    write_runs(spark.createDataFrame([(1, 10, "z")], "cntrt_id bigint, run_id bigint, v string"),
+               staged)
+    got = sorted((r.run_id, r.v) for r in read_runs(spark, staged).collect())
+    assert got == [(10, "z"), (11, "b"), (20, "c")]
+    assert [r.v for r in read_runs(spark, staged, 11).collect()] == ["b"]
