@@ -15,10 +15,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators.ledger import queue_claims, release_claims
 from feedmart.operators.security import resolve_security_keys
 from feedmart.plans.keys import rebuild_dimension
-from feedmart.plans.ledger import claim_decisions, granted_ledger
+from feedmart.plans.ledger import acquire_claims_at, queue_claims_at, release_claims_at
 from feedmart.plans.loading import mapped_rows, parse_kind
 from feedmart.plans.products import STAGE_COLUMNS
 from feedmart.session import scratch_path
@@ -27,10 +26,6 @@ from feedmart.sources.staging import replace_table, write_runs
 from feedmart.sources.tables import read_table
 
 
-class ClaimBlockedError(RuntimeError):
-    """Another run heads one of the paths this job claimed."""
-
-
 def staged_products(spark: SparkSession, folder: str) -> DataFrame:
     """Product rows of the landed deliveries in the staged layout (with the source system)."""
     rows = mapped_rows(parse_kind(Landing.from_folder(spark, folder), "prod"), "prod")
@@ -48,28 +43,24 @@ def run_product_load(spark: SparkSession, folder: str, work_dir: str,
 
     write_runs(staged_products(spark, folder), stage_path)
 
-    ledger = read_table(spark, folder, "run_lock")
+    replace_table(read_table(spark, folder, "run_lock"), ledger_path)
     paths = [dim_path, reg_path]
-    queued = queue_claims(ledger, job_run_id, paths, F.current_timestamp())
-    replace_table(queued, ledger_path)
-    ledger = spark.read.parquet(ledger_path)
-    mine = claim_decisions(ledger).where(F.col("run_id") == job_run_id).first()
-    if mine is None or not mine.may_proceed:
-        raise ClaimBlockedError(f"run {job_run_id} is blocked by run {mine.blocked_by if mine else '?'}")
-    replace_table(granted_ledger(ledger), ledger_path)
-
-    stage = spark.read.parquet(stage_path).select(*STAGE_COLUMNS)
-    registry = read_table(spark, folder, "prod_skid_seq")
-    keys = resolve_security_keys(read_table(spark, folder, "contract"),
-                                 read_table(spark, folder, "secure_key_lkp"))
-    dim, assigned = rebuild_dimension(stage, read_table(spark, folder, "prod_sdim"), registry, keys)
-    assigned = assigned.checkpoint(eager=True)
-    new_pairs = assigned.where("newly_registered").select(
-        "prod_skid", "run_id", F.col("extrn_prod_id").alias("key"))
-    replace_table(registry.unionByName(new_pairs), reg_path)
-    replace_table(dim, dim_path)
-
-    replace_table(release_claims(spark.read.parquet(ledger_path), job_run_id, paths), ledger_path)
+    queue_claims_at(spark, ledger_path, job_run_id, paths)
+    try:
+        acquire_claims_at(spark, ledger_path, job_run_id)
+        stage = spark.read.parquet(stage_path).select(*STAGE_COLUMNS)
+        registry = read_table(spark, folder, "prod_skid_seq")
+        keys = resolve_security_keys(read_table(spark, folder, "contract"),
+                                     read_table(spark, folder, "secure_key_lkp"))
+        dim, assigned = rebuild_dimension(stage, read_table(spark, folder, "prod_sdim"),
+                                          registry, keys)
+        assigned = assigned.checkpoint(eager=True)
+        new_pairs = assigned.where("newly_registered").select(
+            "prod_skid", "run_id", F.col("extrn_prod_id").alias("key"))
+        replace_table(registry.unionByName(new_pairs), reg_path)
+        replace_table(dim, dim_path)
+    finally:
+        release_claims_at(spark, ledger_path, job_run_id, paths)
     return spark.read.parquet(dim_path)
 
 
