@@ -92,7 +92,7 @@ def find_words(column: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     raw, offsets = column_bytes(column)
     data = _LOWER[raw]
     inside = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(separators[raw], out=inside[1:-1])
+    np.logical_not(separators[data], out=inside[1:-1])
     begins = inside[1:-1] & ~inside[:-2]
     finishes = inside[1:-1] & ~inside[2:]
     # A word also starts with its text and ends with it, whatever the neighbouring text holds.
