@@ -102,10 +102,10 @@ def find_words(column: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     finishes[tails] = inside[1:-1][tails]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
     first = np.searchsorted(starts, offsets)
-    return Words(data, starts, ends, _hash_ranges(data, starts, ends), first)
+    return Words(data, starts, ends, hash_ranges(data, starts, ends), first)
 
 
-def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit polynomial hash of each byte range, from running sums over runs of bytes."""
     out = np.zeros(len(starts), dtype=np.uint64)
     low = 0
