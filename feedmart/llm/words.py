@@ -32,7 +32,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 _RUN = 1 << 16
-_UP, _DOWN = _powers(_BASE, _RUN), _powers(_BASE_INVERSE, _RUN)
+_UP, _DOWN = _powers(_BASE, _RUN), _powers(_BASE_INVERSE, _RUN + 1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
