@@ -31,6 +31,18 @@ def run_path_claims(ledger: DataFrame) -> DataFrame:
         F.max(F.col("lock_sttus").cast("int")).cast("boolean").alias("any_granted"))
 
 
+def live_claims(ledger: DataFrame) -> DataFrame:
+    """The claims of an append-only ledger that are not released.
+
+    A release is a row without ``lock_sttus``; it ends the run's claims on the path up to its time.
+    """
+    ended = ledger.where("lock_sttus is null").groupBy("lock_path", "run_id").agg(
+        F.max("creat_date").alias("_ended"))
+    open_ = F.col("_ended").isNull() | (F.col("creat_date") > F.col("_ended"))
+    return (ledger.where("lock_sttus is not null").join(ended, ["lock_path", "run_id"], "left")
+            .where(F.coalesce(open_, F.lit(False))).select(ledger.columns))
+
+
 def queue_claims(ledger: DataFrame, run_id: int, paths: list[str], claim_time) -> DataFrame:
     """The ledger plus one ungranted claim per distinct path of ``paths`` for ``run_id``."""
     spark = ledger.sparkSession

@@ -98,15 +98,21 @@ def file_slots(files: DataFrame, mappings: DataFrame, measures: DataFrame,
                            measure_slots.alias("measure_slots"))
 
 
-def slot_value(slot: Column, fields: Column, nulls_as_empty: bool) -> Column:
+def slot_value(slot: Column, fields: Column, nulls_as_empty: bool, max_parts: int) -> Column:
     """Value of a warehouse column for one line: the field at the slot's position, or the slot's
-    parts joined with ':' (NULL parts as empty text when ``nulls_as_empty``, else skipped)."""
-    values = F.transform(slot["positions"], lambda p: F.try_element_at(fields, p))
+    parts joined with ':' (NULL parts as empty text when ``nulls_as_empty``, else skipped).
+
+    ``max_parts`` is the largest number of parts over all files. Like ``measure_missing`` this has no
+    lambda functions, so a filter on a loaded column stays on the side of the join that has lines.
+    """
+    positions = slot["positions"]
+    values = [F.try_element_at(fields, F.try_element_at(positions, F.lit(k)))
+              for k in range(1, max(1, max_parts) + 1)]
+    single = values[0]
     if nulls_as_empty:
-        values = F.transform(values, lambda v: F.coalesce(v, F.lit("")))
-    merged = F.concat_ws(SPLIT_SEPARATOR, values)
-    single = F.try_element_at(F.transform(slot["positions"], lambda p: F.try_element_at(fields, p)),
-                              F.lit(1))
+        values = [F.when(F.size(positions) >= k, F.coalesce(v, F.lit("")))
+                  for k, v in enumerate(values, start=1)]
+    merged = F.concat_ws(SPLIT_SEPARATOR, *values)
     return F.when(slot.isNull(), F.lit(None).cast("string")).when(~slot["is_split"], single) \
         .otherwise(merged)
 

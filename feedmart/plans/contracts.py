@@ -45,6 +45,14 @@ def contract_file_delimiters(spark: SparkSession, folder: str, cntrt_id: int | N
     return out
 
 
+def contract_file_pattern(spark: SparkSession, folder: str, cntrt_id: int = DEFAULT_CONTRACT,
+                          dmnsn_name: str = "PROD") -> DataFrame:
+    """The file patterns of a contract and exact dimension name, whatever their delimiter."""
+    return read_table(spark, folder, "contract_file").where(
+        (F.col("cntrt_id") == cntrt_id) & (F.col("dmnsn_name") == dmnsn_name)).select(
+        "cntrt_id", "dmnsn_name", "file_patrn")
+
+
 def mappings_for_kind(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
     """Distinct mapping pairs per contract and file kind (dimension names matched by alias)."""
     m = with_kind(read_table(spark, folder, "col_assign"), kind=kind)

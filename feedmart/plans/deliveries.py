@@ -16,6 +16,7 @@ from feedmart.plans.loading import (EFFECTIVE_FILES_CTES_SQL, HEADER_NAMES_SQL,
                                     LOAD_PRODUCT_FILES_SQL, LOAD_TIME_FILES_SQL,
                                     MEASURE_MISSING_SQL, SPLIT_FIELDS_SQL, mapped_rows,
                                     parse_kind, parsed_lines_ctes_sql)
+from feedmart.sources.archives import unpack_files
 from feedmart.sources.delivery import (Landing, header_names, headers_of, is_archive,
                                        match_prefix, pattern_prefixes, unique_lines)
 from feedmart.sources.tables import read_table
@@ -23,6 +24,11 @@ from feedmart.sources.tables import read_table
 RUN_KEYS = ["cntrt_id", "file_kind", "run_id"]
 
 
+
+def unpack_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and listing of all files of the inbox, archives unpacked."""
+    return unpack_files(read_table(spark, folder, "inbox_file"))
+
 def _landing(spark: SparkSession, folder: str) -> Landing:
     return Landing.from_folder(spark, folder)
 

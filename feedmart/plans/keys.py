@@ -17,7 +17,7 @@ from feedmart.operators.changes import merge_upsert
 from feedmart.operators.mapping import PRODUCT_ATTRIBUTES, PRODUCT_COLUMNS
 from feedmart.operators.members import new_members
 from feedmart.operators.numbering import number_rows
-from feedmart.operators.security import add_security_key, resolve_security_keys
+from feedmart.operators.security import add_security_key, contracts_of, resolve_security_keys
 from feedmart.operators.selection import asc, desc, first_per_group
 from feedmart.plans.loading import load_kind
 from feedmart.plans.products import (NATURAL_KEY_SQL, NORMALIZED_DATE_SQL, STAGE_COLUMNS,
@@ -86,13 +86,14 @@ def publish_product_dim_at(spark: SparkSession, folder: str, dim_path: str, ledg
                            run_id: int) -> None:
     """Publish into the dimension table at ``dim_path`` under a claim in the ledger at
     ``ledger_path``: queue the claim, proceed only when the run heads it, write the upserted
-    dimension, then release the claim (also when the write fails)."""
+    dimension, then release the claim (also when the write fails). A blocked
+    run keeps its place in the queue."""
     from feedmart.plans.ledger import acquire_claims_at, queue_claims_at, release_claims_at
     from feedmart.sources.staging import path_exists, replace_table
 
     queue_claims_at(spark, ledger_path, run_id, [dim_path])
+    acquire_claims_at(spark, ledger_path, run_id)
     try:
-        acquire_claims_at(spark, ledger_path, run_id)
         current = (spark.read.parquet(dim_path) if path_exists(spark, dim_path)
                    else read_table(spark, folder, "prod_sdim"))
         replace_table(merge_upsert(current, publish_source(spark, folder), DIMENSION_KEYS),
@@ -154,7 +155,7 @@ def publish_source(spark: SparkSession, folder: str) -> DataFrame:
     registry = read_table(spark, folder, "prod_skid_seq").select(
         "prod_skid", "run_id", F.col("key").alias("extrn_prod_id"))
     keyed = registry.join(leaf_versions_by_key(stage), ["run_id", "extrn_prod_id"])
-    keys = resolve_security_keys(read_table(spark, folder, "contract"),
+    keys = resolve_security_keys(contracts_of(keyed, read_table(spark, folder, "contract")),
                                  read_table(spark, folder, "secure_key_lkp"))
     return dimension_rows(keyed, keys)
 
@@ -198,7 +199,8 @@ def rebuild_dimension(stage: DataFrame, dim: DataFrame, registry: DataFrame,
 
 def backfill_product_dim(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension rebuilt by replaying all staged runs in run order."""
-    keys = resolve_security_keys(read_table(spark, folder, "contract"),
+    keys = resolve_security_keys(contracts_of(read_table(spark, folder, "prod_stage"),
+                                              read_table(spark, folder, "contract")),
                                  read_table(spark, folder, "secure_key_lkp"))
     dim, _ = rebuild_dimension(read_table(spark, folder, "prod_stage"),
                                read_table(spark, folder, "prod_sdim"),
@@ -231,7 +233,7 @@ def restart_unpublished_runs(spark: SparkSession, folder: str) -> DataFrame:
     states = resume_interrupted_runs(spark, folder).where(F.col("state") != "published")
     stage = read_table(spark, folder, "prod_stage").join(states.select("run_id"), "run_id",
                                                           "left_semi")
-    keys = resolve_security_keys(read_table(spark, folder, "contract"),
+    keys = resolve_security_keys(contracts_of(stage, read_table(spark, folder, "contract")),
                                  read_table(spark, folder, "secure_key_lkp"))
     dim, _ = rebuild_dimension(stage, read_table(spark, folder, "prod_sdim"),
                                read_table(spark, folder, "prod_skid_seq"), keys)

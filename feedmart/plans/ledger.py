@@ -7,12 +7,13 @@ all of its paths, marks its claims granted, and releases them when it finishes.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators.changes import update_where
-from feedmart.operators.ledger import path_heads, queue_claims, release_claims, run_path_claims
+from feedmart.operators.ledger import live_claims, path_heads, queue_claims, release_claims, run_path_claims
 from feedmart.operators.numbering import number_within_groups
 from feedmart.session import ensure_checkpoint_dir
 from feedmart.sources.tables import read_table
@@ -220,26 +221,47 @@ class ClaimBlockedError(RuntimeError):
     """Another run heads one of the paths a run claimed."""
 
 
+def read_claims(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The claims that are not released in the ledger table at ``ledger_path``."""
+    return live_claims(_entries(spark, ledger_path))
+
+
+def _entries(spark: SparkSession, ledger_path: str) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", "true").parquet(ledger_path)
+
+
+def _append(rows: DataFrame, ledger_path: str) -> None:
+    """Add rows to the ledger as one file in a folder of its own. Nothing is ever rewritten and no two
+    writers share a folder, so runs that write at once lose no claim."""
+    rows.coalesce(1).write.parquet(f"{ledger_path.rstrip('/')}/{uuid.uuid4().hex}")
+
+
 def queue_claims_at(spark: SparkSession, ledger_path: str, run_id: int, paths: list[str],
                     claim_time=None) -> None:
     """Append ungranted claims of ``run_id`` on ``paths`` to the ledger table at ``ledger_path``."""
-    from feedmart.sources.staging import replace_table
     when = claim_time if claim_time is not None else F.current_timestamp()
-    replace_table(queue_claims(spark.read.parquet(ledger_path), run_id, paths, when), ledger_path)
+    if paths:
+        _append(queue_claims(_entries(spark, ledger_path).limit(0), run_id, paths, when), ledger_path)
 
 
 def acquire_claims_at(spark: SparkSession, ledger_path: str, run_id: int) -> None:
-    """Mark granted the claims of every run that may proceed; raise if ``run_id`` may not."""
-    from feedmart.sources.staging import replace_table
-    ledger = spark.read.parquet(ledger_path)
-    mine = claim_decisions(ledger).where(F.col("run_id") == run_id).first()
+    """Append granted rows for the claims of ``run_id``; raise if another run heads or holds a path."""
+    claims = read_claims(spark, ledger_path)
+    mine = claim_decisions(claims).where(F.col("run_id") == run_id).first()
     if mine is None or not mine.may_proceed:
         raise ClaimBlockedError(
             f"run {run_id} is blocked by run {mine.blocked_by if mine else 'unknown'}")
-    replace_table(granted_ledger(ledger), ledger_path)
+    own = claims.where(F.col("run_id") == run_id)
+    held = claims.where((F.col("run_id") != run_id) & F.col("lock_sttus")).join(
+        own.select("lock_path").distinct(), "lock_path", "left_semi").first()
+    if held is not None:
+        raise ClaimBlockedError(f"run {run_id} is blocked by run {held.run_id}")
+    _append(own.withColumn("lock_sttus", F.lit(True)).distinct(), ledger_path)
 
 
 def release_claims_at(spark: SparkSession, ledger_path: str, run_id: int, paths: list[str]) -> None:
-    """Remove ``run_id``'s claims on ``paths`` from the ledger table at ``ledger_path``."""
-    from feedmart.sources.staging import replace_table
-    replace_table(release_claims(spark.read.parquet(ledger_path), run_id, paths), ledger_path)
+    """Append rows that end the claims of ``run_id`` on ``paths``."""
+    own = read_claims(spark, ledger_path).where(
+        (F.col("run_id") == run_id) & F.col("lock_path").isin(list(paths)))
+    _append(own.withColumns({"lock_sttus": F.lit(None).cast("boolean"), "creat_date": F.greatest(
+        "creat_date", F.current_timestamp())}).distinct(), ledger_path)

@@ -65,7 +65,8 @@ def run_checks(landing: Landing, kind: str, columns: list[str] | None = None
         *RUN_KEYS, F.lit("files of the run have different header lists").alias("reason"))
     files = landing.effective_files().where(F.col("file_kind") == kind)
     unknown = files.where(F.col("dlmtr_val").isNull()).groupBy(*RUN_KEYS).agg(
-        F.concat(F.lit("unknown delimiter id "), F.min("dlmtr_id").cast("string")).alias("reason"))
+        F.concat(F.lit("unknown delimiter id "),
+                 F.coalesce(F.min("dlmtr_id").cast("string"), F.lit("NULL"))).alias("reason"))
     return meta, mismatched, mismatched.unionByName(unknown)
 
 
@@ -81,14 +82,17 @@ def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None,
     meta, mismatched, rejected = run_checks(landing, kind, columns)
     good = meta.join(mismatched.select(*RUN_KEYS), RUN_KEYS, "left_anti").drop("file_kind")
     if runs is not None:
-        good = good.join(runs.select("cntrt_id", "run_id").distinct(), ["cntrt_id", "run_id"],
-                         "left_semi")
+        runs = runs.select("cntrt_id", "run_id").distinct()
+        good = good.join(runs, ["cntrt_id", "run_id"], "left_semi")
+        rejected = rejected.join(runs, ["cntrt_id", "run_id"], "left_semi")
     rows = (unique_lines(landing.delivery_line, good).join(good, "file_path")
             .where((F.col("line_no") != F.col("header_no")) & (F.col("line") != ""))
             .withColumn("fields", split_fields("line", "dlmtr_val")))
     fact = kind == "fact"
-    values = {c: slot_value(F.col(f"slot_{c}"), F.col("fields"), nulls_as_empty=not fact)
-              for c in columns}
+    parts = landing.remember(
+        f"max_parts:{kind}:{','.join(columns)}",
+        lambda: meta.agg(F.max(F.greatest(F.lit(0), *[F.size(f"slot_{c}.positions") for c in columns]))).first()[0] or 0)
+    values = {c: slot_value(F.col(f"slot_{c}"), F.col("fields"), not fact, parts) for c in columns}
     max_measures = landing.remember(
         f"max_measures:{kind}:{','.join(columns)}",
         lambda: meta.agg(F.max(F.size("measure_slots"))).first()[0] or 0)
@@ -153,16 +157,17 @@ def load_delivery(spark: SparkSession, folder: str, kind: str = "fact",
     if kind not in KIND_COLUMNS:
         raise ValueError(f"unknown file kind {kind!r}; expected one of {sorted(KIND_COLUMNS)}")
     landing = Landing.from_folder(spark, folder)
-    parsed = parse_kind(landing, kind)
-    if cntrt_id is not None or run_id is not None:
-        cond = F.lit(True)
-        if cntrt_id is not None:
-            cond = cond & (F.col("cntrt_id") == cntrt_id)
-        if run_id is not None:
-            cond = cond & (F.col("run_id") == run_id)
-        parsed = ParsedDelivery(parsed.files.where(cond), parsed.lines.where(cond),
-                                parsed.rejected.where(cond), parsed.columns)
-    return mapped_rows(parsed, kind)
+    return mapped_rows(parse_kind(landing, kind, runs=chosen_runs(landing, kind, cntrt_id, run_id)), kind)
+
+
+def chosen_runs(landing: Landing, kind: str, cntrt_id: int | None, run_id: int | None) -> DataFrame | None:
+    """The landed runs of a kind with this contract and run id; None when neither is given."""
+    if cntrt_id is None and run_id is None:
+        return None
+    runs = landing.effective_files().where(F.col("file_kind") == kind)
+    for name, value in (("cntrt_id", cntrt_id), ("run_id", run_id)):
+        runs = runs.where(F.col(name) == value) if value is not None else runs
+    return runs.select("cntrt_id", "run_id").distinct()
 
 
 # Reference SQL (DuckDB dialect) over the same tables, used by the tests. It states the loading
@@ -286,8 +291,11 @@ class UnknownDelimiterError(ValueError):
 
 
 def stage_kind(spark: SparkSession, folder: str, kind: str, stage_root: str,
-               step: str = "load") -> DataFrame:
-    """Stage every landed run of one kind under ``stage_root`` and return the rejected runs.
+               step: str = "load", cntrt_id: int | None = None,
+               run_id: int | None = None) -> DataFrame:
+    """Stage the landed runs of one kind under ``stage_root`` and return the rejected runs.
+
+    With ``cntrt_id`` and ``run_id`` only that run's files are read and only its rows replaced.
 
     Writes ``<stage_root>/<step>_df_<kind>_extrn`` (mapped rows), ``..._extrn_raw`` (every data
     line with its trimmed original header names) and, for facts, ``..._extrn_dvm`` (a second copy
@@ -298,7 +306,7 @@ def stage_kind(spark: SparkSession, folder: str, kind: str, stage_root: str,
     from feedmart.sources.staging import write_runs
 
     landing = Landing.from_folder(spark, folder)
-    parsed = parse_kind(landing, kind)
+    parsed = parse_kind(landing, kind, runs=chosen_runs(landing, kind, cntrt_id, run_id))
     base = f"{stage_root.rstrip('/')}/{step}_df_{kind}_extrn"
     mapped = mapped_rows(parsed, kind)
     write_runs(mapped, base)
@@ -307,9 +315,9 @@ def stage_kind(spark: SparkSession, folder: str, kind: str, stage_root: str,
         write_runs(mapped, f"{base}_dvm")
     rejected = parsed.rejected.checkpoint(eager=True)
     rejected.write.mode("overwrite").parquet(f"{base}_rejected")
-    unknown = rejected.where(F.col("reason").startswith("unknown delimiter")).limit(20).collect()
-    if unknown:
-        runs = ", ".join(f"{r.cntrt_id}/{r.run_id}" for r in unknown)
+    runs = rejected.where(F.col("reason").startswith("unknown delimiter")).agg(F.array_join(F.array_sort(
+        F.collect_set(F.concat_ws("/", "cntrt_id", "run_id"))), ", ")).first()[0]
+    if runs:
         raise UnknownDelimiterError(f"{kind} runs with an unknown delimiter id: {runs}")
     return rejected
 

@@ -15,7 +15,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators.security import resolve_security_keys
+from feedmart.operators.security import contracts_of, resolve_security_keys
 from feedmart.plans.keys import rebuild_dimension
 from feedmart.plans.ledger import acquire_claims_at, queue_claims_at, release_claims_at
 from feedmart.plans.loading import mapped_rows, parse_kind
@@ -46,11 +46,11 @@ def run_product_load(spark: SparkSession, folder: str, work_dir: str,
     replace_table(read_table(spark, folder, "run_lock"), ledger_path)
     paths = [dim_path, reg_path]
     queue_claims_at(spark, ledger_path, job_run_id, paths)
+    acquire_claims_at(spark, ledger_path, job_run_id)
     try:
-        acquire_claims_at(spark, ledger_path, job_run_id)
         stage = spark.read.parquet(stage_path).select(*STAGE_COLUMNS)
         registry = read_table(spark, folder, "prod_skid_seq")
-        keys = resolve_security_keys(read_table(spark, folder, "contract"),
+        keys = resolve_security_keys(contracts_of(stage, read_table(spark, folder, "contract")),
                                      read_table(spark, folder, "secure_key_lkp"))
         dim, assigned = rebuild_dimension(stage, read_table(spark, folder, "prod_sdim"),
                                           registry, keys)

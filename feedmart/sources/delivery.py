@@ -5,9 +5,8 @@ every file, one row per line, with the first line being the header. A contract's
 (``contract_file.file_patrn``, ``%`` standing for the run id) decide which files belong to which
 contract, file kind and run.
 
-Pattern matching is an equi-join on the first ``k`` characters (``k`` being the shortest pattern
-prefix) with a ``startswith`` residual, so Spark can broadcast the small pattern table when its
-measured size allows and fall back to a shuffle join otherwise.
+Every file name is expanded into its own prefixes, which meet the pattern prefixes in an equi-join, so
+a short pattern of one contract doesn't widen the search for the others.
 """
 
 from __future__ import annotations
@@ -116,19 +115,14 @@ def match_prefix(files: DataFrame, patterns: DataFrame, digit_after: bool) -> Da
     With ``digit_after`` the prefix must be followed by a digit, and ``run_id`` is the whole digit
     run that follows it. Columns: all of ``files`` and of ``patterns`` (plus ``run_id``).
     """
-    k = patterns.agg(F.min(F.length("prefix"))).first()[0] or 0
-    fkey = F.substring("file_name", 1, k) if k else F.lit("")
-    pkey = F.substring("prefix", 1, k) if k else F.lit("")
-    f = files.withColumn("_fk", fkey)
-    p = patterns.withColumn("_pk", pkey)
-    joined = f.join(p, (f["_fk"] == p["_pk"]) & F.startswith(f["file_name"], p["prefix"]))
-    joined = joined.drop("_fk", "_pk")
+    own = files.withColumn("_size", F.explode(F.sequence(F.lit(0), F.length("file_name"))))
+    own = own.withColumn("_own", F.substring("file_name", F.lit(1), F.col("_size")))
     if digit_after:
-        tail = F.substr(F.col("file_name"), F.length("prefix") + 1)
+        tail = F.substr(F.col("file_name"), F.col("_size") + 1)
         digits = F.regexp_extract(tail, r"^([0-9]+)", 1)
-        joined = (joined.withColumn("_digits", digits).where(F.col("_digits") != "")
-                  .withColumn("run_id", F.col("_digits").try_cast("bigint")).drop("_digits"))
-    return joined
+        own = (own.withColumn("_digits", digits).where(F.col("_digits") != "")
+               .withColumn("run_id", F.col("_digits").try_cast("bigint")).drop("_digits"))
+    return own.join(patterns, own["_own"] == patterns["prefix"]).drop("_own", "_size")
 
 
 def effective_run_files(landing: Landing, kind: str | None = None) -> DataFrame:

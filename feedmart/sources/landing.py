@@ -34,17 +34,22 @@ def landing_listing(spark: SparkSession, root: str, glob: str = "*") -> DataFram
 
 def _strip_root(path_col, root: str):
     parent = posixpath.dirname(root.rstrip("/"))
-    no_scheme = F.regexp_replace(path_col, r"^file:", "")
+    no_scheme = F.regexp_replace(path_col, r"^file:(?://)?", "")
     return F.when(no_scheme.startswith(parent + "/"),
                   F.substr(no_scheme, F.lit(len(parent) + 2))).otherwise(no_scheme)
 
 
+def _decoded(path_col):
+    """A path as it is named: file metadata escapes spaces and other characters, listings don't."""
+    return F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
+
+
 def landing_lines(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """One row per line of every file under ``root``: file_path, line_no, line."""
     ensure_checkpoint_dir(spark)
     raw = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
            .text(root)
-           .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
+           .select(F.col("value").alias("line"), _decoded(F.col("_metadata.file_path")).alias("path"),
                    F.col("_metadata.file_block_start").alias("block"))
            .withColumn("_task", F.spark_partition_id())
            .withColumn("_pos", F.monotonically_increasing_id())

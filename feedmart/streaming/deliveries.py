@@ -15,7 +15,7 @@ from feedmart.operators.mapping import KIND_COLUMNS
 from feedmart.plans.loading import mapped_rows, parse_kind
 from feedmart.session import scratch_path
 from feedmart.sources.delivery import Landing, match_prefix, pattern_prefixes
-from feedmart.sources.tables import read_table
+from feedmart.sources.tables import read_table, table_path
 
 LISTING_SCHEMA = ("file_path string, file_name string, archive_name string, size_bytes bigint, "
                   "landed_ts timestamp")
@@ -32,6 +32,13 @@ def listing_stream(spark: SparkSession, listing_dir: str, glob: str | None = Non
     return reader.load(listing_dir)
 
 
+def listing_pattern(folder: str) -> str:
+    """The landing listing of a folder as a pattern that matches just its path: a stream can then
+    read it as one file or as a folder of part files."""
+    path = table_path(folder, "delivery_file")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def contract_day_counts(listing: DataFrame, contract_file: DataFrame) -> DataFrame:
     """Files and bytes per contract and landing day of a batch of listing rows; a file counts
     once per contract it matches (pattern prefix followed by a digit)."""
@@ -77,9 +84,8 @@ def stream_delivery_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the counting stream over the landing listing of ``folder`` to completion and return
     the counts."""
     out = scratch_path(spark, "delivery-counts")
-    q = start_delivery_counts(spark, folder, read_table(spark, folder, "contract_file"), out,
-                              scratch_path(spark, "delivery-counts-ckpt"),
-                              glob="delivery_file.parquet")
+    q = start_delivery_counts(spark, listing_pattern(folder), read_table(spark, folder, "contract_file"), out,
+                              scratch_path(spark, "delivery-counts-ckpt"))
     q.awaitTermination()
     return read_delivery_counts(spark, out)
 
@@ -133,10 +139,9 @@ def stream_product_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Stage product deliveries of ``folder`` as their listing rows arrive; return the staged rows."""
     out = scratch_path(spark, "product-staging")
     landing = Landing.from_folder(spark, folder)
-    q = start_product_staging(spark, folder, landing, out,
+    q = start_product_staging(spark, listing_pattern(folder), landing, out,
                               scratch_path(spark, "product-landed"),
-                              scratch_path(spark, "product-staging-ckpt"),
-                              glob="delivery_file.parquet")
+                              scratch_path(spark, "product-staging-ckpt"))
     q.awaitTermination()
     cols = ["cntrt_id", "run_id", *KIND_COLUMNS["prod"]]
     return read_staged_products(spark, out).select(*cols)

@@ -165,7 +165,8 @@ def test_product_load_end_to_end(spark, sf0001):
     assert dim.count() == dim.select("srce_sys_id", "prod_skid").distinct().count()
     assert dim.where(F.col("secure_group_key").isNull()).count() == \
         read_table(spark, sf0001, "prod_sdim").where(F.col("secure_group_key").isNull()).count()
-    ledger = spark.read.parquet(os.path.join(work, "run_lock"))
+    from feedmart.plans.ledger import read_claims
+    ledger = read_claims(spark, os.path.join(work, "run_lock"))
     assert ledger.where(F.col("run_id") == 42).count() == 0
     assert ledger.count() == read_table(spark, sf0001, "run_lock").count()
 
@@ -215,14 +216,55 @@ def test_publish_under_claim_writes_and_releases(spark, sf0001):
     dim_path, ledger_path = os.path.join(work, "dim"), os.path.join(work, "ledger")
     read_table(spark, sf0001, "run_lock").limit(0).write.parquet(ledger_path)
     keys.publish_product_dim_at(spark, sf0001, dim_path, ledger_path, run_id=5)
-    assert spark.read.parquet(ledger_path).count() == 0
+    assert ledger.read_claims(spark, ledger_path).count() == 0
     assert_same(spark.read.parquet(dim_path), sf0001, keys.PUBLISH_PRODUCT_DIM_SQL)
-    # A run already heading the path blocks the next one, which leaves no claim behind.
+    # A run already heading the path blocks the next one, which keeps its place in the queue.
     ledger.queue_claims_at(spark, ledger_path, 4, [dim_path])
     with pytest.raises(ledger.ClaimBlockedError):
         keys.publish_product_dim_at(spark, sf0001, dim_path, ledger_path, run_id=6)
-    left = spark.read.parquet(ledger_path).collect()
-    assert [(r.run_id, r.lock_path) for r in left] == [(4, dim_path)]
+    left = ledger.read_claims(spark, ledger_path).collect()
+    assert sorted((r.run_id, r.lock_path) for r in left) == [(4, dim_path), (6, dim_path)]
+
+
+def test_runs_that_queue_at_once_lose_no_claim(spark, sf0001):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from feedmart.plans import ledger
+    path = os.path.join(_scratch(), "ledger")
+    read_table(spark, sf0001, "run_lock").limit(0).write.parquet(path)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda run: ledger.queue_claims_at(spark, path, run, ["a", "b"]), range(1, 7)))
+    assert ledger.read_claims(spark, path).count() == 12
+    order = []
+    while (waiting := {r.run_id for r in ledger.read_claims(spark, path).collect()}):
+        granted = []
+        for run in sorted(waiting):
+            try:
+                ledger.acquire_claims_at(spark, path, run)
+                granted.append(run)
+            except ledger.ClaimBlockedError:
+                pass
+        assert len(granted) == 1
+        ledger.release_claims_at(spark, path, granted[0], ["a", "b"])
+        order += granted
+    assert sorted(order) == [1, 2, 3, 4, 5, 6]
+
+
+def test_market_keys_on_odd_tables_and_filters_on_loaded_columns(spark, sf001):
+    folder = os.path.join(os.path.dirname(sf001), "odd")
+    assert keys.assign_market_keys(spark, folder).where("extrn_mkt_id is null").count() == 0
+    markets = loading.load_market_files(spark, folder)
+    for column in markets.columns:
+        assert markets.where(F.col(column).isNull()).count() + markets.where(
+            F.col(column).isNotNull()).count() == markets.count()
+
+
+def test_one_run_loads_like_the_batch(spark, sf001):
+    whole = loading.load_delivery(spark, sf001, "prod")
+    run = whole.select("cntrt_id", "run_id").orderBy("run_id").first()
+    one = loading.load_delivery(spark, sf001, "prod", run.cntrt_id, run.run_id)
+    expected = whole.where((F.col("cntrt_id") == run.cntrt_id) & (F.col("run_id") == run.run_id))
+    assert one.count() == expected.count() > 0 and one.exceptAll(expected).count() == 0
 
 
 def test_market_key_registry_replay(spark, sf001):
@@ -256,3 +298,11 @@ def test_stream_product_staging_restages_runs_as_files_land(spark, sf001):
 def _landing_of(spark, folder):
     from feedmart.sources.delivery import Landing
     return Landing.from_folder(spark, folder)
+
+
+def test_streams_read_a_listing_of_part_files(spark, sf001):
+    folder = _scratch()
+    for name in ("delivery_file", "delivery_line", "contract_file", "delimiter_lkp", "col_assign", "measure_lkp"):
+        read_table(spark, sf001, name).repartition(2).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    counts = streams.stream_delivery_counts(spark, folder)
+    assert counts.exceptAll(streams.stream_delivery_counts(spark, sf001)).count() == 0 < counts.count()

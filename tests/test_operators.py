@@ -211,10 +211,10 @@ def test_mapping_fan_out_and_split_parts(spark):
     slots = file_slots(files, maps, mapped_measures(maps, measures), cols)
     line = slots.withColumn("fields", F.array(F.lit("u1"), F.lit(None).cast("string"),
                                               F.lit("left"), F.lit("9.5"), F.lit("x")))
-    out = line.select(*[slot_value(F.col(f"slot_{c}"), F.col("fields"), True).alias(c)
+    out = line.select(*[slot_value(F.col(f"slot_{c}"), F.col("fields"), True, 2).alias(c)
                         for c in cols]).first().asDict()
     assert out == {"upc_txt": "u1", "pg_sku_num_txt": "u1", "pg_sku_base_desc_txt": "left:",
                    "avg_price": "9.5", "pg_brand_txt": None}
-    fact = line.select(slot_value(F.col("slot_pg_sku_base_desc_txt"), F.col("fields"), False)
+    fact = line.select(slot_value(F.col("slot_pg_sku_base_desc_txt"), F.col("fields"), False, 2)
                        .alias("v")).first().v
     assert fact == "left"

@@ -121,3 +121,36 @@ def test_export_single_file_and_staged_runs(spark):
     got = sorted((r.run_id, r.v) for r in read_runs(spark, staged).collect())
     assert got == [(10, "z"), (11, "b"), (20, "c")]
     assert [r.v for r in read_runs(spark, staged, 11).collect()] == ["b"]
+
+
+def test_file_names_meet_every_pattern_prefix(spark):
+    from feedmart.sources.delivery import match_prefix
+    files = spark.createDataFrame([("7_x.csv",), ("a12.csv",), ("ab3.csv",), ("b.csv",)], "file_name string")
+    patterns = spark.createDataFrame([("",), ("a",), ("ab",), ("zz",)], "prefix string")
+    found = match_prefix(files, patterns, digit_after=True)
+    assert sorted(map(tuple, found.select("file_name", "prefix", "run_id").collect())) == [
+        ("7_x.csv", "", 7), ("a12.csv", "a", 12), ("ab3.csv", "ab", 3)]
+
+
+def test_unpacked_files_keep_odd_lines(spark):
+    import datetime as dt
+    import gzip
+    import io
+    import zipfile
+
+    from feedmart.sources.archives import line_rows, listing_rows, unpack_files
+    # Made-up deliveries with characters that look like line ends but are none.
+    text = "h1\r\na\u2028b\x0c\x85c\n\nlast"
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        archive.writestr("sub dir/m 1.csv", text)
+        archive.writestr("empty.csv", "")
+    when = dt.datetime(2025, 1, 2)
+    rows = [("run 1.ZIP", packed.getvalue(), when), ("p.csv.gz", gzip.compress(text.encode()), when), ("e.csv", b"", when)]
+    unpacked = unpack_files(spark.createDataFrame(rows, "file_name string, content binary, landed_ts timestamp"))
+    lines = ["h1", "a\u2028b\x0c\x85c", "", "last"]
+    assert sorted(map(tuple, line_rows(unpacked).collect())) == sorted(
+        (path, i + 1, line) for path in ("WORK/run 1/sub dir/m 1.csv", "WORK/p.csv.gz") for i, line in enumerate(lines))
+    assert {(r.file_path, r.archive_name) for r in listing_rows(unpacked).collect()} == {
+        ("WORK/run 1.ZIP", None), ("WORK/run 1/sub dir/m 1.csv", "run 1.ZIP"), ("WORK/run 1/empty.csv", "run 1.ZIP"),
+        ("WORK/p.csv.gz", None), ("WORK/e.csv", None)}
