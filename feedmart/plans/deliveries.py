@@ -17,18 +17,20 @@ from feedmart.plans.loading import (EFFECTIVE_FILES_CTES_SQL, HEADER_NAMES_SQL,
                                     MEASURE_MISSING_SQL, SPLIT_FIELDS_SQL, mapped_rows,
                                     parse_kind, parsed_lines_ctes_sql)
 from feedmart.sources.archives import unpack_files
-from feedmart.sources.delivery import (Landing, header_names, headers_of, is_archive,
+from feedmart.sources.delivery import (Landing, header_names, is_archive,
                                        match_prefix, pattern_prefixes, unique_lines)
 from feedmart.sources.tables import read_table
 
 RUN_KEYS = ["cntrt_id", "file_kind", "run_id"]
-
+#: Runs of a contract that are searched together for the first one that started before a file landed.
+RUN_BLOCK = 256
 
 
 def unpack_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and listing of all files of the inbox, archives unpacked."""
     return unpack_files(read_table(spark, folder, "inbox_file"))
 
+
 def _landing(spark: SparkSession, folder: str) -> Landing:
     return Landing.from_folder(spark, folder)
 
@@ -44,7 +46,7 @@ def _selected_headers(landing: Landing) -> DataFrame:
 
     def build() -> DataFrame:
         files = landing.effective_files().where(F.col("dlmtr_val").isNotNull())
-        return (files.join(headers_of(landing.delivery_line, files), "file_path")
+        return (files.join(landing.headers(), "file_path")
                 .withColumn("names", header_names()))
 
     return landing.memo("selected_headers", build)
@@ -55,7 +57,7 @@ def parse_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
     landing = _landing(spark, folder)
     files = landing.pattern_files()
     lines = unique_lines(landing.delivery_line, files)
-    meta = files.join(headers_of(landing.delivery_line, files), "file_path").withColumn(
+    meta = files.join(landing.headers(), "file_path").withColumn(
         "names", header_names())
     rows = (lines.join(meta.select("file_path", "dlmtr_val", "header_no", "names"), "file_path")
             .where((F.col("line_no") != F.col("header_no")) & (F.col("line") != ""))
@@ -70,7 +72,7 @@ def file_header_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Header columns of every pattern-matched file, raw and trimmed."""
     landing = _landing(spark, folder)
     files = landing.pattern_files()
-    meta = files.join(headers_of(landing.delivery_line, files), "file_path").withColumn(
+    meta = files.join(landing.headers(), "file_path").withColumn(
         "raw", split_fields("header_line", "dlmtr_val"))
     out = meta.select("file_path", "cntrt_id", F.posexplode("raw").alias("p0", "raw_name"))
     col_name = F.regexp_replace("raw_name", r"^\s+|\s+$", "")
@@ -127,7 +129,7 @@ def missing_mapped_columns(spark: SparkSession, folder: str) -> DataFrame:
 def malformed_line_frame(landing: Landing) -> DataFrame:
     files = landing.pattern_files()
     lines = unique_lines(landing.delivery_line, files)
-    meta = files.join(headers_of(landing.delivery_line, files), "file_path")
+    meta = files.join(landing.headers(), "file_path")
     rows = (lines.join(meta.select("file_path", "dlmtr_val", "header_no", "header_line"), "file_path")
             .where((F.col("line_no") != F.col("header_no")) & (F.col("line") != "")))
     counted = rows.select(
@@ -168,26 +170,32 @@ def dropped_measure_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: rows, rows captured twice, data lines, distinct texts and repeats."""
-    lines = read_table_lines(spark, folder)
-    per_pair = lines.groupBy("file_path", "line_no").agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("line").alias("line"))
-    header = per_pair.groupBy("file_path").agg(F.min("line_no").alias("_hdr"))
-    j = per_pair.join(header, "file_path")
-    is_data = (F.col("line_no") != F.col("_hdr")) & (F.col("line") != "")
-    per_file = j.groupBy("file_path").agg(
-        F.sum("_copies").alias("n_rows"), F.sum(F.col("_copies") - 1).alias("n_captured_twice"),
-        F.count(F.when(is_data, F.lit(1))).alias("n_data_lines"))
-    texts = j.where(is_data).groupBy("file_path").agg(
-        F.countDistinct("line").alias("n_distinct_text"))
-    return (per_file.join(texts, "file_path", "left")
-            .withColumn("n_distinct_text", F.coalesce("n_distinct_text", F.lit(0)).cast("bigint"))
-            .select("file_path", F.col("n_rows").cast("bigint"),
-                    F.col("n_captured_twice").cast("bigint"), "n_data_lines", "n_distinct_text",
+    lines = _landing(spark, folder).delivery_line
+    # A text whose last place is the header's occurs in no data line.
+    texts = (lines.where((F.col("line") != "") & F.col("line_no").isNotNull())
+             .groupBy("file_path", "line").agg(F.max("line_no").alias("_last"))
+             .groupBy("file_path").agg(F.count(F.lit(1)).alias("_texts"), F.min("_last").alias("_least")))
+    only_header = (F.col("_least") == F.col("header_no")).cast("bigint")
+    distinct = F.coalesce(F.col("_texts") - only_header, F.lit(0)).cast("bigint")
+    return (line_counts(lines).join(texts, "file_path", "left").withColumn("n_distinct_text", distinct)
+            .select("file_path", "n_rows", (F.col("n_rows") - F.col("n_lines")).alias("n_captured_twice"),
+                    "n_data_lines", "n_distinct_text",
                     (F.col("n_data_lines") - F.col("n_distinct_text")).alias("n_repeated")))
 
 
-def read_table_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _landing(spark, folder).delivery_line
+def line_counts(lines: DataFrame) -> DataFrame:
+    """Per file: rows, lines (repeated captures count once), data lines, blank lines and the header's
+    number. Only flags of the text are shuffled."""
+    filled = F.coalesce((F.col("line") != "") & F.col("line_no").isNotNull(), F.lit(False))
+    per_line = lines.select("file_path", "line_no", filled.alias("filled"),
+                            F.coalesce(F.col("line") == "", F.lit(False)).alias("blank")).groupBy(
+        "file_path", "line_no").agg(F.count(F.lit(1)).alias("copies"), F.max("filled").alias("filled"),
+                                    F.max("blank").alias("blank"))
+    header = F.coalesce(F.min_by("filled", "line_no").cast("bigint"), F.lit(0))
+    return per_line.groupBy("file_path").agg(
+        F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_lines"),
+        (F.count_if("filled") - header).alias("n_data_lines"), F.count_if("blank").alias("n_blank"),
+        F.min("line_no").alias("header_no"))
 
 
 def unmatched_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,8 +216,9 @@ def run_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per contract run: files per kind, missing kinds, archive form, lines and landing times."""
     landing = _landing(spark, folder)
     files = landing.effective_files()
-    lines = unique_lines(landing.delivery_line, files).groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("_lines"))
+    lines = (landing.delivery_line.join(files.select("file_path").distinct(), "file_path", "left_semi")
+             .select("file_path", "line_no").distinct()
+             .groupBy("file_path").agg(F.count(F.lit(1)).alias("_lines")))
     per_path = files.select("cntrt_id", "run_id", "file_path", "from_archive", "landed_ts") \
         .distinct().join(lines, "file_path", "left")
     totals = per_path.groupBy("cntrt_id", "run_id").agg(
@@ -231,19 +240,10 @@ def run_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     landing = _landing(spark, folder)
     files = landing.effective_files().select(*RUN_KEYS, "file_path")
     raw = landing.delivery_line.join(files.select("file_path").distinct(), "file_path", "left_semi")
-    per_pair = raw.groupBy("file_path", "line_no").agg(
-        F.count(F.lit(1)).alias("_rows"), F.first("line").alias("line"))
-    header = per_pair.groupBy("file_path").agg(F.min("line_no").alias("_hdr"))
-    per_file = per_pair.join(header, "file_path").groupBy("file_path").agg(
-        F.sum("_rows").alias("_raw"),
-        F.count(F.when((F.col("line_no") != F.col("_hdr")) & (F.col("line") != ""), F.lit(1)))
-        .alias("_data"),
-        F.count(F.when(F.col("line") == "", F.lit(1))).alias("_blank"))
-    return files.join(per_file, "file_path", "left").groupBy(*RUN_KEYS).agg(
+    return files.join(line_counts(raw), "file_path", "left").groupBy(*RUN_KEYS).agg(
         F.count(F.lit(1)).alias("n_files"),
-        F.coalesce(F.sum("_raw"), F.lit(0)).cast("bigint").alias("n_raw_rows"),
-        F.coalesce(F.sum("_data"), F.lit(0)).cast("bigint").alias("n_data_lines"),
-        F.coalesce(F.sum("_blank"), F.lit(0)).cast("bigint").alias("n_blank"))
+        *[F.coalesce(F.sum(source), F.lit(0)).cast("bigint").alias(name) for source, name in (
+            ("n_rows", "n_raw_rows"), ("n_data_lines", "n_data_lines"), ("n_blank", "n_blank"))])
 
 
 def late_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,15 +251,18 @@ def late_files(spark: SparkSession, folder: str) -> DataFrame:
     files = _landing(spark, folder).effective_files().select(
         *RUN_KEYS, "file_path", "landed_ts")
     starts = files.groupBy("cntrt_id", "run_id").agg(F.min("landed_ts").alias("start"))
-    # Earliest start among newer runs: a file can only be late if it landed after it.
-    newer = Window.partitionBy("cntrt_id").orderBy(F.col("run_id").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    bounds = starts.withColumn("_newer_min", F.min("start").over(newer))
-    timed = files.join(bounds, ["cntrt_id", "run_id"])
-    candidates = timed.where(F.col("landed_ts") > F.col("_newer_min"))
-    other = starts.select("cntrt_id", F.col("run_id").alias("newer_run_id"),
+    order = Window.partitionBy("cntrt_id").orderBy("run_id")
+    starts = starts.withColumn("block", F.floor(F.row_number().over(order) / F.lit(RUN_BLOCK)))
+    timed = files.join(starts, ["cntrt_id", "run_id"])
+    # The first newer run that started earlier is in the file's own block, or else in the first later
+    # block that holds an early enough start.
+    blocks = starts.groupBy("cntrt_id", F.col("block").alias("later")).agg(F.min("start").alias("_earliest"))
+    later = timed.join(blocks, "cntrt_id").where(
+        (F.col("later") > F.col("block")) & (F.col("landed_ts") > F.col("_earliest")))
+    later = later.groupBy(*timed.columns).agg(F.min("later").alias("later")).withColumn("block", F.col("later"))
+    other = starts.select("cntrt_id", "block", F.col("run_id").alias("newer_run_id"),
                           F.col("start").alias("_newer_start"))
-    hits = candidates.join(other, "cntrt_id").where(
+    hits = timed.unionByName(later.drop("later")).join(other, ["cntrt_id", "block"]).where(
         (F.col("newer_run_id") > F.col("run_id")) & (F.col("landed_ts") > F.col("_newer_start")))
     lag = F.floor((F.unix_micros("landed_ts") - F.unix_micros("start")) / F.lit(1_000_000))
     return hits.groupBy(*RUN_KEYS, "file_path", "landed_ts", "start").agg(
@@ -304,18 +307,25 @@ def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     runs = ["cntrt_id", "run_id"]
     checks = {"upc_txt": ("prod", "n_orphan_upc"), "extrn_mkt_id": ("mkt", "n_orphan_mkt"),
               "extrn_time_id": ("time", "n_orphan_time")}
-    flagged = facts.select(*runs, "file_path", "line_no", *checks)
-    for col, (kind, name) in checks.items():
+    # Facts are counted per key before the join, so a frequent key is one row of it.
+    counted = facts.select(*runs, F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(c).alias("key")) for c, (kind, _) in checks.items()]))
+        .alias("k")).groupBy(*runs, "k.kind", "k.key").agg(F.count(F.lit(1)).alias("n"))
+    known = None
+    for col, (kind, _) in checks.items():
         # The distinct keys of the rows kept by the measure filter equal those of the
         # de-duplicated staged rows; the per-file metadata is shared with the loaders.
-        parsed = parse_kind(landing, kind)
-        ref = (parsed.lines.where(~F.col("measure_missing") & F.col(col).isNotNull())
-               .select(*runs, col).distinct().withColumn(f"_has_{col}", F.lit(True)))
-        flagged = flagged.join(ref, [*runs, col], "left")
+        lines = parse_kind(landing, kind).lines.where(~F.col("measure_missing") & F.col(col).isNotNull())
+        keys = lines.select(*runs, F.lit(kind).alias("kind"), F.col(col).alias("key")).distinct()
+        known = keys if known is None else known.unionByName(keys)
+    flagged = counted.join(known.withColumn("known", F.lit(True)), [*runs, "kind", "key"], "left")
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+
     return flagged.groupBy(*runs).agg(
-        F.count(F.lit(1)).alias("n_fact_rows"),
-        *[F.count(F.when(F.col(f"_has_{c}").isNull(), F.lit(1))).alias(n)
-          for c, (_, n) in checks.items()])
+        total(F.col("kind") == "prod").alias("n_fact_rows"),
+        *[total((F.col("kind") == kind) & F.col("known").isNull()).alias(name) for kind, name in checks.values()])
 
 
 def staging_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedmart.operators.mapping import (KIND_COLUMNS, file_slots, kind_mappings, mapped_measures,
                                         measure_missing, slot_value)
 from feedmart.functions.text import split_fields
-from feedmart.sources.delivery import Landing, file_headers, header_names, unique_lines
+from feedmart.sources.delivery import Landing, header_names, unique_lines
 
 RUN_KEYS = ["cntrt_id", "file_kind", "run_id"]
 
@@ -42,8 +42,7 @@ def file_meta(landing: Landing, kind: str, columns: list[str] | None = None) ->
     def build() -> DataFrame:
         files = landing.effective_files().where(
             (F.col("file_kind") == kind) & F.col("dlmtr_val").isNotNull())
-        raw = landing.delivery_line.join(files.select("file_path"), "file_path", "left_semi")
-        finfo = files.join(file_headers(raw), "file_path").withColumn("names", header_names())
+        finfo = files.join(landing.headers(), "file_path").withColumn("names", header_names())
         mappings = kind_mappings(landing.col_assign, kind)
         measures = mapped_measures(mappings, landing.measure_lkp)
         slots = file_slots(finfo.select("cntrt_id", "file_path", "names"), mappings, measures,
@@ -156,18 +155,19 @@ def load_delivery(spark: SparkSession, folder: str, kind: str = "fact",
     kind = kind.lower()
     if kind not in KIND_COLUMNS:
         raise ValueError(f"unknown file kind {kind!r}; expected one of {sorted(KIND_COLUMNS)}")
-    landing = Landing.from_folder(spark, folder)
-    return mapped_rows(parse_kind(landing, kind, runs=chosen_runs(landing, kind, cntrt_id, run_id)), kind)
+    return mapped_rows(parse_runs(Landing.from_folder(spark, folder), kind, cntrt_id, run_id), kind)
 
 
-def chosen_runs(landing: Landing, kind: str, cntrt_id: int | None, run_id: int | None) -> DataFrame | None:
-    """The landed runs of a kind with this contract and run id; None when neither is given."""
+def parse_runs(landing: Landing, kind: str, cntrt_id: int | None, run_id: int | None) -> ParsedDelivery:
+    """Parse the runs of a kind with this contract and run id, reading only their files; all runs
+    when neither is given."""
     if cntrt_id is None and run_id is None:
-        return None
+        return parse_kind(landing, kind)
     runs = landing.effective_files().where(F.col("file_kind") == kind)
     for name, value in (("cntrt_id", cntrt_id), ("run_id", run_id)):
         runs = runs.where(F.col(name) == value) if value is not None else runs
-    return runs.select("cntrt_id", "run_id").distinct()
+    runs = runs.select("cntrt_id", "run_id").distinct()
+    return parse_kind(landing.of_runs(runs), kind, runs=runs)
 
 
 # Reference SQL (DuckDB dialect) over the same tables, used by the tests. It states the loading
@@ -305,8 +305,7 @@ def stage_kind(spark: SparkSession, folder: str, kind: str, stage_root: str,
     """
     from feedmart.sources.staging import write_runs
 
-    landing = Landing.from_folder(spark, folder)
-    parsed = parse_kind(landing, kind, runs=chosen_runs(landing, kind, cntrt_id, run_id))
+    parsed = parse_runs(Landing.from_folder(spark, folder), kind, cntrt_id, run_id)
     base = f"{stage_root.rstrip('/')}/{step}_df_{kind}_extrn"
     mapped = mapped_rows(parsed, kind)
     write_runs(mapped, base)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.kinds import with_kind
 from feedmart.session import scratch_path
 from feedmart.functions.text import split_fields, strip_space
+from feedmart.sources.staging import path_exists
 from feedmart.sources.tables import read_table, table_path
 
 
@@ -39,13 +40,15 @@ class Landing:
         """Build a small per-file table once and write it as parquet under the shared checkpoint
         folder: later plans read it as a leaf whose file size lets Spark broadcast it, instead of
         re-deriving it in every branch."""
-        if key not in self._memo:
-            spark = self.delivery_file.sparkSession
+        spark = self.delivery_file.sparkSession
+        path, table = self._memo.get(key, (None, None))
+        if path is None or not path_exists(spark, path):  # the folder may have been cleaned since
             digest = hashlib.sha1(key.encode()).hexdigest()[:10]
             path = scratch_path(spark, f"landing-{key.split(':')[0]}-{digest}")
             build().write.parquet(path)
-            self._memo[key] = spark.read.parquet(path)
-        return self._memo[key]
+            table = spark.read.parquet(path)
+            self._memo[key] = path, table
+        return table
 
     def remember(self, key: str, compute):
         """A small value derived from the landing (e.g. a count), computed once."""
@@ -61,6 +64,26 @@ class Landing:
         """Pattern-matched files with their delimiter (see ``pattern_files``)."""
         return self.memo("pattern", lambda: pattern_files(self))
 
+    def headers(self) -> DataFrame:
+        """Per listed file: ``header_no`` (smallest line number) and ``header_line`` (its text), for all
+        kinds at once. The first pass reads no text; the second fetches just the header lines."""
+        lines = self.delivery_line
+        numbers = self.memo("header_numbers", lambda: (
+            lines.groupBy("file_path").agg(F.min("line_no").alias("header_no"))
+            .join(self.delivery_file.select("file_path"), "file_path", "left_semi")))
+        at_header = (lines["file_path"] == numbers["file_path"]) & (lines["line_no"] == numbers["header_no"])
+        return self.memo("headers", lambda: (
+            lines.join(numbers, at_header).groupBy(numbers["file_path"], "header_no")
+            .agg(F.array_min(F.collect_set("line")).alias("header_line"))))
+
+    def of_runs(self, runs: DataFrame) -> "Landing":
+        """The landing cut down to the files that match these runs (``cntrt_id``, ``run_id``)."""
+        matched = match_prefix(self.delivery_file.select("file_path", "file_name"),
+                               pattern_prefixes(self.contract_file), digit_after=True)
+        files = matched.join(runs, ["cntrt_id", "run_id"], "left_semi").select("file_path")
+        return Landing(self.delivery_file.join(files, "file_path", "left_semi"), self.delivery_line,
+                       self.contract_file, self.delimiter_lkp, self.col_assign, self.measure_lkp)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Landing":
         """The landing tables of ``folder``. Within a session the same instance (with its
@@ -185,19 +208,6 @@ def unique_lines(delivery_line: DataFrame, files: DataFrame | None = None) -> Da
     return lines.distinct()
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: ``header_no`` (smallest line number) and ``header_line`` (its text)."""
-    return lines.groupBy("file_path").agg(F.min("line_no").alias("header_no"),
-                                          F.min_by("line", "line_no").alias("header_line"))
-
-
-def headers_of(delivery_line: DataFrame, files: DataFrame) -> DataFrame:
-    """Header of each listed file, from the raw lines: a partial ``min_by`` aggregate, so copies
-    need no de-duplication and a large file is reduced before the shuffle."""
-    raw = delivery_line.join(files.select("file_path").distinct(), "file_path", "left_semi")
-    return file_headers(raw)
-
-
 def header_names(header_line: str = "header_line", delimiter: str = "dlmtr_val"):
     """Array of trimmed header names (quoted names unquoted)."""
     return F.transform(split_fields(header_line, delimiter), strip_space)

@@ -114,7 +114,7 @@ def start_product_staging(spark: SparkSession, listing_dir: str, landing: Landin
         touched = match_prefix(batch.select("file_path", "file_name"),
                                pattern_prefixes(landing.contract_file), digit_after=True).select(
             "cntrt_id", "run_id").distinct()
-        rows = mapped_rows(parse_kind(now, "prod", runs=touched), "prod")
+        rows = mapped_rows(parse_kind(now.of_runs(touched), "prod", runs=touched), "prod")
         for name, df in (("rows", rows), ("versions", touched)):
             (df.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
