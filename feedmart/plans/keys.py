@@ -72,7 +72,7 @@ def register_new_keys(assigned: DataFrame, registry_path: str, id_col: str = "pr
     """
     spark = assigned.sparkSession
     new = assigned.where("newly_registered").select(
-        F.col(id_col), F.col("run_id"), F.col(key_col).alias("key"))
+        F.col(id_col), F.col("run_id").cast("bigint"), F.col(key_col).alias("key"))
     try:
         existing = spark.read.parquet(registry_path)
         new = new.join(existing.select("run_id", "key"), ["run_id", "key"], "left_anti")
@@ -208,36 +208,24 @@ def backfill_product_dim(spark: SparkSession, folder: str) -> DataFrame:
     return dim
 
 
-def resume_interrupted_runs(spark: SparkSession, folder: str) -> DataFrame:
+def run_states(stage: DataFrame, registry: DataFrame, dim: DataFrame, claims: DataFrame) -> DataFrame:
     """Per staged run: how far it got (staged, keyed or published) and its open claims."""
-    stage = read_table(spark, folder, "prod_stage").groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_staged_rows"))
-    reg = read_table(spark, folder, "prod_skid_seq").groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_registered"))
-    pub = read_table(spark, folder, "prod_sdim").groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_published"))
-    claims = read_table(spark, folder, "run_lock").groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("open_claims"))
-    j = (stage.join(reg, "run_id", "left").join(pub, "run_id", "left")
-         .join(claims, "run_id", "left").fillna(0, ["n_registered", "n_published", "open_claims"]))
+    counted = [df.groupBy("run_id").agg(F.count(F.lit(1)).alias(name)) for df, name in (
+        (stage, "n_staged_rows"), (registry, "n_registered"), (dim, "n_published"), (claims, "open_claims"))]
+    j = counted[0]
+    for counts in counted[1:]:
+        j = j.join(counts, "run_id", "left")
+    j = j.fillna(0, ["n_registered", "n_published", "open_claims"])
     state = (F.when(F.col("n_published") > 0, F.lit("published"))
              .when(F.col("n_registered") > 0, F.lit("keyed")).otherwise(F.lit("staged")))
     return j.select("run_id", state.alias("state"), "n_staged_rows", "n_registered",
                     "n_published", "open_claims")
 
 
-def restart_unpublished_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Restart every run that is not published from its recorded state: staged runs get keys
-    and are published, keyed runs reuse their registered ids and are published. Returns the new
-    dimension (published runs are left as they are)."""
-    states = resume_interrupted_runs(spark, folder).where(F.col("state") != "published")
-    stage = read_table(spark, folder, "prod_stage").join(states.select("run_id"), "run_id",
-                                                          "left_semi")
-    keys = resolve_security_keys(contracts_of(stage, read_table(spark, folder, "contract")),
-                                 read_table(spark, folder, "secure_key_lkp"))
-    dim, _ = rebuild_dimension(stage, read_table(spark, folder, "prod_sdim"),
-                               read_table(spark, folder, "prod_skid_seq"), keys)
-    return dim
+def resume_interrupted_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each staged run of ``folder`` got (see ``run_states``)."""
+    return run_states(*(read_table(spark, folder, name) for name in (
+        "prod_stage", "prod_skid_seq", "prod_sdim", "run_lock")))
 
 
 def registry_orphans(spark: SparkSession, folder: str) -> DataFrame:

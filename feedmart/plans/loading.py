@@ -158,15 +158,21 @@ def load_delivery(spark: SparkSession, folder: str, kind: str = "fact",
     return mapped_rows(parse_runs(Landing.from_folder(spark, folder), kind, cntrt_id, run_id), kind)
 
 
+def landed_runs(landing: Landing, kind: str, cntrt_id: int | None = None,
+                run_id: int | None = None) -> DataFrame:
+    """The landed runs of a kind, optionally only those with this contract and run id."""
+    runs = landing.effective_files().where(F.col("file_kind") == kind)
+    for name, value in (("cntrt_id", cntrt_id), ("run_id", run_id)):
+        runs = runs.where(F.col(name) == value) if value is not None else runs
+    return runs.select("cntrt_id", "run_id").distinct()
+
+
 def parse_runs(landing: Landing, kind: str, cntrt_id: int | None, run_id: int | None) -> ParsedDelivery:
     """Parse the runs of a kind with this contract and run id, reading only their files; all runs
     when neither is given."""
     if cntrt_id is None and run_id is None:
         return parse_kind(landing, kind)
-    runs = landing.effective_files().where(F.col("file_kind") == kind)
-    for name, value in (("cntrt_id", cntrt_id), ("run_id", run_id)):
-        runs = runs.where(F.col(name) == value) if value is not None else runs
-    runs = runs.select("cntrt_id", "run_id").distinct()
+    runs = landed_runs(landing, kind, cntrt_id, run_id)
     return parse_kind(landing.of_runs(runs), kind, runs=runs)
 
 
@@ -305,19 +311,22 @@ def stage_kind(spark: SparkSession, folder: str, kind: str, stage_root: str,
     """
     from feedmart.sources.staging import write_runs
 
-    parsed = parse_runs(Landing.from_folder(spark, folder), kind, cntrt_id, run_id)
+    landing = Landing.from_folder(spark, folder)
+    parsed = parse_runs(landing, kind, cntrt_id, run_id)
+    runs = landed_runs(landing, kind, cntrt_id, run_id)
     base = f"{stage_root.rstrip('/')}/{step}_df_{kind}_extrn"
-    mapped = mapped_rows(parsed, kind)
-    write_runs(mapped, base)
-    write_runs(raw_rows(parsed), f"{base}_raw")
+    write_runs(mapped_rows(parsed, kind), base, runs=runs)
+    write_runs(raw_rows(parsed), f"{base}_raw", runs=runs)
     if kind == "fact":
-        write_runs(mapped, f"{base}_dvm")
+        # The second copy comes from the first, not from the text.
+        copied = spark.read.parquet(base).join(runs, ["cntrt_id", "run_id"], "left_semi")
+        write_runs(copied, f"{base}_dvm", runs=runs)
     rejected = parsed.rejected.checkpoint(eager=True)
     rejected.write.mode("overwrite").parquet(f"{base}_rejected")
-    runs = rejected.where(F.col("reason").startswith("unknown delimiter")).agg(F.array_join(F.array_sort(
+    unknown = rejected.where(F.col("reason").startswith("unknown delimiter")).agg(F.array_join(F.array_sort(
         F.collect_set(F.concat_ws("/", "cntrt_id", "run_id"))), ", ")).first()[0]
-    if runs:
-        raise UnknownDelimiterError(f"{kind} runs with an unknown delimiter id: {runs}")
+    if unknown:
+        raise UnknownDelimiterError(f"{kind} runs with an unknown delimiter id: {unknown}")
     return rejected
 
 

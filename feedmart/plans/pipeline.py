@@ -1,11 +1,15 @@
-"""The whole product flow of the landed deliveries, with writes, under claims.
+"""The product flow of the landed deliveries, with writes, under claims.
 
-1. Load the landed product files of every run (selection, parsing, mapping, measure filter,
+1. Load the landed product files of one run or of all (selection, parsing, mapping, measure filter,
    de-duplication) and stage them with the contract's source system.
-2. Claim the output tables in the claim ledger; proceed only when the job heads every claim.
+2. Claim the dimension and the key registry in the claim ledger; proceed only when the job heads both.
 3. Find the new products as if the runs were replayed in run order, assign surrogate keys from the
-   registry (registering new pairs), tag security keys and upsert the dimension.
-4. Write the registry and the dimension, then release the claims.
+   registry, tag security keys and upsert the dimension.
+4. Register the new keys, write the dimension, then release the claims.
+
+The tables that change (``prod_sdim``, ``prod_skid_seq``, ``run_lock``, ``prod_stage``) are shared by all
+jobs that name the same work folder. A job that stops after registering its keys can be restarted: it
+then finds its own keys and gives the same ids.
 """
 
 from __future__ import annotations
@@ -16,54 +20,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators.security import contracts_of, resolve_security_keys
-from feedmart.plans.keys import rebuild_dimension
-from feedmart.plans.ledger import acquire_claims_at, queue_claims_at, release_claims_at
-from feedmart.plans.loading import mapped_rows, parse_kind
+from feedmart.plans.keys import rebuild_dimension, register_new_keys, run_states
+from feedmart.plans.ledger import acquire_claims_at, queue_claims_at, read_claims, release_claims_at
+from feedmart.plans.loading import landed_runs, mapped_rows, parse_runs
 from feedmart.plans.products import STAGE_COLUMNS
 from feedmart.session import scratch_path
 from feedmart.sources.delivery import Landing
-from feedmart.sources.staging import replace_table, write_runs
+from feedmart.sources.staging import path_exists, replace_table, write_runs
 from feedmart.sources.tables import read_table
 
 
-def staged_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Product rows of the landed deliveries in the staged layout (with the source system)."""
-    rows = mapped_rows(parse_kind(Landing.from_folder(spark, folder), "prod"), "prod")
-    systems = read_table(spark, folder, "contract").select("cntrt_id", "srce_sys_id")
-    return rows.join(systems, "cntrt_id").select(*STAGE_COLUMNS)
-
+def open_work_folder(spark: SparkSession, folder: str, work: str) -> None:
+    """Copy the dimension, the key registry and the claim ledger of ``folder`` to ``work`` where missing."""
+    for name in ("prod_sdim", "prod_skid_seq", "run_lock"):
+        if not path_exists(spark, f"{work}/{name}"):
+            read_table(spark, folder, name).write.parquet(f"{work}/{name}")
 
-def run_product_load(spark: SparkSession, folder: str, work_dir: str,
-                     job_run_id: int | None = None) -> DataFrame:
-    """Run the whole product flow; outputs go under ``work_dir``. Returns the new dimension."""
-    job_run_id = job_run_id if job_run_id is not None else int(time.time() * 1000)
-    work = work_dir.rstrip("/")
-    dim_path, reg_path = f"{work}/prod_sdim", f"{work}/prod_skid_seq"
-    ledger_path, stage_path = f"{work}/run_lock", f"{work}/prod_stage"
 
-    write_runs(staged_products(spark, folder), stage_path)
-
-    replace_table(read_table(spark, folder, "run_lock"), ledger_path)
-    paths = [dim_path, reg_path]
-    queue_claims_at(spark, ledger_path, job_run_id, paths)
+def publish_staged(spark: SparkSession, folder: str, stage: DataFrame, work: str, job_run_id: int) -> DataFrame:
+    """Publish the new products of ``stage`` to the tables in ``work`` under claims; returns the new
+    dimension. A blocked job keeps its place in the queue."""
+    dim_path, registry_path, ledger_path = (f"{work}/{n}" for n in ("prod_sdim", "prod_skid_seq", "run_lock"))
+    queue_claims_at(spark, ledger_path, job_run_id, [dim_path, registry_path])
     acquire_claims_at(spark, ledger_path, job_run_id)
     try:
-        stage = spark.read.parquet(stage_path).select(*STAGE_COLUMNS)
-        registry = read_table(spark, folder, "prod_skid_seq")
         keys = resolve_security_keys(contracts_of(stage, read_table(spark, folder, "contract")),
                                      read_table(spark, folder, "secure_key_lkp"))
-        dim, assigned = rebuild_dimension(stage, read_table(spark, folder, "prod_sdim"),
-                                          registry, keys)
-        assigned = assigned.checkpoint(eager=True)
-        new_pairs = assigned.where("newly_registered").select(
-            "prod_skid", "run_id", F.col("extrn_prod_id").alias("key"))
-        replace_table(registry.unionByName(new_pairs), reg_path)
+        dim, assigned = rebuild_dimension(stage, spark.read.parquet(dim_path), spark.read.parquet(registry_path), keys)
+        register_new_keys(assigned.checkpoint(eager=True), registry_path)
         replace_table(dim, dim_path)
     finally:
-        release_claims_at(spark, ledger_path, job_run_id, paths)
+        release_claims_at(spark, ledger_path, job_run_id, [dim_path, registry_path])
     return spark.read.parquet(dim_path)
 
 
+def run_product_load(spark: SparkSession, folder: str, work_dir: str, job_run_id: int | None = None,
+                     cntrt_id: int | None = None, run_id: int | None = None) -> DataFrame:
+    """Load, stage and publish the landed product runs of ``folder`` (or the one named) into the shared
+    tables under ``work_dir``. Returns the new dimension."""
+    work, landing = work_dir.rstrip("/"), Landing.from_folder(spark, folder)
+    open_work_folder(spark, folder, work)
+    systems = read_table(spark, folder, "contract").select("cntrt_id", "srce_sys_id")
+    rows = mapped_rows(parse_runs(landing, "prod", cntrt_id, run_id), "prod").join(systems, "cntrt_id").select(*STAGE_COLUMNS)
+    runs = landed_runs(landing, "prod", cntrt_id, run_id)
+    write_runs(rows, f"{work}/prod_stage", runs=runs)
+    stage = spark.read.schema(rows.schema).parquet(f"{work}/prod_stage").join(runs, ["cntrt_id", "run_id"], "left_semi")
+    return publish_staged(spark, folder, stage.select(*STAGE_COLUMNS), work, job_run_id or time.time_ns() // 1000)
+
+
 def product_load_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """The whole product flow over ``folder`` into a fresh work folder; the new dimension."""
     return run_product_load(spark, folder, scratch_path(spark, "product-load"))
+
+
+def restart_runs_at(spark: SparkSession, folder: str, work_dir: str, job_run_id: int | None = None) -> DataFrame:
+    """Publish every staged run of ``folder`` that the tables under ``work_dir`` don't hold as published:
+    keyed runs reuse their registered ids, staged runs get new ones. Returns the new dimension; a
+    second restart changes nothing."""
+    work = work_dir.rstrip("/")
+    open_work_folder(spark, folder, work)
+    stage = read_table(spark, folder, "prod_stage")
+    states = run_states(stage, spark.read.parquet(f"{work}/prod_skid_seq"), spark.read.parquet(f"{work}/prod_sdim"),
+                        read_claims(spark, f"{work}/run_lock"))
+    left = states.where(F.col("state") != "published").select("run_id").checkpoint()
+    return publish_staged(spark, folder, stage.join(left, "run_id", "left_semi"), work,
+                          job_run_id or time.time_ns() // 1000)
+
+
+def restart_unpublished_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension after restarting all unpublished runs of ``folder`` in a fresh work folder."""
+    return restart_runs_at(spark, folder, scratch_path(spark, "restart"))

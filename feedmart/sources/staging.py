@@ -9,13 +9,36 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
-def write_runs(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("cntrt_id", "run_id")) -> None:
-    """Overwrite the given runs' partitions of a staged dataset (other runs stay)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_runs(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("cntrt_id", "run_id"),
+               runs: DataFrame | None = None) -> None:
+    """Overwrite the given runs' partitions of a staged dataset (other runs stay).
+
+    Rows are brought together by run before the write, so a run gets few files; Spark splits large
+    runs. ``runs`` names all runs that this write stands for: one that has no rows now, but was
+    staged before, is overwritten with an empty partition.
+    """
+    spark, written = df.sparkSession, Observation()
+    (df.hint("rebalance", *partition_cols)
+     .observe(written, F.collect_set(F.struct(*partition_cols)).alias("runs"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
+    filled = {tuple(r) for r in written.get["runs"]}
+    if runs is None or not _has_rows(spark, path):
+        return
+    staged = spark.read.parquet(path).select(*partition_cols).distinct()
+    for run in staged.join(runs.select(*partition_cols), list(partition_cols), "left_semi").collect():
+        if tuple(run) not in filled:
+            folder = "/".join([path.rstrip("/"), *(f"{c}={run[c]}" for c in partition_cols)])
+            df.drop(*partition_cols).limit(0).write.mode("overwrite").parquet(folder)
+
+
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    fs, folder, _ = _fs(spark, path)
+    return any(status.isDirectory() for status in fs.listStatus(folder))
 
 
 def read_runs(spark: SparkSession, path: str, run_id: int | None = None) -> DataFrame:

@@ -90,7 +90,7 @@ def stream_delivery_counts(spark: SparkSession, folder: str) -> DataFrame:
     return read_delivery_counts(spark, out)
 
 
-def start_product_staging(spark: SparkSession, listing_dir: str, landing: Landing, out: str,
+def start_product_staging(spark: SparkSession, listing_dir: str, folder: str, out: str,
                           landed: str, checkpoint: str, glob: str | None = None,
                           available_now: bool = True):
     """Start the product staging stream.
@@ -101,7 +101,8 @@ def start_product_staging(spark: SparkSession, listing_dir: str, landing: Landin
     rows to ``out/rows`` and one version marker per touched run to ``out/versions``, both under
     ``epoch=<batch id>`` with a dynamic partition overwrite, so a replayed batch rewrites only its
     own output. ``read_staged_products`` serves each run's latest version; a run that became
-    rejected has an empty latest version.
+    rejected has an empty latest version. The lines and contracts in ``folder`` are opened anew in
+    each micro-batch, so a file may land any time before it is listed.
     """
 
     def stage(batch: DataFrame, epoch: int) -> None:
@@ -109,6 +110,7 @@ def start_product_staging(spark: SparkSession, listing_dir: str, landing: Landin
             return
         batch.write.mode("append").parquet(landed)
         listing = spark.read.parquet(landed).dropDuplicates(["file_path"])
+        landing = Landing.from_folder(spark, folder)
         now = Landing(listing, landing.delivery_line, landing.contract_file,
                       landing.delimiter_lkp, landing.col_assign, landing.measure_lkp)
         touched = match_prefix(batch.select("file_path", "file_name"),
@@ -138,8 +140,7 @@ def read_staged_products(spark: SparkSession, out: str) -> DataFrame:
 def stream_product_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Stage product deliveries of ``folder`` as their listing rows arrive; return the staged rows."""
     out = scratch_path(spark, "product-staging")
-    landing = Landing.from_folder(spark, folder)
-    q = start_product_staging(spark, listing_pattern(folder), landing, out,
+    q = start_product_staging(spark, listing_pattern(folder), folder, out,
                               scratch_path(spark, "product-landed"),
                               scratch_path(spark, "product-staging-ckpt"))
     q.awaitTermination()

@@ -140,7 +140,7 @@ def test_stage_kind_writes_datasets_and_fails_on_unknown_delimiter(spark, sf001)
     assert staged.count() == loading.load_time_files(spark, sf001).count()
     raw = spark.read.parquet(os.path.join(root, "load_df_time_extrn_raw"))
     assert raw.count() >= staged.count()
-    assert rejected.where(F.col("reason").contains("header")).count() >= 0
+    assert rejected.exceptAll(loading.load_rejections(spark, sf001).where("file_kind = 'time'")).count() == 0
     fact_root = _scratch()
     loading.stage_kind(spark, sf001, "fact", fact_root)
     assert spark.read.parquet(os.path.join(fact_root, "load_df_fact_extrn_dvm")).count() == \
@@ -192,11 +192,31 @@ def test_granted_ledger_marks_only_runs_that_may_proceed(spark, sf001):
             assert r.lock_sttus
 
 
-def test_restart_unpublished_runs_keeps_published_rows(spark, sf001):
-    dim = keys.restart_unpublished_runs(spark, sf001)
+def test_restart_publishes_once(spark, sf001):
+    work = _scratch()
     old = read_table(spark, sf001, "prod_sdim")
-    assert dim.join(old, list(old.columns), "left_semi").count() <= old.count()
-    assert dim.count() >= old.count()
+    first = pipeline.restart_runs_at(spark, sf001, work).collect()
+    registry = spark.read.parquet(os.path.join(work, "prod_skid_seq"))
+    assert len(first) > old.count() and registry.count() > read_table(spark, sf001, "prod_skid_seq").count()
+    assert registry.select("prod_skid").distinct().count() == registry.count()
+    again = pipeline.restart_runs_at(spark, sf001, work)
+    assert sorted(map(str, first)) == sorted(map(str, again.collect()))
+    assert spark.read.parquet(os.path.join(work, "prod_skid_seq")).count() == registry.count()
+
+
+def test_product_runs_load_one_by_one_into_shared_tables(spark, sf0001):
+    work = _scratch()
+    runs = loading.load_product_files(spark, sf0001).select("cntrt_id", "run_id").distinct().orderBy("run_id").head(2)
+    sizes = [pipeline.run_product_load(spark, sf0001, work, None, *run).count() for run in runs]
+    assert read_table(spark, sf0001, "prod_sdim").count() <= sizes[0] <= sizes[1]
+    assert pipeline.run_product_load(spark, sf0001, work, None, *runs[0]).count() == sizes[1]
+    staged = spark.read.parquet(os.path.join(work, "prod_stage")).select("cntrt_id", "run_id").distinct()
+    assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, runs))
+
+
+def test_late_files_do_not_depend_on_the_block_size(spark, sf001, monkeypatch):
+    monkeypatch.setattr(deliveries, "RUN_BLOCK", 2)
+    assert_same(deliveries.late_files(spark, sf001), sf001, deliveries.LATE_FILES_SQL)
 
 
 def test_claim_grant_rounds_on_given_ledgers(spark):
@@ -284,22 +304,16 @@ def test_stream_product_staging_restages_runs_as_files_land(spark, sf001):
     work = _scratch()
     landing_dir, out, landed, ckpt = (os.path.join(work, x)
                                       for x in ("landing", "out", "landed", "ckpt"))
-    land = _landing_of(spark, sf001)
     half = len(rows) // 2
     spark.createDataFrame(rows[:half], schema).write.mode("append").parquet(landing_dir)
-    streams.start_product_staging(spark, landing_dir, land, out, landed, ckpt).awaitTermination()
+    streams.start_product_staging(spark, landing_dir, sf001, out, landed, ckpt).awaitTermination()
     spark.createDataFrame(rows[half:], schema).write.mode("append").parquet(landing_dir)
-    streams.start_product_staging(spark, landing_dir, land, out, landed, ckpt).awaitTermination()
+    streams.start_product_staging(spark, landing_dir, sf001, out, landed, ckpt).awaitTermination()
     staged = streams.read_staged_products(spark, out).select(
         *loading.load_product_files(spark, sf001).columns)
     assert_same(staged, sf001, loading.LOAD_PRODUCT_FILES_SQL)
 
 
-def _landing_of(spark, folder):
-    from feedmart.sources.delivery import Landing
-    return Landing.from_folder(spark, folder)
-
-
 def test_streams_read_a_listing_of_part_files(spark, sf001):
     folder = _scratch()
     for name in ("delivery_file", "delivery_line", "contract_file", "delimiter_lkp", "col_assign", "measure_lkp"):

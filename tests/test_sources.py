@@ -121,6 +121,11 @@ def test_export_single_file_and_staged_runs(spark):
     got = sorted((r.run_id, r.v) for r in read_runs(spark, staged).collect())
     assert got == [(10, "z"), (11, "b"), (20, "c")]
     assert [r.v for r in read_runs(spark, staged, 11).collect()] == ["b"]
+    # Runs 10 and 11 are staged again, but only 11 has rows now.
+    write_runs(df.where("run_id = 11"), staged, runs=df.where("cntrt_id = 1"))
+    assert sorted(r.v for r in read_runs(spark, staged).collect()) == ["b", "c"]
+    write_runs(df.limit(0), staged, runs=df.where("run_id = 20"))
+    assert [r.v for r in read_runs(spark, staged).collect()] == ["b"]
 
 
 def test_file_names_meet_every_pattern_prefix(spark):
