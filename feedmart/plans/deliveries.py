@@ -115,15 +115,15 @@ def missing_mapped_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Mapped vendor columns absent from the header of at least one selected file."""
     landing = _landing(spark, folder)
     h = _selected_headers(landing)
-    maps = _kind_mappings_all(landing).distinct()
-    per_file = maps.join(h.select("cntrt_id", "file_kind", "file_path", "names"),
-                         ["cntrt_id", "file_kind"])
-    totals = h.groupBy("cntrt_id", "file_kind").agg(F.countDistinct("file_path").alias("n_files"))
-    missing = per_file.where(~F.coalesce(F.array_contains("names", F.col("file_col_name")),
-                                         F.lit(False)))
-    return (missing.groupBy("cntrt_id", "file_kind", "file_col_name").agg(
-        F.countDistinct("file_path").alias("n_files_missing"))
-        .join(totals, ["cntrt_id", "file_kind"]))
+    keys = ["cntrt_id", "file_kind"]
+    totals = h.groupBy(*keys).agg(F.countDistinct("file_path").alias("n_files"))
+    # Files that have a column are counted first, so a mapping meets one row and not every file.
+    present = _header_columns(h).groupBy(*keys, F.col("col_name").alias("file_col_name")).agg(
+        F.countDistinct("file_path").alias("_present"))
+    return (_kind_mappings_all(landing).distinct().join(totals, keys)
+            .join(present, [*keys, "file_col_name"], "left")
+            .withColumn("n_files_missing", F.col("n_files") - F.coalesce("_present", F.lit(0)))
+            .where("n_files_missing > 0").select(*keys, "file_col_name", "n_files_missing", "n_files"))
 
 
 def malformed_line_frame(landing: Landing) -> DataFrame:

@@ -17,6 +17,7 @@ from feedmart.operators.members import new_members
 from feedmart.operators.rollup import unanimous_rollup
 from feedmart.operators.schema import conform_schema
 from feedmart.operators.selection import asc, desc, first_per_group
+from feedmart.sources.staging import write_runs
 from feedmart.sources.tables import read_table
 
 STAGE_COLUMNS = ["run_id", "srce_sys_id", "cntrt_id", *PRODUCT_COLUMNS]
@@ -68,13 +69,13 @@ def new_products(spark: SparkSession, folder: str) -> DataFrame:
                               read_table(spark, folder, "prod_sdim"))
 
 
-def export_new_products(df: DataFrame, out: str) -> None:
+def export_new_products(df: DataFrame, out: str, runs: DataFrame | None = None) -> None:
     """Export each run's new products as a single parquet file under ``out/run_id=<run>/``.
 
-    Repartitioning by run puts each run in one task, so each run folder gets one file.
+    ``runs`` (``run_id``) names all runs that were searched: one that has no new products now, but was
+    exported before, is left with an empty export.
     """
-    (df.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(out))
+    write_runs(df, out, ("run_id",), runs, single_files=True)
 
 
 def latest_product_versions(spark: SparkSession, folder: str) -> DataFrame:

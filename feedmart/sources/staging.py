@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 
 
 def write_runs(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("cntrt_id", "run_id"),
-               runs: DataFrame | None = None) -> None:
+               runs: DataFrame | None = None, single_files: bool = False) -> None:
     """Overwrite the given runs' partitions of a staged dataset (other runs stay).
 
     Rows are brought together by run before the write, so a run gets few files; Spark splits large
-    runs. ``runs`` names all runs that this write stands for: one that has no rows now, but was
-    staged before, is overwritten with an empty partition.
+    runs, unless ``single_files`` asks for one file (and so one task) per run. ``runs`` names all runs
+    that this write stands for: one that has no rows now, but was staged before, is overwritten with an
+    empty partition.
     """
     spark, written = df.sparkSession, Observation()
-    (df.hint("rebalance", *partition_cols)
-     .observe(written, F.collect_set(F.struct(*partition_cols)).alias("runs"))
+    together = df.repartition(*partition_cols) if single_files else df.hint("rebalance", *partition_cols)
+    (together.observe(written, F.collect_set(F.struct(*partition_cols)).alias("runs"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
     filled = {tuple(r) for r in written.get["runs"]}

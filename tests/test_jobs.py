@@ -157,6 +157,12 @@ def test_export_new_products_one_file_per_run(spark, sf0001):
     assert len(runs) == df.select("run_id").distinct().count()
     for d in runs:
         assert len([f for f in os.listdir(os.path.join(out, d)) if f.endswith(".parquet")]) == 1
+    # A run that has nothing new the next time loses its old export; the other runs keep theirs.
+    run = df.select("run_id").first()[0]
+    products.export_new_products(df.limit(0), out, df.where(F.col("run_id") == run).select("run_id"))
+    left = spark.read.parquet(out)
+    assert left.where(F.col("run_id") == run).count() == 0
+    assert left.count() == df.where(F.col("run_id") != run).count() > 0
 
 
 def test_product_load_end_to_end(spark, sf0001):
