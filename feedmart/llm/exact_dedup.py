@@ -235,14 +235,13 @@ def drop_exact_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
     Rows are found again by doc_id and text, so rows that repeat both leave one.
     """
     low, high = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    stays = exact_duplicates(docs, keep).where("kept").select(
-        F.col("doc_id").alias("_stays_id"), F.col("text_sha256").alias("_stays_text"))
+    stays = exact_duplicates(docs, keep).where("kept")
     digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), low, high), 256)
-    marked = docs.withColumn("_text_digest", digest)
-    same = marked["doc_id"].eqNullSafe(stays["_stays_id"]) & (
-        marked["_text_digest"] == stays["_stays_text"])
-    return marked.join(stays, same, "left_semi").dropDuplicates(["doc_id", "_text_digest"]).select(
-        docs.columns)
+    doc_id = F.col("doc_id").cast(stays.schema["doc_id"].dataType).cast("string")
+    # A null doc_id adds nothing to the key. Repeats share the join's key, so texts are shuffled once.
+    rows = docs.select(F.struct("*").alias("row"), F.concat_ws("/", digest, doc_id).alias("key"))
+    stays = stays.select(F.concat_ws("/", "text_sha256", doc_id).alias("key"))
+    return rows.join(stays, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
