@@ -35,7 +35,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of the documents in sequences of 2048 tokens."""
+    """The token ids of every piece of the documents and its place in sequences of 2048 tokens."""
     return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
 
 

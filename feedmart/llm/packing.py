@@ -136,12 +136,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenise documents and give every piece its sequence, offset and a checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer, capacity)
-    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(stored(narrow, "pieces"), capacity)
+    """Tokenise documents and give every piece, with its token ids, a sequence and an offset.
+
+    The ids of a sequence's pieces, joined by offset, are the sequence.
+    """
+    return pack_pieces(stored(token_pieces(docs, tokenizer, capacity), "pieces", "zstd"), capacity)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return pack_documents(documents(spark, folder), tokenizer_path("byte_bpe_50k.json"))
+    """The places of all documents in sequences of 2048 tokens, with a checksum of each piece's ids."""
+    packed = pack_documents(documents(spark, folder), tokenizer_path("byte_bpe_50k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

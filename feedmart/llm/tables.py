@@ -15,14 +15,14 @@ from feedmart.sources.tables import read_table
 BLOCK_BYTES = 8 << 20
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Later plans start from the files, so a lost executor costs no repeated work, and tags given
     inside tasks (row keys, block numbers) can't change between two uses.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

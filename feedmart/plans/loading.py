@@ -10,6 +10,7 @@ run whose pattern names an unknown delimiter cannot be parsed.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -330,6 +331,57 @@ def stage_kind(spark: SparkSession, folder: str, kind: str, stage_root: str,
     return rejected
 
 
+def stage_deliveries(spark: SparkSession, folder: str, stage_root: str | None = None) -> DataFrame:
+    """Stage all landed runs of every kind under ``stage_root`` (a new scratch folder by default).
+
+    Returns each landed run with ``staged_rows`` (mapped rows) and ``raw_rows`` (data lines) as the
+    staged datasets hold them, and ``rejected``: why the run was left out, or null.
+    """
+    from feedmart.session import scratch_path
+
+    root = (stage_root or scratch_path(spark, "staged-deliveries")).rstrip("/")
+    landing, parts = Landing.from_folder(spark, folder), []
+    keys = ["cntrt_id", "run_id"]
+    for kind in KIND_COLUMNS:
+        try:
+            stage_kind(spark, folder, kind, root)
+        except UnknownDelimiterError:
+            pass  # The other runs are staged, and the rejected ones are recorded with the reason.
+        base = f"{root}/load_df_{kind}_extrn"
+        found = landed_runs(landing, kind)
+        for name, path in (("staged_rows", base), ("raw_rows", f"{base}_raw")):
+            rows = spark.read.schema(found.schema).parquet(path).groupBy(*keys).agg(F.count("*").alias(name))
+            found = found.join(rows, keys, "left")
+        reasons = spark.read.parquet(f"{base}_rejected").groupBy(*keys).agg(
+            F.array_join(F.array_sort(F.collect_set("reason")), "; ").alias("rejected"))
+        parts.append(found.join(reasons, keys, "left").select(
+            "cntrt_id", F.lit(kind).alias("file_kind"), "run_id", F.coalesce("staged_rows", F.lit(0)).alias("staged_rows"),
+            F.coalesce("raw_rows", F.lit(0)).alias("raw_rows"), "rejected"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _staged_sql(kind: str) -> str:
+    return f"""SELECT r.cntrt_id, '{kind}' AS file_kind, r.run_id, coalesce(s.n, 0) AS staged_rows,
+       coalesce(w.n, 0) AS raw_rows, x.rejected
+FROM (WITH {EFFECTIVE_FILES_CTES_SQL} SELECT DISTINCT cntrt_id, run_id FROM eff WHERE file_kind = '{kind}') r
+LEFT JOIN (SELECT cntrt_id, run_id, count(*) AS n FROM ({_load_sql(kind)}) GROUP BY ALL) s
+  ON s.cntrt_id = r.cntrt_id AND s.run_id = r.run_id
+LEFT JOIN (WITH {parsed_lines_ctes_sql(kind)} SELECT cntrt_id, run_id, count(*) AS n FROM dl GROUP BY ALL) w
+  ON w.cntrt_id = r.cntrt_id AND w.run_id = r.run_id
+LEFT JOIN (SELECT cntrt_id, run_id, string_agg(reason, '; ' ORDER BY reason) AS rejected FROM (
+    WITH {parsed_lines_ctes_sql(kind)}
+    SELECT cntrt_id, run_id, 'files of the run have different header lists' AS reason FROM bad
+    UNION ALL
+    SELECT cntrt_id, run_id, 'unknown delimiter id ' || coalesce(CAST(min(dlmtr_id) AS VARCHAR), 'NULL') FROM eff
+    WHERE file_kind = '{kind}' AND NOT EXISTS (
+        SELECT 1 FROM delimiter_lkp d WHERE d.dlmtr_id = eff.dlmtr_id AND d.dlmtr_val IS NOT NULL)
+    GROUP BY cntrt_id, run_id) GROUP BY ALL) x
+  ON x.cntrt_id = r.cntrt_id AND x.run_id = r.run_id"""
+
+
+STAGE_DELIVERIES_SQL = "\nUNION ALL\n".join(_staged_sql(kind) for kind in KIND_COLUMNS)
+
+
 def load_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the loader rejects, per file kind, with the reason: files of the run disagree on
     their header list, or the run's pattern names an unknown delimiter id."""

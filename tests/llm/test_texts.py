@@ -64,6 +64,7 @@ def test_packing_is_gapless_and_tight(spark):
     by_sequence = collections.defaultdict(list)
     for r in packed:
         by_sequence[r.sequence_id].append((r.offset, r.length))
+        assert np.frombuffer(r.ids, "<u4").tolist() == ids[r.doc_id][r.piece]
     for places in by_sequence.values():
         at = 0
         for offset, length in sorted(places):
