@@ -250,7 +250,8 @@ def _document_sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that aren't contaminated, with all their columns.
 
-    Documents are found again by doc_id; rows that share one go only if all of them are contaminated.
+    Documents are found again by doc_id; rows that share one go only if all of them are contaminated,
+    and rows without one stay.
     """
     bad = contamination(docs, items).groupBy("doc_id").agg(
         F.bool_and("contaminated").alias("_bad")).where("_bad")

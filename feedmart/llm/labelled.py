@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.tables import stored, text_blocks
-from feedmart.llm.words import Words, find_words
+from feedmart.llm.words import WHITE_SPACE, Words, find_words
 
 #: Labelled documents that a classifier is fitted on, at most.
 SAMPLE_ROWS = 20_000
@@ -43,7 +43,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, where: Colum
     marked = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
     marked = marked.where(where) if where is not None else marked
     share = min(1.0, rows / max(1, marked.count()))
-    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 50)) < int(share * (1 << 50))
     picked = marked.where(picked).groupBy("doc_id").agg(F.max(label).cast("double").alias("y"))
     return stored(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "labelled")
 
@@ -78,10 +78,10 @@ class FeatureTable:
         return pairs // max(1, len(self.keys)), pairs % max(1, len(self.keys)), counts
 
 
-def _tally(featurize: Featurizer):
+def _tally(featurize: Featurizer, separators: np.ndarray):
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            words = find_words(block.column("text"))
+            words = find_words(block.column("text"), separators)
             grade = block.column("y").to_numpy()
             hashes = np.concatenate(featurize(words))
             document = np.tile(words.documents(), len(hashes) // max(1, len(words.hashes)))
@@ -99,11 +99,15 @@ def _tally(featurize: Featurizer):
     return tally
 
 
-def select_features(sample: DataFrame, featurize: Featurizer, limit: int = FEATURES) -> FeatureTable:
-    """The features whose documents' mean label differs most from the others', by its z-score."""
+def select_features(sample: DataFrame, featurize: Featurizer, separators: np.ndarray = WHITE_SPACE,
+                    limit: int = FEATURES) -> FeatureTable:
+    """The features whose documents' mean label differs most from the others', by its z-score.
+
+    ``separators`` must split words as scoring does.
+    """
     whole = sample.agg(F.avg("y"), F.stddev_pop("y")).first()
     mean, spread = whole[0] or 0.0, whole[1] or 1.0
-    tallied = (sample.mapInArrow(_tally(featurize), "feature bigint, n bigint, total double")
+    tallied = (sample.mapInArrow(_tally(featurize, separators), "feature bigint, n bigint, total double")
                .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
                .where(F.col("n") >= LEAST_DOCUMENTS))
     z = F.abs(F.col("total") - F.col("n") * mean) / (F.sqrt("n") * spread)

@@ -55,10 +55,10 @@ def language_samples(docs: DataFrame, where: Column | None = None) -> dict[str,
     every = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, max(1, n // wanted))])
     code = F.xxhash64("text")
     start = F.pmod(F.shiftright(code, 20), F.greatest(F.length("text") - PASSAGE, F.lit(1))) + 1
-    picked = (known.where(F.pmod(code, every[F.col("lang")]) == 0)
-              .select("lang", code.alias("code"), F.substr("text", start.cast("int"), F.lit(PASSAGE)).alias("text")))
+    picked = known.where(F.pmod(code, every[F.col("lang")]) == 0).select(
+        "lang", code.alias("code"), F.substr("text", start.cast("int"), F.lit(PASSAGE)).alias("text")).distinct()
     out: dict[str, bytes] = {}
-    for row in sorted(set(map(tuple, picked.collect()))):
+    for row in sorted(map(tuple, picked.collect())):
         held = out.get(row[0], b"")
         if len(held) < DICTIONARY_BYTES:
             out[row[0]] = held + plain_words(row[2]).encode() + b" "
@@ -89,8 +89,9 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     """Predict the language of whole texts.
 
     Returns ``doc_id``, ``lang_pred`` (a key of ``samples``; ``und`` for a text that is null or has no
-    letter, or without samples), ``score`` (0 to 1, from how much smaller the best encoding is) and
-    ``confident`` (false where the margin is narrow).
+    letter, or without samples; of equally small encodings, that of the first name wins), ``score``
+    (0 to 1, from how much smaller the best encoding is) and ``confident`` (false where the margin is
+    narrow).
     """
     held = docs.sparkSession.sparkContext.broadcast(tuple(sorted(samples.items())))
 

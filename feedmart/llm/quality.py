@@ -91,18 +91,40 @@ def fit_grades(docs: DataFrame, labels: DataFrame, grade: str = "quality",
     if len(grades) < 2:
         only = grades[0] if len(grades) else 0.0
         return GradeModel(features, np.zeros(len(features.keys)), np.array([-40.0]), np.array([only - 1, only]))
-    size, above = len(features.keys), level[:, None] > np.arange(len(grades) - 1)[None, :]
-    prior = np.clip(above.mean(axis=0), 1e-4, 1 - 1e-4)
+    size, n = len(features.keys), len(rows.y)
+    tails = 1 - np.cumsum(np.bincount(level))[:-1] / n
+    start = np.log((1 - tails) / tails)
 
     def gradient(x: np.ndarray) -> np.ndarray:
-        # The likelihood of a grade is a product over thresholds: over or not, given the one below.
-        errors = sigmoid(rows.dot(x[:size])[:, None] - x[size:][None, :]) - above
-        errors[:, 1:] *= above[:, :-1]
-        return np.concatenate([rows.back(errors.sum(axis=1), size) / len(rows.y) + PENALTY * x[:size],
-                               -errors.mean(axis=0)])
-
-    x = minimise(gradient, np.concatenate([np.zeros(size), -np.log(prior / (1 - prior))]))
-    return GradeModel(features, x[:size], np.maximum.accumulate(x[size:]), grades)
+        by_score, by_threshold = likelihood_slopes(rows.dot(x[:size]), thresholds(x[size:]), level)
+        above = np.cumsum(by_threshold[::-1])[::-1]  # Moving a threshold moves those above it too.
+        above[1:] *= np.exp(x[size + 1:])
+        return np.concatenate([PENALTY * x[:size] - rows.back(by_score, size) / n, -above / n])
+
+    x = minimise(gradient, np.concatenate([np.zeros(size), start[:1], np.log(np.diff(start))]))
+    return GradeModel(features, x[:size], thresholds(x[size:]), grades)
+
+
+def thresholds(x: np.ndarray) -> np.ndarray:
+    """Ordered thresholds from the first one and the logarithms of the steps between them."""
+    return np.cumsum(np.append(x[:1], np.exp(x[1:])))
+
+
+def likelihood_slopes(score: np.ndarray, cuts: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes of the log-likelihood of the levels: by each document's score and by each threshold.
+
+    The probability of a level is that of lying above the threshold below it, less that of lying
+    above its own.
+    """
+    floor, roof = np.append(-np.inf, cuts)[level], np.append(cuts, np.inf)[level]
+    over_floor, over_roof = sigmoid(score - floor), sigmoid(score - roof)
+    between = -np.expm1(floor - roof)
+    by_floor = -(1 - over_floor) / ((1 - over_roof) * between)
+    by_roof = over_roof / (over_floor * between)
+    out = np.zeros(len(cuts) + 2)
+    out[:-1] += np.bincount(level, by_floor, len(cuts) + 1)
+    out[1:] += np.bincount(level, by_roof, len(cuts) + 1)
+    return 1 - over_floor - over_roof, out[1:-1]
 
 
 def grade_texts(docs: DataFrame, model: GradeModel, least_tail: float = LEAST_TAIL) -> DataFrame:

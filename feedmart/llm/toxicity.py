@@ -99,7 +99,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", where
                  groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> ToxicityModel:
     """Fit on a bounded sample of labelled documents; without any, every text scores one half."""
     sample = labelled_sample(docs, labels, label, where)
-    features = select_features(sample, word_features)
+    features = select_features(sample, word_features, NOT_ALPHANUMERIC)
     own, swapped = _rows(sample, features, groups)
     size, n = len(features.keys), len(own.y)
     if not n:

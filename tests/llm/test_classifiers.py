@@ -5,9 +5,12 @@ Texts, labels and URLs are made up for the tests.
 
 import random
 
+import numpy as np
+import pytest
+
 from feedmart.llm.labelled import in_fold
 from feedmart.llm.language_id import identify_languages, language_samples
-from feedmart.llm.quality import drop_low_grades, fit_grades, grade_texts
+from feedmart.llm.quality import drop_low_grades, fit_grades, grade_texts, likelihood_slopes
 from feedmart.llm.token_counts import commit_batch, count_tokens, signed_changes, token_totals
 from feedmart.llm.tokens import tokenizer_path
 from feedmart.llm.toxicity import fit_toxicity, score_toxicity, swap_terms
@@ -45,7 +48,45 @@ def test_grades_separate_three_levels(spark):
     assert sum(round(graded[i].expected_grade) == i % 3 for i in range(0, 450, 4)) >= 108
     left = {r.doc_id for r in drop_low_grades(docs, labels).collect()}
     assert sum((i in left) == (i % 3 > 0) for i in range(450)) >= 440
-    assert grade_texts(docs, fit_grades(docs, labels.limit(0))).where("selected").count() >= 0
+    unlabelled = grade_texts(docs, fit_grades(docs, labels.limit(0)))
+    assert unlabelled.where("selected and expected_grade = 0").count() == docs.count()
+
+
+def test_equal_texts_get_the_shares_of_their_grades(spark):
+    docs = spark.createDataFrame([(i, "all the same words") for i in range(90)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 3) for i in range(90)], "doc_id bigint, quality int")
+    model = fit_grades(docs, labels)
+    found = grade_texts(docs, model).first()
+    assert found.expected_grade == pytest.approx(1, abs=1e-3) and found.tail == pytest.approx(2 / 3, abs=1e-3)
+    assert model.tails(np.zeros(1))[0, 1] == pytest.approx(1 / 3, abs=1e-3)
+
+
+def test_likelihood_slopes_equal_differences():
+    rng = np.random.default_rng(5)
+    score, cuts, level = rng.normal(size=40), np.array([-0.7, 0.1, 1.4]), rng.integers(0, 4, 40)
+
+    def likelihood(score, cuts):
+        above = [1 / (1 + np.exp(-(score - c))) for c in cuts]
+        tails = np.stack([np.ones(40), *above, np.zeros(40)])
+        return np.log(tails[level, np.arange(40)] - tails[level + 1, np.arange(40)])
+
+    by_score, by_threshold = likelihood_slopes(score, cuts, level)
+    step = 1e-6
+    assert np.allclose(by_score, (likelihood(score + step, cuts) - likelihood(score - step, cuts)) / (2 * step), atol=1e-6)
+    for k in range(3):
+        moved = np.eye(3)[k] * step
+        slope = (likelihood(score, cuts + moved) - likelihood(score, cuts - moved)).sum() / (2 * step)
+        assert by_threshold[k] == pytest.approx(slope, abs=1e-5)
+
+
+def test_empty_tables_give_no_rows(spark):
+    docs = spark.createDataFrame([], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
+    assert grade_texts(docs, fit_grades(docs, labels)).isEmpty()
+    assert score_toxicity(docs, fit_toxicity(docs, labels)).isEmpty()
+    assert identify_languages(docs, language_samples(docs)).isEmpty()
+    rules = spark.createDataFrame([("org/", "allow")], "rule string, verdict string")
+    assert judge_urls(spark.createDataFrame([], "page_id bigint, url string"), rules).isEmpty()
 
 
 def test_identity_terms_do_not_raise_the_score(spark):
