@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -36,9 +36,12 @@ class Encoder:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
+        self.path = path
         self.by_ranks = self._ranks(spec)
-        if self.by_ranks is None:
-            self.library = Tokenizer.from_file(path)
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
 
     @staticmethod
     def _ranks(spec: dict) -> tiktoken.Encoding | None:
@@ -58,7 +61,10 @@ class Encoder:
 
     def ids(self, text: str) -> np.ndarray:
         if self.by_ranks is not None:
-            return self.by_ranks.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+            try:
+                return self.by_ranks.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+            except ValueError:
+                pass  # Its pattern gives up on very long runs of white space.
         return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 

@@ -44,7 +44,7 @@ def test_shingles_of_equal_words_are_equal():
 def test_token_ids_equal_the_library(name):
     path = tokenizer_path(name)
     own, library = Encoder(path), Tokenizer.from_file(path)
-    for text in ["", "Hello  world \n\n x", "it's 12 ÀÉ  ", "<|endoftext|> a", "日本語 ok", "a" * 3000]:
+    for text in ["", "Hello  world \n\n x", "it's 12 ÀÉ  ", "<|endoftext|> a", "日本語 ok", "a" * 3000, " " * 1_000_000 + "a"]:
         assert own.ids(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
