@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from feedmart.llm.tables import documents, stored
 
 #: A word is a longest run of these letters.
-LETTERS = r"[A-Za-zÀ-ÿ]+"
+LETTERS = "[A-Za-zÀ-ÿ]"
 LEAST_LETTERS, LEAST_COUNT = 5, 3
 #: Of all pairs of a document and a word, one in so many loses a letter.
 DROPPED = 97
@@ -49,14 +49,16 @@ def word_counts(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count
     all places. Null texts have no words, and a null doc_id counts as empty text.
     """
     own = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    runs = docs.select(own.alias("id"), F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("run"))
+    # Runs that are too short can't become words, so the pattern passes over them.
+    pattern = F.lit(f"{LETTERS}{{{least_letters},}}")
+    runs = docs.select(own.alias("id"), F.explode(F.regexp_extract_all("text", pattern, F.lit(0))).alias("run"))
     runs = runs.select("id", lower_ascii(F.col("run")).alias("run"))
     code = F.crc32(F.concat("id", F.lit(":"), "run").cast("binary"))
     place = (code % F.length("run")).cast("int")
     less = F.concat(F.substring("run", F.lit(1), place), F.substring("run", place + 2, F.length("run")))
-    words = runs.select(F.when(code % DROPPED == 0, less).otherwise(F.col("run")).alias("word"))
-    return (words.where(F.length("word") >= least_letters).groupBy("word").agg(F.count("*").alias("n"))
-            .where(F.col("n") >= least_count))
+    words = runs.where((F.length("run") > least_letters) | (code % DROPPED != 0)).select(
+        F.when(code % DROPPED == 0, less).otherwise(F.col("run")).alias("word"))
+    return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least_count)
 
 
 def _segments(size: Column) -> Column:
