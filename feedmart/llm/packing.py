@@ -1,10 +1,10 @@
 """Best-fit packing of tokenised documents into training sequences.
 
 A document's tokens and an end token are cut into pieces of at most one sequence; only the first
-piece can be shorter. Pieces are dealt out evenly and each partition packs its own by decreasing
-length: a segment tree over the remaining capacities finds the fullest open sequence that still has
-room in logarithmic time. A partition leaves about one sequence unfilled, so partitions hold at
-least PARTITION_PIECES pieces where there are that many.
+piece can be shorter. Each partition packs its own pieces by decreasing length: a segment tree over
+the remaining capacities finds the fullest open sequence that still has room in logarithmic time. A
+partition leaves about one sequence unfilled, so stored files are read together until partitions hold
+about PARTITION_PIECES pieces. Token ids are written once and never shuffled.
 """
 
 from __future__ import annotations
@@ -122,23 +122,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """Place pieces of 1 to ``capacity`` tokens in as few sequences as best-fit decreasing finds.
 
     ``pieces`` needs ``doc_id``, ``piece``, ``start`` and ``length`` and is read twice, so it should be
-    a stored table; all its columns stay. Adds ``sequence_id`` and ``offset`` (tokens before the
-    piece in its sequence; sequences have no gaps).
+    a stored table; all its columns stay. Pieces keep to the partitions that they are read in. Adds
+    ``sequence_id`` and ``offset`` (tokens before the piece in its sequence; sequences have no gaps).
     """
-    spark = pieces.sparkSession
-    parts = max(1, min(pieces.count() // PARTITION_PIECES,
-                       int(spark.conf.get("spark.sql.shuffle.partitions"))))
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
     order = [F.desc("length"), "doc_id", "piece", "start"]
-    return (pieces.repartition(parts, "doc_id", "piece").sortWithinPartitions(*order)
+    return (pieces.coalesce(max(1, pieces.count() // PARTITION_PIECES)).sortWithinPartitions(*order)
             .mapInArrow(_pack(capacity), schema))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenise documents and give every piece, with its token ids, a sequence and an offset.
 
-    The ids of a sequence's pieces, joined by offset, are the sequence.
+    The ids of a sequence's pieces, joined by offset, are the sequence. Columns of ``docs`` other than
+    ``doc_id`` and ``text`` are left out.
     """
     return pack_pieces(stored(token_pieces(docs, tokenizer, capacity), "pieces", "zstd"), capacity)
 
