@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from feedmart.llm.tables import documents
 
-#: A word is a longest run of ASCII letters, digits and characters outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Words are what other ASCII characters than letters and digits leave; everything outside ASCII belongs to them.
+_BETWEEN = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 #: Short names of licenses, which count only word for word.
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
 #: Notices that licenses ask for, with the label that they stand for.
@@ -46,17 +47,19 @@ _KEY = ["doc_id", "digest"]
 
 
 def text_words(text: str) -> Column:
-    """The words of a text, in lower case as far as ASCII goes; null has none."""
-    # lower() would make ASCII letters of the Kelvin sign and the dotted capital I; nothing else outside
-    # ASCII turns into them.
-    plain = F.replace(F.replace(text, F.lit("K"), F.lit("ĸ")), F.lit("İ"), F.lit("ı"))
-    return F.regexp_extract_all(F.lower(plain), F.lit(WORD), F.lit(0))
+    """The words of a text, with A-Z in lower case; null has none."""
+    spaced = F.translate(F.coalesce(text, F.lit("")), _CAPITALS + _BETWEEN, _CAPITALS.lower() + " " * len(_BETWEEN))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
-def rolling_pairs(words: Column) -> Column:
-    """Each word with the next one; the last word stands alone and equals no pair."""
-    return F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))),
-                      lambda a, b: F.concat_ws(" ", a, b))
+def word_pairs(words: str) -> Column:
+    """Each word (``one``) with the next (``two``, null after the last) and its place (``at``)."""
+    last = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.arrays_zip(F.sequence(F.lit(0), last).alias("at"), F.col(words).alias("one"), F.slice(words, F.lit(2), last).alias("two"))
+
+
+def pair_code(pair: Column) -> Column:
+    return F.xxhash64(pair["one"], pair["two"])
 
 
 def template_pairs(templates: DataFrame) -> DataFrame:
@@ -66,9 +69,8 @@ def template_pairs(templates: DataFrame) -> DataFrame:
     """
     words = templates.distinct().select(F.xxhash64("label", "text", "phrase").alias("template"), "label", "phrase",
                                         text_words("text").alias("words"))
-    pairs = words.select("template", "label", "phrase", (F.size("words") - 1).alias("pairs"), F.posexplode(rolling_pairs(F.col("words"))))
-    return pairs.where("pos < pairs").select("template", "label", "phrase", "pairs", F.col("pos").alias("at"),
-                                             F.col("col").alias("pair"), F.xxhash64("col").alias("code"))
+    pairs = words.select("template", "label", "phrase", (F.size("words") - 1).alias("pairs"), F.explode(word_pairs("words")).alias("pair"))
+    return pairs.where("pair.two is not null").withColumn("code", pair_code(F.col("pair")))
 
 
 def digest(text: str) -> Column:
@@ -83,10 +85,15 @@ def license_spans(docs: DataFrame, templates: DataFrame) -> DataFrame:
     and notices alike), ``first`` and ``last`` (words of the span, from 0). Phrases have no slack. A pair of
     words is compared as text once its hash matches. Equal rows give one set of spans.
     """
-    pairs = docs.select("doc_id", digest("text").alias("digest"), F.posexplode(rolling_pairs(text_words("text"))).alias("place", "own"))
-    known = F.broadcast(template_pairs(templates))
-    votes = (pairs.withColumn("code", F.xxhash64("own")).join(known, "code").where("own = pair")
-             .select(*_KEY, "template", "label", "phrase", "pairs", "at", (F.col("place") - F.col("at")).alias("diagonal"))
+    known = template_pairs(templates)
+    # Pairs of no template leave before their array is taken apart, which would cost more than the rest.
+    codes = [r["code"] for r in known.select("code").distinct().collect()]
+    words = docs.select("doc_id", digest("text").alias("digest"), text_words("text").alias("words"))
+    own = words.select(*_KEY, F.explode(F.filter(word_pairs("words"), lambda pair: pair_code(pair).isin(codes))).alias("own"))
+    votes = (own.withColumn("code", pair_code(F.col("own"))).join(F.broadcast(known), "code")
+             .where("own.one = pair.one and own.two = pair.two")
+             .select(*_KEY, "template", "label", "phrase", "pairs", F.col("pair.at").alias("at"),
+                     F.expr("own.at - pair.at").alias("diagonal"))
              .repartition(*_KEY))
     template = [*_KEY, "template", "label", "phrase", "pairs"]
     slack = F.floor(F.col("pairs") / SLACK)
@@ -119,8 +126,7 @@ def label_licenses(docs: DataFrame, phrases: tuple[tuple[str, str], ...] = PHRAS
     found = spans.groupBy(F.col("doc_id").alias("own_id"), F.col("digest").alias("own_digest")).agg(
         F.count(start).alias("n_base"), F.min(start).cast("bigint").alias("first_word"), F.max(start).cast("bigint").alias("last_word"),
         names[0].alias("base_labels"), names[1].alias("labels"), F.max("share").alias("score"))
-    sized = docs.select("doc_id", digest("text").alias("digest"),
-                        F.coalesce(F.regexp_count("text", F.lit(WORD.replace(r"\x60", r"\x40\x5B-\x60"))), F.lit(0)).cast("bigint").alias("n_words"))
+    sized = docs.select("doc_id", digest("text").alias("digest"), F.size(text_words("text")).cast("bigint").alias("n_words"))
     same = sized["doc_id"].eqNullSafe(found["own_id"]) & (sized["digest"] == found["own_digest"])
     return sized.join(found, same, "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
