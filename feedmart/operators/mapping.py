@@ -59,8 +59,8 @@ def file_slots(files: DataFrame, mappings: DataFrame, measures: DataFrame,
 
     ``files`` has cntrt_id, file_path and ``names`` (trimmed header names). Returns file_path,
     ``slot_<column>`` (struct of ``is_split`` and the part ``positions`` in part order; NULL when no
-    part is present in the header) and ``measure_slots`` (array of the header positions of mapped
-    measures, NULL for measures absent from the header).
+    part is present in the header), ``measure_slots`` (header positions of the mapped measures that the
+    header has) and ``measure_names`` (their targets).
 
     The contract's mapping is gathered into one array per contract (a tiny aggregate) and joined
     to each file; positions are then resolved with array functions on the file's row, so no
@@ -81,7 +81,7 @@ def file_slots(files: DataFrame, mappings: DataFrame, measures: DataFrame,
 
     resolved = F.transform(F.coalesce(F.col("maps"), F.array()), lambda m: F.struct(
         m["base"].alias("base"), m["part"].alias("part"), m["is_measure"].alias("is_measure"),
-        position(m).alias("pos")))
+        position(m).alias("pos"), m["target"].alias("target")))
     with_pos = files.join(per_contract, "cntrt_id", "left").select(
         "file_path", resolved.alias("_maps"))
 
@@ -92,10 +92,10 @@ def file_slots(files: DataFrame, mappings: DataFrame, measures: DataFrame,
             F.exists(parts, lambda x: x["part"] > 0).alias("is_split"),
             F.transform(parts, lambda x: x["pos"]).alias("positions")))
 
-    measure_slots = F.transform(
-        F.filter("_maps", lambda x: x["is_measure"] & (x["part"] == 0)), lambda x: x["pos"])
+    measures = F.filter("_maps", lambda x: x["is_measure"] & (x["part"] == 0) & x["pos"].isNotNull())
     return with_pos.select("file_path", *[slot(c).alias(f"slot_{c}") for c in columns],
-                           measure_slots.alias("measure_slots"))
+                           F.transform(measures, lambda x: x["pos"]).alias("measure_slots"),
+                           F.transform(measures, lambda x: x["target"]).alias("measure_names"))
 
 
 def slot_value(slot: Column, fields: Column, nulls_as_empty: bool, max_parts: int) -> Column:
@@ -118,10 +118,10 @@ def slot_value(slot: Column, fields: Column, nulls_as_empty: bool, max_parts: in
 
 
 def measure_missing(measure_positions: Column, fields: Column, max_measures: int) -> Column:
-    """True when a mapped measure of the line is NULL (empty, missing or absent from the header).
+    """True when a mapped measure of the line is NULL (an empty or missing field).
 
-    ``measure_positions`` holds the header positions of the file's mapped measures (NULL for a
-    measure absent from the header); ``max_measures`` is the largest such count over all files.
+    ``measure_positions`` holds the header positions of the file's mapped measures. One that the
+    header lacks has none, so it drops no line. ``max_measures`` is the largest such count over all files.
     The test is written without lambda functions so it stays a plain predicate for the optimizer.
     """
     missing = F.lit(False)

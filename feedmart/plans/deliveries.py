@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from feedmart.functions.dates import utc_date
 from feedmart.functions.kinds import KINDS, with_kind
 from feedmart.functions.text import raw_fields, split_fields
-from feedmart.operators.mapping import kind_mappings, mapped_measures
 from feedmart.plans.loading import (EFFECTIVE_FILES_CTES_SQL, HEADER_NAMES_SQL,
                                     LOAD_FACT_FILES_SQL, LOAD_MARKET_FILES_SQL,
                                     LOAD_PRODUCT_FILES_SQL, LOAD_TIME_FILES_SQL,
@@ -18,7 +17,7 @@ from feedmart.plans.loading import (EFFECTIVE_FILES_CTES_SQL, HEADER_NAMES_SQL,
                                     parse_kind, parsed_lines_ctes_sql)
 from feedmart.sources.archives import unpack_files
 from feedmart.sources.delivery import (Landing, header_names, is_archive,
-                                       match_prefix, pattern_prefixes, unique_lines)
+                                       match_prefix, pattern_prefixes)
 from feedmart.sources.tables import read_table
 
 RUN_KEYS = ["cntrt_id", "file_kind", "run_id"]
@@ -56,7 +55,7 @@ def parse_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line of every pattern-matched file as (col_pos, col_name, value) fields."""
     landing = _landing(spark, folder)
     files = landing.pattern_files()
-    lines = unique_lines(landing.delivery_line, files)
+    lines = landing.unique_lines(files)
     meta = files.join(landing.headers(), "file_path").withColumn(
         "names", header_names())
     rows = (lines.join(meta.select("file_path", "dlmtr_val", "header_no", "names"), "file_path")
@@ -128,7 +127,7 @@ def missing_mapped_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def malformed_line_frame(landing: Landing) -> DataFrame:
     files = landing.pattern_files()
-    lines = unique_lines(landing.delivery_line, files)
+    lines = landing.unique_lines(files)
     meta = files.join(landing.headers(), "file_path")
     rows = (lines.join(meta.select("file_path", "dlmtr_val", "header_no", "header_line"), "file_path")
             .where((F.col("line_no") != F.col("header_no")) & (F.col("line") != "")))
@@ -151,18 +150,18 @@ def quarantine_malformed_lines(spark: SparkSession, folder: str, out: str) -> No
 
 
 def dropped_measure_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Per product and market run: delivered rows, rows dropped for an empty measure, measures."""
+    """Per product and market run: delivered rows, rows dropped for an empty measure, and the mapped
+    measures that its files have."""
     landing = _landing(spark, folder)
     out = []
     for kind in ("prod", "mkt"):
         parsed = parse_kind(landing, kind)
-        measures = mapped_measures(kind_mappings(landing.col_assign, kind), landing.measure_lkp) \
-            .groupBy("cntrt_id").agg(F.array_join(F.array_sort(F.collect_set("target")), ",")
-                                     .alias("measures"))
+        measures = parsed.files.select("cntrt_id", "run_id", F.explode("measure_names").alias("name")).groupBy(
+            "cntrt_id", "run_id").agg(F.array_join(F.array_sort(F.collect_set("name")), ",").alias("measures"))
         counts = parsed.lines.groupBy("cntrt_id", "run_id").agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count(F.when(F.col("measure_missing"), F.lit(1))).alias("n_dropped"))
-        out.append(counts.join(measures, "cntrt_id", "left").select(
+        out.append(counts.join(measures, ["cntrt_id", "run_id"], "left").select(
             "cntrt_id", F.lit(kind).alias("file_kind"), "run_id", "n_rows", "n_dropped",
             F.coalesce("measures", F.lit("")).alias("measures")))
     return out[0].unionByName(out[1])
@@ -282,7 +281,7 @@ def shadowed_loose_files(spark: SparkSession, folder: str) -> DataFrame:
     pairs = loose.join(member, "file_name")
     paths = pairs.select(F.col("loose_path").alias("file_path")).union(
         pairs.select(F.col("member_path").alias("file_path"))).distinct()
-    lines = unique_lines(landing.delivery_line, paths).select("file_path", "line_no", "line")
+    lines = landing.unique_lines(paths).select("file_path", "line_no", "line")
     ll = lines.select(F.col("file_path").alias("loose_path"), "line_no", F.col("line").alias("_ll"))
     ml = lines.select(F.col("file_path").alias("member_path"), "line_no", F.col("line").alias("_ml"))
     pl = pairs.select("loose_path", "member_path")
@@ -466,12 +465,12 @@ GROUP BY m.cntrt_id, m.file_kind, m.file_col_name, t.n_files
 
 def _dropped_measure_sql(kind: str) -> str:
     return f"""SELECT * FROM (WITH {parsed_lines_ctes_sql(kind)},
-mm AS (SELECT DISTINCT mp.cntrt_id, mp.target FROM mp JOIN meas ON mp.target = meas.measr_phys_name
-       WHERE NOT regexp_matches(mp.target, '^.*#[0-9]+$'))
+mm AS (SELECT DISTINCT fi.cntrt_id, fi.run_id, s.target FROM fi JOIN slots s ON s.file_path = fi.file_path
+       JOIN meas ON s.target = meas.measr_phys_name WHERE s.part = 0 AND s.pos IS NOT NULL)
 SELECT dl.cntrt_id, '{kind}' AS file_kind, dl.run_id, count(*)::BIGINT AS n_rows,
        count(*) FILTER (WHERE {MEASURE_MISSING_SQL})::BIGINT AS n_dropped,
        coalesce((SELECT string_agg(mm.target, ',' ORDER BY mm.target) FROM mm
-                 WHERE mm.cntrt_id = dl.cntrt_id), '') AS measures
+                 WHERE mm.cntrt_id = dl.cntrt_id AND mm.run_id = dl.run_id), '') AS measures
 FROM dl GROUP BY dl.cntrt_id, dl.run_id)"""
 
 

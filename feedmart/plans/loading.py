@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from feedmart.operators.mapping import (KIND_COLUMNS, file_slots, kind_mappings, mapped_measures,
                                         measure_missing, slot_value)
 from feedmart.functions.text import split_fields
-from feedmart.sources.delivery import Landing, header_names, unique_lines
+from feedmart.session import scratch_path
+from feedmart.sources.delivery import Landing, header_names
+from feedmart.sources.staging import scratch_table, write_runs
 
 RUN_KEYS = ["cntrt_id", "file_kind", "run_id"]
+REJECTED_SCHEMA = "file_kind string, reason string, cntrt_id bigint, run_id bigint"
 
 
 @dataclass
@@ -50,7 +53,7 @@ def file_meta(landing: Landing, kind: str, columns: list[str] | None = None) ->
                            columns)
         return finfo.join(slots, "file_path", "left").select(
             "file_path", *RUN_KEYS, "dlmtr_val", "header_no", "names",
-            *[f"slot_{c}" for c in columns], "measure_slots")
+            *[f"slot_{c}" for c in columns], "measure_slots", "measure_names")
 
     return landing.memo(f"meta:{kind}:{','.join(columns)}", build)
 
@@ -71,12 +74,13 @@ def run_checks(landing: Landing, kind: str, columns: list[str] | None = None
 
 
 def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None,
-               runs: DataFrame | None = None) -> ParsedDelivery:
+               runs: DataFrame | None = None, captured_twice: bool = False) -> ParsedDelivery:
     """Select, parse and map every landed run of one file kind (or only ``runs``, a DataFrame of
     cntrt_id and run_id, whose files alone then reach the line pass).
 
     The per-file metadata (selected files, headers, column slots) is small, one row per file,
-    and is written once; the data lines then pass through a single broadcast join with it.
+    and is written once; the data lines then pass through a single broadcast join with it. With
+    ``captured_twice`` lines that were captured twice stay so, for callers that remove equal rows anyway.
     """
     columns = columns or KIND_COLUMNS[kind]
     meta, mismatched, rejected = run_checks(landing, kind, columns)
@@ -85,7 +89,8 @@ def parse_kind(landing: Landing, kind: str, columns: list[str] | None = None,
         runs = runs.select("cntrt_id", "run_id").distinct()
         good = good.join(runs, ["cntrt_id", "run_id"], "left_semi")
         rejected = rejected.join(runs, ["cntrt_id", "run_id"], "left_semi")
-    rows = (unique_lines(landing.delivery_line, good).join(good, "file_path")
+    lines = landing.delivery_line if captured_twice else landing.unique_lines(good)
+    rows = (lines.join(good, "file_path")
             .where((F.col("line_no") != F.col("header_no")) & (F.col("line") != ""))
             .withColumn("fields", split_fields("line", "dlmtr_val")))
     fact = kind == "fact"
@@ -124,7 +129,7 @@ def raw_rows(parsed: ParsedDelivery) -> DataFrame:
 
 
 def load_kind(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    return mapped_rows(parse_kind(Landing.from_folder(spark, folder), kind), kind)
+    return mapped_rows(parse_kind(Landing.from_folder(spark, folder), kind, captured_twice=kind != "fact"), kind)
 
 
 def load_product_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,7 +275,8 @@ def _column_value_sql(column: str, fact: bool) -> str:
 
 
 MEASURE_MISSING_SQL = """EXISTS (SELECT 1 FROM slots s JOIN meas ON s.target = meas.measr_phys_name
-               WHERE s.part = 0 AND s.file_path = dl.file_path AND dl.fields[s.pos] IS NULL)"""
+               WHERE s.part = 0 AND s.file_path = dl.file_path AND s.pos IS NOT NULL
+                 AND dl.fields[s.pos] IS NULL)"""
 
 
 def _load_sql(kind: str) -> str:
@@ -307,23 +313,22 @@ def stage_kind(spark: SparkSession, folder: str, kind: str, stage_root: str,
     Writes ``<stage_root>/<step>_df_<kind>_extrn`` (mapped rows), ``..._extrn_raw`` (every data
     line with its trimmed original header names) and, for facts, ``..._extrn_dvm`` (a second copy
     of the mapped rows), each partitioned by contract and run. Runs whose files disagree on their
-    header are left out and recorded in ``..._rejected`` with the reason. A run whose pattern names
+    header are left out and recorded in ``..._rejected`` with the reason. Rows and rejections of other
+    runs stay as they are. A run whose pattern names
     an unknown delimiter cannot be parsed: the other runs are staged, then the job fails.
     """
-    from feedmart.sources.staging import write_runs
-
     landing = Landing.from_folder(spark, folder)
     parsed = parse_runs(landing, kind, cntrt_id, run_id)
     runs = landed_runs(landing, kind, cntrt_id, run_id)
     base = f"{stage_root.rstrip('/')}/{step}_df_{kind}_extrn"
-    write_runs(mapped_rows(parsed, kind), base, runs=runs)
-    write_runs(raw_rows(parsed), f"{base}_raw", runs=runs)
-    if kind == "fact":
-        # The second copy comes from the first, not from the text.
-        copied = spark.read.parquet(base).join(runs, ["cntrt_id", "run_id"], "left_semi")
-        write_runs(copied, f"{base}_dvm", runs=runs)
+    # The text is parsed once; all copies are written from the result.
+    parsed.lines, remove = scratch_table(parsed.lines, f"parsed-{kind}")
+    copies = [("", mapped_rows(parsed, kind)), ("_raw", raw_rows(parsed))]
+    for suffix, rows in copies + ([("_dvm", mapped_rows(parsed, kind))] if kind == "fact" else []):
+        write_runs(rows, f"{base}{suffix}", runs=runs)
+    remove()
     rejected = parsed.rejected.checkpoint(eager=True)
-    rejected.write.mode("overwrite").parquet(f"{base}_rejected")
+    write_runs(rejected, f"{base}_rejected", runs=runs)
     unknown = rejected.where(F.col("reason").startswith("unknown delimiter")).agg(F.array_join(F.array_sort(
         F.collect_set(F.concat_ws("/", "cntrt_id", "run_id"))), ", ")).first()[0]
     if unknown:
@@ -337,8 +342,6 @@ def stage_deliveries(spark: SparkSession, folder: str, stage_root: str | None =
     Returns each landed run with ``staged_rows`` (mapped rows) and ``raw_rows`` (data lines) as the
     staged datasets hold them, and ``rejected``: why the run was left out, or null.
     """
-    from feedmart.session import scratch_path
-
     root = (stage_root or scratch_path(spark, "staged-deliveries")).rstrip("/")
     landing, parts = Landing.from_folder(spark, folder), []
     keys = ["cntrt_id", "run_id"]
@@ -352,7 +355,7 @@ def stage_deliveries(spark: SparkSession, folder: str, stage_root: str | None =
         for name, path in (("staged_rows", base), ("raw_rows", f"{base}_raw")):
             rows = spark.read.schema(found.schema).parquet(path).groupBy(*keys).agg(F.count("*").alias(name))
             found = found.join(rows, keys, "left")
-        reasons = spark.read.parquet(f"{base}_rejected").groupBy(*keys).agg(
+        reasons = spark.read.schema(REJECTED_SCHEMA).parquet(f"{base}_rejected").groupBy(*keys).agg(
             F.array_join(F.array_sort(F.collect_set("reason")), "; ").alias("rejected"))
         parts.append(found.join(reasons, keys, "left").select(
             "cntrt_id", F.lit(kind).alias("file_kind"), "run_id", F.coalesce("staged_rows", F.lit(0)).alias("staged_rows"),

@@ -76,12 +76,43 @@ class Landing:
             lines.join(numbers, at_header).groupBy(numbers["file_path"], "header_no")
             .agg(F.array_min(F.collect_set("line")).alias("header_line"))))
 
+    def repeated_lines(self) -> DataFrame:
+        """The places (``file_path``, ``line_no``) of listed files that were captured more than once. Their
+        text isn't read."""
+        return self.memo("repeated_lines", lambda: (
+            self.delivery_line.join(self.delivery_file.select("file_path"), "file_path", "left_semi")
+            .groupBy("file_path", "line_no").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")))
+
+    def unique_lines(self, files: DataFrame | None = None) -> DataFrame:
+        """One row per (``file_path``, ``line_no``), of all listed files or only of ``files``.
+
+        Rows equal in both are copies of one captured line. Only lines at repeated places are shuffled
+        to remove them; all others go straight on.
+        """
+        lines = self.delivery_line.select("file_path", "line_no", "line")
+        if files is not None:
+            lines = lines.join(files.select("file_path").distinct(), "file_path", "left_semi")
+        repeated = self.repeated_lines()
+        if self.remember("no_repeats", repeated.isEmpty):
+            return lines
+        place = ["file_path", "line_no"]
+        return lines.join(repeated, place, "left_anti").unionByName(
+            lines.join(repeated, place, "left_semi").dropDuplicates(place))
+
     def of_runs(self, runs: DataFrame) -> "Landing":
-        """The landing cut down to the files that match these runs (``cntrt_id``, ``run_id``)."""
+        """The landing cut down to the files that match these runs (``cntrt_id``, ``run_id``).
+
+        The paths of up to LISTED_PATHS files filter the line table as literals, so a scan skips the row
+        groups of other files.
+        """
         matched = match_prefix(self.delivery_file.select("file_path", "file_name"),
                                pattern_prefixes(self.contract_file), digit_after=True)
-        files = matched.join(runs, ["cntrt_id", "run_id"], "left_semi").select("file_path")
-        return Landing(self.delivery_file.join(files, "file_path", "left_semi"), self.delivery_line,
+        files = matched.join(runs, ["cntrt_id", "run_id"], "left_semi").select("file_path").distinct()
+        paths = [r["file_path"] for r in files.limit(LISTED_PATHS + 1).collect()]
+        lines = self.delivery_line
+        if len(paths) <= LISTED_PATHS:
+            lines = lines.where(F.col("file_path").isin(paths))
+        return Landing(self.delivery_file.join(files, "file_path", "left_semi"), lines,
                        self.contract_file, self.delimiter_lkp, self.col_assign, self.measure_lkp)
 
     @classmethod
@@ -99,6 +130,8 @@ class Landing:
         return landing
 
 
+#: Files whose paths are put into a plan, at most.
+LISTED_PATHS = 1_000
 LANDING_INPUTS = ("delivery_file", "delivery_line", "contract_file", "delimiter_lkp", "col_assign",
                   "measure_lkp")
 _LANDINGS: dict = {}
@@ -197,17 +230,6 @@ def pattern_files(landing: Landing, known_delimiter: bool = True,
         "file_path", "file_name", "cntrt_id", "dlmtr_id", "dlmtr_val")
 
 
-def unique_lines(delivery_line: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """One row per (file_path, line_no). Rows equal in (file_path, line_no) are copies of one
-    captured line, so a hash ``distinct`` over the three columns removes them (partial
-    aggregation, shuffle on the whole key, so one large file spreads over all partitions).
-    With ``files``, only the lines of those files (a semi join before the shuffle)."""
-    lines = delivery_line.select("file_path", "line_no", "line")
-    if files is not None:
-        lines = lines.join(files.select("file_path").distinct(), "file_path", "left_semi")
-    return lines.distinct()
-
-
 def header_names(header_line: str = "header_line", delimiter: str = "dlmtr_val"):
     """Array of trimmed header names (quoted names unquoted)."""
     return F.transform(split_fields(header_line, delimiter), strip_space)

@@ -8,10 +8,13 @@ place, so a changed table is written to a new folder first and then copied over
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.session import scratch_path
+
 
 def write_runs(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("cntrt_id", "run_id"),
                runs: DataFrame | None = None, single_files: bool = False) -> None:
@@ -59,6 +62,20 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def scratch_table(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """Store ``df`` in a new folder under the shared checkpoint folder; returns the stored table and a
+    function that removes it."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+
+    def remove() -> None:
+        fs, folder, _ = _fs(spark, path)
+        fs.delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), remove
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))

@@ -1,6 +1,7 @@
 """Jobs without reference SQL: properties, brute force and round trips on the given tables."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -149,6 +150,32 @@ def test_stage_kind_writes_datasets_and_fails_on_unknown_delimiter(spark, sf001)
         loading.stage_kind(spark, sf001, "mkt", _scratch())
 
 
+def test_staging_one_run_leaves_the_others(spark, sf001):
+    root = _scratch()
+    whole = loading.load_rejections(spark, sf001).where("file_kind = 'fact'")
+    bad = whole.orderBy("cntrt_id", "run_id").first()
+    good = loading.load_fact_files(spark, sf001).select("cntrt_id", "run_id").orderBy("cntrt_id", "run_id").first()
+
+    def staged(name):
+        path = os.path.join(root, f"load_df_fact_extrn{name}")
+        return {(r.cntrt_id, r.run_id) for r in spark.read.schema("cntrt_id bigint, run_id bigint").parquet(path).collect()}
+
+    # A rejected run comes first, so there are no rows yet.
+    for run in (bad, good):
+        try:
+            loading.stage_kind(spark, sf001, "fact", root, cntrt_id=run.cntrt_id, run_id=run.run_id)
+        except loading.UnknownDelimiterError:
+            pass
+    assert staged("_rejected") == {(bad.cntrt_id, bad.run_id)}
+    assert staged("") == staged("_raw") == staged("_dvm") == {(good.cntrt_id, good.run_id)}
+
+
+def test_one_run_is_found_by_its_paths(spark, sf001, capsys):
+    run = loading.load_time_files(spark, sf001).first()
+    loading.load_delivery(spark, sf001, "time", run.cntrt_id, run.run_id).explain()
+    assert re.search(r"PushedFilters: \[[^\]]*In\(file_path|PushedFilters: \[[^\]]*EqualTo\(file_path", capsys.readouterr().out)
+
+
 def test_export_new_products_one_file_per_run(spark, sf0001):
     out = os.path.join(_scratch(), "export")
     df = products.new_products(spark, sf0001)

@@ -70,7 +70,9 @@ def test_load_rules_split_measures_and_header_mismatch(spark):
                 (1, "PROD", "D2", "pg_sku_base_desc_txt#2"), (1, "PROD", "Price", "avg_price"),
                 (1, "PROD", "Extra", ""), (1, "FACT", "UPC", "upc_txt"),
                 (1, "FACT", "T1", "promo_type#1"), (1, "FACT", "T2", "promo_type#2")]
-    land = _landing(spark, files, lines, patterns, mappings, ["avg_price"])
+    # A mapped measure that the file lacks drops no row.
+    mappings += [(1, "PROD", "Gone", "acv_mm_val")]
+    land = _landing(spark, files, lines, patterns, mappings, ["avg_price", "acv_mm_val"])
     prod = parse_kind(land, "prod")
     rows = sorted(mapped_rows(prod, "prod").select(
         "run_id", "upc_txt", "pg_categ_txt", "pg_sku_base_desc_txt", "avg_price").collect())
