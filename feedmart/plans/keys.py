@@ -19,23 +19,29 @@ from feedmart.operators.members import new_members
 from feedmart.operators.numbering import number_rows
 from feedmart.operators.security import add_security_key, contracts_of, resolve_security_keys
 from feedmart.operators.selection import asc, desc, first_per_group
+from feedmart.plans.ledger import claimed
 from feedmart.plans.loading import load_kind
 from feedmart.plans.products import (NATURAL_KEY_SQL, NORMALIZED_DATE_SQL, STAGE_COLUMNS,
                                      latest_versions, parent_rows)
+from feedmart.sources.staging import exclusive, path_exists, read_current, replace_table
 from feedmart.sources.tables import read_table
 
 DIMENSION_KEYS = ["srce_sys_id", "prod_skid"]
 
 
 def assign_keys(pairs: DataFrame, registry: DataFrame, pair_cols: list[str], id_col: str,
-                registry_key: str = "key", registry_id: str | None = None) -> DataFrame:
+                registry_key: str = "key", registry_id: str | None = None,
+                taken: DataFrame | None = None) -> DataFrame:
     """Give each distinct pair an id: the registry's smallest id for the pair, else a new id
-    above the registry's largest, numbered in pair order. Adds ``newly_registered``."""
+    above the registry's largest, numbered in pair order. Adds ``newly_registered``. New ids also lie
+    above those of ``taken``, a table with the same id column."""
     registry_id = registry_id or id_col
     run_col, key_col = pair_cols
     reg = registry.groupBy(F.col("run_id").alias(run_col), F.col(registry_key).alias(key_col)).agg(
         F.min(registry_id).alias("_known"))
-    top = registry.agg(F.coalesce(F.max(registry_id), F.lit(0)).alias("_top"))
+    ids = registry.select(registry_id)
+    ids = ids if taken is None else ids.unionByName(taken.select(registry_id))
+    top = ids.agg(F.coalesce(F.max(registry_id), F.lit(0)).alias("_top"))
     known = pairs.join(reg, [run_col, key_col], "left")
     old = known.where(F.col("_known").isNotNull()).select(
         *pairs.columns, F.col("_known").alias(id_col), F.lit(False).alias("newly_registered"))
@@ -88,18 +94,11 @@ def publish_product_dim_at(spark: SparkSession, folder: str, dim_path: str, ledg
     ``ledger_path``: queue the claim, proceed only when the run heads it, write the upserted
     dimension, then release the claim (also when the write fails). A blocked
     run keeps its place in the queue."""
-    from feedmart.plans.ledger import acquire_claims_at, queue_claims_at, release_claims_at
-    from feedmart.sources.staging import path_exists, replace_table
-
-    queue_claims_at(spark, ledger_path, run_id, [dim_path])
-    acquire_claims_at(spark, ledger_path, run_id)
-    try:
-        current = (spark.read.parquet(dim_path) if path_exists(spark, dim_path)
+    with claimed(spark, ledger_path, run_id, [dim_path]):
+        current = (read_current(spark, dim_path) if path_exists(spark, dim_path)
                    else read_table(spark, folder, "prod_sdim"))
         replace_table(merge_upsert(current, publish_source(spark, folder), DIMENSION_KEYS),
                       dim_path)
-    finally:
-        release_claims_at(spark, ledger_path, run_id, [dim_path])
 
 
 def market_key_pairs(markets: DataFrame) -> DataFrame:
@@ -118,13 +117,14 @@ def assign_market_keys(spark: SparkSession, folder: str, registry: DataFrame | N
 
 def register_market_keys(spark: SparkSession, folder: str, registry_path: str) -> DataFrame:
     """Assign market keys against the registry at ``registry_path`` (created when missing) and
-    append the new (run, market) pairs; a replayed run registers nothing and gets the same ids."""
-    from feedmart.sources.staging import path_exists
-    registry = (spark.read.parquet(registry_path) if path_exists(spark, registry_path)
-                else spark.createDataFrame([], "mkt_skid bigint, run_id bigint, key string"))
+    append the new (run, market) pairs; a replayed run registers nothing and gets the same ids. A lock
+    file beside the registry makes jobs that register at once take turns."""
     pairs = market_key_pairs(load_kind(spark, folder, "mkt"))
-    assigned = assign_keys(pairs, registry, ["run_id", "extrn_mkt_id"], "mkt_skid").checkpoint()
-    register_new_keys(assigned, registry_path, id_col="mkt_skid", key_col="extrn_mkt_id")
+    with exclusive(spark, f"{registry_path.rstrip('/')}.lock", wait=3600):
+        registry = (spark.read.parquet(registry_path) if path_exists(spark, registry_path)
+                    else spark.createDataFrame([], "mkt_skid bigint, run_id bigint, key string"))
+        assigned = assign_keys(pairs, registry, ["run_id", "extrn_mkt_id"], "mkt_skid").checkpoint()
+        register_new_keys(assigned, registry_path, id_col="mkt_skid", key_col="extrn_mkt_id")
     return assigned.select("cntrt_id", "run_id", "extrn_mkt_id", "mkt_skid")
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from feedmart.operators.changes import update_where
 from feedmart.operators.ledger import live_claims, path_heads, queue_claims, release_claims, run_path_claims
 from feedmart.operators.numbering import number_within_groups
 from feedmart.session import ensure_checkpoint_dir
+from feedmart.sources.staging import exclusive
 from feedmart.sources.tables import read_table
 
 # Paths a product load writes, claimed before it starts.
@@ -245,18 +248,35 @@ def queue_claims_at(spark: SparkSession, ledger_path: str, run_id: int, paths: l
 
 
 def acquire_claims_at(spark: SparkSession, ledger_path: str, run_id: int) -> None:
-    """Append granted rows for the claims of ``run_id``; raise if another run heads or holds a path."""
-    claims = read_claims(spark, ledger_path)
-    mine = claim_decisions(claims).where(F.col("run_id") == run_id).first()
-    if mine is None or not mine.may_proceed:
-        raise ClaimBlockedError(
-            f"run {run_id} is blocked by run {mine.blocked_by if mine else 'unknown'}")
-    own = claims.where(F.col("run_id") == run_id)
-    held = claims.where((F.col("run_id") != run_id) & F.col("lock_sttus")).join(
-        own.select("lock_path").distinct(), "lock_path", "left_semi").first()
-    if held is not None:
-        raise ClaimBlockedError(f"run {run_id} is blocked by run {held.run_id}")
-    _append(own.withColumn("lock_sttus", F.lit(True)).distinct(), ledger_path)
+    """Append granted rows for the claims of ``run_id``; raise if another run heads or holds a path.
+
+    Checking and granting happen under a lock file, so of two runs that ask at once the second one
+    sees the first one's grant.
+    """
+    with exclusive(spark, f"{ledger_path.rstrip('/')}.lock"):
+        claims = read_claims(spark, ledger_path)
+        mine = claim_decisions(claims).where(F.col("run_id") == run_id).first()
+        if mine is None or not mine.may_proceed:
+            raise ClaimBlockedError(
+                f"run {run_id} is blocked by run {mine.blocked_by if mine else 'unknown'}")
+        own = claims.where(F.col("run_id") == run_id)
+        held = claims.where((F.col("run_id") != run_id) & F.col("lock_sttus")).join(
+            own.select("lock_path").distinct(), "lock_path", "left_semi").first()
+        if held is not None:
+            raise ClaimBlockedError(f"run {run_id} is blocked by run {held.run_id}")
+        _append(own.withColumn("lock_sttus", F.lit(True)).distinct(), ledger_path)
+
+
+@contextmanager
+def claimed(spark: SparkSession, ledger_path: str, run_id: int, paths: list[str]) -> Iterator[None]:
+    """Queue, acquire and in the end release the claims of ``run_id`` on ``paths``. A blocked run raises and
+    keeps its place in the queue."""
+    queue_claims_at(spark, ledger_path, run_id, paths)
+    acquire_claims_at(spark, ledger_path, run_id)
+    try:
+        yield
+    finally:
+        release_claims_at(spark, ledger_path, run_id, paths)
 
 
 def release_claims_at(spark: SparkSession, ledger_path: str, run_id: int, paths: list[str]) -> None:

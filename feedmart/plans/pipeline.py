@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.security import contracts_of, resolve_security_keys
 from feedmart.plans.keys import rebuild_dimension, register_new_keys, run_states
-from feedmart.plans.ledger import acquire_claims_at, queue_claims_at, read_claims, release_claims_at
+from feedmart.plans.ledger import claimed, read_claims
 from feedmart.plans.loading import landed_runs, mapped_rows, parse_runs
 from feedmart.plans.products import STAGE_COLUMNS
 from feedmart.session import scratch_path
 from feedmart.sources.delivery import Landing
-from feedmart.sources.staging import path_exists, replace_table, write_runs
+from feedmart.sources.staging import path_exists, read_current, replace_table, write_runs
 from feedmart.sources.tables import read_table
 
 
@@ -41,17 +41,13 @@ def publish_staged(spark: SparkSession, folder: str, stage: DataFrame, work: str
     """Publish the new products of ``stage`` to the tables in ``work`` under claims; returns the new
     dimension. A blocked job keeps its place in the queue."""
     dim_path, registry_path, ledger_path = (f"{work}/{n}" for n in ("prod_sdim", "prod_skid_seq", "run_lock"))
-    queue_claims_at(spark, ledger_path, job_run_id, [dim_path, registry_path])
-    acquire_claims_at(spark, ledger_path, job_run_id)
-    try:
+    with claimed(spark, ledger_path, job_run_id, [dim_path, registry_path]):
         keys = resolve_security_keys(contracts_of(stage, read_table(spark, folder, "contract")),
                                      read_table(spark, folder, "secure_key_lkp"))
-        dim, assigned = rebuild_dimension(stage, spark.read.parquet(dim_path), spark.read.parquet(registry_path), keys)
+        dim, assigned = rebuild_dimension(stage, read_current(spark, dim_path), spark.read.parquet(registry_path), keys)
         register_new_keys(assigned.checkpoint(eager=True), registry_path)
         replace_table(dim, dim_path)
-    finally:
-        release_claims_at(spark, ledger_path, job_run_id, [dim_path, registry_path])
-    return spark.read.parquet(dim_path)
+    return read_current(spark, dim_path)
 
 
 def run_product_load(spark: SparkSession, folder: str, work_dir: str, job_run_id: int | None = None,
@@ -80,7 +76,7 @@ def restart_runs_at(spark: SparkSession, folder: str, work_dir: str, job_run_id:
     work = work_dir.rstrip("/")
     open_work_folder(spark, folder, work)
     stage = read_table(spark, folder, "prod_stage")
-    states = run_states(stage, spark.read.parquet(f"{work}/prod_skid_seq"), spark.read.parquet(f"{work}/prod_sdim"),
+    states = run_states(stage, spark.read.parquet(f"{work}/prod_skid_seq"), read_current(spark, f"{work}/prod_sdim"),
                         read_claims(spark, f"{work}/run_lock"))
     left = states.where(F.col("state") != "published").select("run_id").checkpoint()
     return publish_staged(spark, folder, stage.join(left, "run_id", "left_semi"), work,

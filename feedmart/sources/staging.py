@@ -2,19 +2,25 @@
 
 Staged rows are written as parquet partitioned by contract and run, with a dynamic partition
 overwrite, so re-staging a run replaces only that run's folder. Parquet tables cannot be changed in
-place, so a changed table is written to a new folder first and then copied over the old one.
+place, so a changed table is written as a new version beside the old one.
 """
 
 from __future__ import annotations
 
+import os
+import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.session import scratch_path
 
+VERSION_PREFIX = "version-"
+
 
 def write_runs(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("cntrt_id", "run_id"),
                runs: DataFrame | None = None, single_files: bool = False) -> None:
@@ -81,16 +87,78 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the finished versions of the table at ``path``, oldest first."""
+    fs, folder, _ = _fs(spark, path)
+    if not fs.exists(folder):
+        return []
+    names = (status.getPath().getName() for status in fs.listStatus(folder))
+    return sorted(name for name in names if name.startswith(VERSION_PREFIX))
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path``: its latest version, or the plain parquet folder before its first replacement."""
+    versions = _versions(spark, path)
+    return spark.read.parquet(f"{path.rstrip('/')}/{versions[-1]}" if versions else path)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the new content of the parquet table at ``path``.
+    """Make ``df`` the new content of the table at ``path``, which ``read_current`` then serves.
 
-    ``df`` may read ``path`` itself, so its rows are first written to a new sibling folder that
-    this call creates; that copy then overwrites ``path`` and the sibling folder is removed. One
-    writer per table is assumed (the claim ledger orders runs).
+    Rows are written once, to a folder that no reader looks at; a single rename makes it the latest
+    version. A job that stops before leaves the table as it was, and ``df`` may read the table itself.
+    Earlier versions stay until their owner clears them. One writer per table is assumed (the claim
+    ledger orders runs); a second one at the same time fails.
     """
-    spark = df.sparkSession
-    staged = f"{path.rstrip('/')}.__new_{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-    fs, _, jvm = _fs(spark, staged)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staged), True)
+    spark, root = df.sparkSession, path.rstrip("/")
+    versions = _versions(spark, path)
+    number = int(versions[-1][len(VERSION_PREFIX):]) + 1 if versions else 1
+    unfinished, final = f"{root}/_new-{uuid.uuid4().hex}", f"{root}/{VERSION_PREFIX}{number:012d}"
+    df.write.parquet(unfinished)
+    with exclusive(spark, f"{root}/_switch"):
+        fs, new, jvm = _fs(spark, unfinished)
+        if path_exists(spark, final) or not fs.rename(new, jvm.org.apache.hadoop.fs.Path(final)):
+            raise LockedError(f"another job replaced {path} at the same time")
+
+
+class LockedError(RuntimeError):
+    """Another job holds a lock file or has just replaced the same table."""
+
+
+@contextmanager
+def exclusive(spark: SparkSession, lock_path: str, wait: float = 60.0) -> Iterator[None]:
+    """Hold the lock file ``lock_path`` for the length of a ``with`` block.
+
+    Creating the file fails if it exists, in one step, so two jobs never hold it at once. A second job
+    waits ``wait`` seconds and then raises. A job that is killed inside leaves its file: delete it by hand
+    once no job is running.
+    """
+    fs, path, _ = _fs(spark, lock_path)
+    deadline = time.monotonic() + wait
+    while not _create_new(fs, path):
+        if time.monotonic() >= deadline:
+            raise LockedError(f"{lock_path} is held by another job")
+        time.sleep(0.1)
+    try:
+        yield
+    finally:
+        fs.delete(path, False)
+
+
+def _create_new(fs, path) -> bool:
+    if fs.getUri().getScheme() == "file":
+        # Hadoop looks and then creates on local and mounted disks, which isn't one step.
+        name = path.toUri().getPath()
+        os.makedirs(os.path.dirname(name), exist_ok=True)
+        try:
+            os.close(os.open(name, os.O_CREAT | os.O_EXCL | os.O_WRONLY))
+        except FileExistsError:
+            return False
+        return True
+    try:
+        fs.create(path, False).close()
+    except Py4JJavaError as error:
+        if "AlreadyExists" in str(error.java_exception):
+            return False
+        raise
+    return True

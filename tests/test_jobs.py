@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmart.plans import deliveries, keys, loading, pipeline, products
 from feedmart.operators.security import resolve_security_keys
+from feedmart.sources.staging import read_current
 from feedmart.sources.tables import read_table
 from feedmart.streaming import deliveries as streams
 from tests.compare import assert_same, duckdb_rows
@@ -270,7 +271,7 @@ def test_publish_under_claim_writes_and_releases(spark, sf0001):
     read_table(spark, sf0001, "run_lock").limit(0).write.parquet(ledger_path)
     keys.publish_product_dim_at(spark, sf0001, dim_path, ledger_path, run_id=5)
     assert ledger.read_claims(spark, ledger_path).count() == 0
-    assert_same(spark.read.parquet(dim_path), sf0001, keys.PUBLISH_PRODUCT_DIM_SQL)
+    assert_same(read_current(spark, dim_path), sf0001, keys.PUBLISH_PRODUCT_DIM_SQL)
     # A run already heading the path blocks the next one, which keeps its place in the queue.
     ledger.queue_claims_at(spark, ledger_path, 4, [dim_path])
     with pytest.raises(ledger.ClaimBlockedError):

@@ -8,7 +8,7 @@ import pytest
 
 from feedmart.sources.archives import UnsafeMemberError, member_path, read_archive_lines
 from feedmart.sources.jdbc import jdbc_options, partition_options
-from feedmart.sources.staging import replace_table
+from feedmart.sources.staging import exclusive, LockedError, read_current, replace_table
 
 
 def _zip(folder, name, members):
@@ -71,10 +71,31 @@ def test_replace_table_reads_itself(spark):
     spark.createDataFrame([(1,), (2,)], "a bigint").write.parquet(path)
     current = spark.read.parquet(path)
     replace_table(current.where("a > 1").union(spark.createDataFrame([(3,)], "a bigint")), path)
-    assert sorted(r.a for r in spark.read.parquet(path).collect()) == [2, 3]
+    assert sorted(r.a for r in read_current(spark, path).collect()) == [2, 3]
+    replace_table(read_current(spark, path).where("a = 3"), path)
+    assert [r.a for r in read_current(spark, path).collect()] == [3]
     assert sorted(os.listdir(os.path.dirname(path))) == ["t"]
 
 
+def test_an_interrupted_write_leaves_the_table_readable(spark):
+    path = os.path.join(tempfile.mkdtemp(), "t")
+    replace_table(spark.createDataFrame([(1,)], "a bigint"), path)
+    broken = spark.createDataFrame([(2,), (3,)], "a bigint").selectExpr("if(a = 3, raise_error('stopped'), a) as a")
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(broken, path)
+    assert [r.a for r in read_current(spark, path).collect()] == [1]
+
+
+def test_one_job_at_a_time_holds_a_lock(spark):
+    lock = os.path.join(tempfile.mkdtemp(), "new", "lock")
+    with exclusive(spark, lock):
+        with pytest.raises(LockedError):
+            with exclusive(spark, lock, wait=0):
+                pass
+    with exclusive(spark, lock, wait=0):
+        pass
+
+
 def test_landing_folder_reads_files_with_line_numbers(spark):
     import gzip
     from feedmart.sources.landing import landing_lines, landing_listing
