@@ -1,9 +1,9 @@
 """Landed zip, gzip and plain files unpacked on the executors.
 
 Archives arrive as rows with their bytes. The task that holds one reads each member as a stream and
-returns its lines in pieces, so a member never has to fit memory as text. The result has the form
-of the landing tables: listing columns and numbered lines. Members whose path would leave the
-archive's folder are rejected, and an unreadable archive fails the job.
+returns its lines in pieces, so a member never has to fit memory as text. Members may be gzipped or be
+archives themselves. The result has the form of the landing tables: listing columns and numbered lines.
+Members whose path would leave the archive's folder are rejected, and an unreadable archive fails the job.
 """
 
 from __future__ import annotations
@@ -33,12 +33,12 @@ class UnsafeMemberError(ValueError):
 
 
 def member_path(root: str, archive_name: str, member: str) -> str:
-    """Landing path of a member: ``<root>/<archive stem>/<member>``; unsafe names raise."""
-    norm = posixpath.normpath(member.replace("\\", "/"))
-    if member.startswith("/") or norm == ".." or norm.startswith("../"):
+    """Landing path of a member: ``<root>/<archive stem>/<member>``, with the member's name as it is; names
+    that lead out of the archive's folder raise."""
+    if member.startswith(("/", "\\")) or ".." in member.replace("\\", "/").split("/"):
         raise UnsafeMemberError(f"unsafe member {member!r} in {archive_name}")
     stem = archive_name.rsplit(".", 1)[0]
-    return f"{root.rstrip('/')}/{stem}/{norm}" if root else f"{stem}/{norm}"
+    return f"{root.rstrip('/')}/{stem}/{member}" if root else f"{stem}/{member}"
 
 
 class UnreadableFileError(ValueError):
@@ -64,27 +64,35 @@ def _file_rows(listing: dict, stream: BinaryIO | None, encoding: str) -> Iterato
         yield pd.DataFrame({**{k: [v] for k, v in listing.items()}, "line_no": pd.array([None], "Int64"), "line": [None]})
 
 
+def _members(path: str, listing: dict, stream: BinaryIO, encoding: str) -> Iterator[pd.DataFrame]:
+    """A file's rows, and those of its members if it is an archive, at any depth.
+
+    ``path`` is the file's landing path; a gzipped file keeps its name and gives its plain lines.
+    """
+    own = {"file_path": path, **listing}
+    if not path.lower().endswith(".zip"):
+        yield from _file_rows(own, gzip.open(stream) if path.endswith(".gz") else stream, encoding)
+        return
+    yield from _file_rows(own, None, encoding)
+    root, name = posixpath.split(path)
+    with zipfile.ZipFile(stream) as archive:
+        for info in archive.infolist():
+            if info.is_dir():
+                continue
+            inner = member_path(root, name, info.filename)
+            member = {"file_name": posixpath.basename(inner), "archive_name": name, "size_bytes": info.file_size,
+                      "landed_ts": listing["landed_ts"]}
+            with archive.open(info) as held:
+                yield from _members(inner, member, held, encoding)
+
+
 def _unpack(batches: Iterable[pd.DataFrame], root: str, encoding: str) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for name, content, landed in zip(batch["file_name"], batch["content"], batch["landed_ts"]):
-            base = {"file_name": posixpath.basename(name), "archive_name": None, "size_bytes": len(content),
-                    "landed_ts": landed}
-            own = {"file_path": f"{root}/{name}" if root else name, **base}
+            listing = {"file_name": posixpath.basename(name), "archive_name": None, "size_bytes": len(content),
+                       "landed_ts": landed}
             try:
-                if not name.lower().endswith(".zip"):
-                    data = io.BytesIO(content)
-                    yield from _file_rows(own, gzip.open(data) if name.endswith(".gz") else data, encoding)
-                    continue
-                yield from _file_rows(own, None, encoding)
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    for info in archive.infolist():
-                        if info.is_dir():
-                            continue
-                        path = member_path(root, name, info.filename)
-                        member = {"file_path": path, "file_name": posixpath.basename(path), "archive_name": name,
-                                  "size_bytes": info.file_size, "landed_ts": landed}
-                        with archive.open(info) as stream:
-                            yield from _file_rows(member, stream, encoding)
+                yield from _members(f"{root}/{name}" if root else name, listing, io.BytesIO(content), encoding)
             except (zipfile.BadZipFile, EOFError, zlib.error, gzip.BadGzipFile) as error:
                 raise UnreadableFileError(f"cannot unpack {name}: {error}") from error
 
@@ -92,7 +100,8 @@ def _unpack(batches: Iterable[pd.DataFrame], root: str, encoding: str) -> Iterat
 def unpack_files(files: DataFrame, root: str = "WORK", encoding: str = "utf-8") -> DataFrame:
     """Unpack ``files`` (``file_name``, ``content``, ``landed_ts``): a row per file and line.
 
-    Archives and empty files have one row without a line. Members lie under ``<root>/<archive stem>/``.
+    Archives and empty files have one row without a line. Members lie under ``<root>/<archive stem>/``, those
+    of an archive within an archive one folder deeper.
     """
     return files.select("file_name", "content", "landed_ts").mapInPandas(
         lambda it: _unpack(it, root, encoding), UNPACKED_SCHEMA)

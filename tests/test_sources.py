@@ -1,12 +1,15 @@
 """Sources: zip archives read on executors, JDBC options, table replacement (made-up inputs)."""
 
+import datetime as dt
+import gzip
+import io
 import os
 import tempfile
 import zipfile
 
 import pytest
 
-from feedmart.sources.archives import UnsafeMemberError, member_path, read_archive_lines
+from feedmart.sources.archives import UnsafeMemberError, member_path, read_archive_lines, unpack_files
 from feedmart.sources.jdbc import jdbc_options, partition_options
 from feedmart.sources.staging import exclusive, LockedError, read_current, replace_table
 
@@ -41,7 +44,7 @@ def test_archive_members_become_lines(spark):
 def test_archive_errors(spark):
     with pytest.raises(UnsafeMemberError):
         member_path("WORK", "x.zip", "../../etc/passwd")
-    assert member_path("WORK", "x.zip", "a/./b.csv") == "WORK/x/a/b.csv"
+    assert member_path("WORK", "x.zip", "a/./b.csv") == "WORK/x/a/./b.csv"
     empty = tempfile.mkdtemp(prefix="feedmart-zip-")
     with pytest.raises(Exception):
         read_archive_lines(spark, empty)
@@ -66,6 +69,22 @@ def test_jdbc_options():
         partition_options("c", 5, 1, 2)
 
 
+def test_members_may_be_gzipped_or_archives(spark):
+    inner, outer = io.BytesIO(), io.BytesIO()
+    with zipfile.ZipFile(inner, "w") as archive:
+        archive.writestr("deep.csv.gz", gzip.compress(b"d\n"))
+    with zipfile.ZipFile(outer, "w") as archive:
+        archive.writestr("./a.csv.gz", gzip.compress(b"h\r\n1\n"))
+        archive.writestr("sub/in.ZIP", inner.getvalue())
+    files = spark.createDataFrame([("run 1.zip", bytearray(outer.getvalue()), dt.datetime(2024, 1, 1))],
+                                  "file_name string, content binary, landed_ts timestamp")
+    rows = unpack_files(files).select("file_path", "archive_name", "line_no", "line").collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted([
+        ("WORK/run 1.zip", None, None, None), ("WORK/run 1/./a.csv.gz", "run 1.zip", 1, "h"),
+        ("WORK/run 1/./a.csv.gz", "run 1.zip", 2, "1"), ("WORK/run 1/sub/in.ZIP", "run 1.zip", None, None),
+        ("WORK/run 1/sub/in/deep.csv.gz", "in.ZIP", 1, "d")], key=repr)
+
+
 def test_replace_table_reads_itself(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="feedmart-tbl-"), "t")
     spark.createDataFrame([(1,), (2,)], "a bigint").write.parquet(path)
@@ -97,7 +116,6 @@ def test_one_job_at_a_time_holds_a_lock(spark):
 
 
 def test_landing_folder_reads_files_with_line_numbers(spark):
-    import gzip
     from feedmart.sources.landing import landing_lines, landing_listing
     root = os.path.join(tempfile.mkdtemp(prefix="feedmart-landing-"), "WORK")
     os.makedirs(root)
@@ -160,7 +178,6 @@ def test_file_names_meet_every_pattern_prefix(spark):
 
 def test_unpacked_files_keep_odd_lines(spark):
     import datetime as dt
-    import gzip
     import io
     import zipfile
 
