@@ -1,10 +1,10 @@
 """Best-fit packing of tokenised documents into training sequences.
 
 A document's tokens and an end token are cut into pieces of at most one sequence; only the first
-piece can be shorter. Each partition packs its own pieces by decreasing length: a segment tree over
-the remaining capacities finds the fullest open sequence that still has room in logarithmic time. A
-partition leaves about one sequence unfilled, so stored files are read together until partitions hold
-about PARTITION_PIECES pieces. Token ids are written once and never shuffled.
+piece can be shorter. Each task packs the pieces of its own documents, as many at a time as
+BUFFER_TOKENS allows, by decreasing length: a segment tree over the remaining capacities finds the
+fullest open sequence that still has room in logarithmic time. Every such group of thousands of
+sequences leaves about one unfilled. Token ids are made where they are packed and never shuffled.
 """
 
 from __future__ import annotations
@@ -13,17 +13,23 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from feedmart.llm.tables import documents, stored, text_blocks
+from feedmart.llm.tables import documents, text_blocks
 from feedmart.llm.tokens import encoder, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
-PARTITION_PIECES = 20_000
+#: Tokens that a task packs together, which bounds its memory; every piece counts for PIECE_TOKENS more.
+BUFFER_TOKENS = 1 << 24
+PIECE_TOKENS = 64
+#: Text that a task reads at least, where there is as much; each task leaves a sequence unfilled.
+PARTITION_BYTES = 16 << 20
+#: Pieces in one batch of results.
+BATCH_PIECES = 1024
 
 
 def _cut(path: str, limit: int, end_token: int):
@@ -48,6 +54,11 @@ def _cut(path: str, limit: int, end_token: int):
     return cut
 
 
+def _piece_schema(docs: DataFrame) -> str:
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return f"doc_id {kind}, piece int, start bigint, length bigint, ids binary"
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS,
                  end_token: int = END_TOKEN) -> DataFrame:
     """Cut each document's tokens into pieces of at most ``limit``.
@@ -57,10 +68,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS,
     ``piece`` (from 0), ``start`` (tokens before it), ``length`` and ``ids`` (little-endian unsigned
     32-bit token ids). Rows that share a doc_id are cut separately.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        _cut(tokenizer, limit, end_token),
-        f"doc_id {kind}, piece int, start bigint, length bigint, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(_cut(tokenizer, limit, end_token), _piece_schema(docs))
 
 
 class OpenSequences:
@@ -96,49 +104,64 @@ class OpenSequences:
         return remaining, self.open[remaining].pop()
 
 
+def _place(lengths: list[int], capacity: int, sequence: int) -> tuple[list[int], list[int], int]:
+    """The sequence and offset of pieces sorted by falling length, and the next free sequence number."""
+    bins, places, offsets = OpenSequences(capacity), [], []
+    for length in lengths:
+        found = bins.take_tightest(length) if length < capacity else None
+        if found is None:
+            found = capacity, sequence
+            sequence += 1
+        remaining, place = found
+        places.append(place)
+        offsets.append(capacity - remaining)
+        if remaining > length:
+            bins.add(remaining - length, place)
+    return places, offsets, sequence
+
+
+def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches of pieces put together up to the size that is packed at a time."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += pc.sum(batch.column("length")).as_py() + PIECE_TOKENS * batch.num_rows
+        if size >= BUFFER_TOKENS:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _pack(capacity: int):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 40
-        bins = OpenSequences(capacity)
-        for batch in batches:
-            places, offsets = [], []
-            for length in batch.column("length").to_pylist():
-                found = bins.take_tightest(length) if length < capacity else None
-                if found is None:
-                    found = capacity, sequence
-                    sequence += 1
-                remaining, place = found
-                places.append(place)
-                offsets.append(capacity - remaining)
-                if remaining > length:
-                    bins.add(remaining - length, place)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(places, pa.int64()), pa.array(offsets, pa.int64())],
-                [*batch.schema.names, "sequence_id", "offset"])
+        for group in _groups(batch for batch in batches if batch.num_rows):
+            order = np.argsort(-group.column("length").to_numpy(), kind="stable")
+            lengths = group.column("length").to_numpy()[order].tolist()
+            places, offsets, sequence = _place(lengths, capacity, sequence)
+            for start in range(0, len(order), BATCH_PIECES):
+                part = slice(start, start + BATCH_PIECES)
+                rows = group.take(pa.array(order[part])).combine_chunks().to_batches()[0]
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(places[part], pa.int64()), pa.array(offsets[part], pa.int64())],
+                    [*rows.schema.names, "sequence_id", "offset"])
     return pack
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Place pieces of 1 to ``capacity`` tokens in as few sequences as best-fit decreasing finds.
-
-    ``pieces`` needs ``doc_id``, ``piece``, ``start`` and ``length`` and is read twice, so it should be
-    a stored table; all its columns stay. Pieces keep to the partitions that they are read in. Adds
-    ``sequence_id`` and ``offset`` (tokens before the piece in its sequence; sequences have no gaps).
-    """
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
-                           T.StructField("offset", T.LongType())])
-    order = [F.desc("length"), "doc_id", "piece", "start"]
-    return (pieces.coalesce(max(1, pieces.count() // PARTITION_PIECES)).sortWithinPartitions(*order)
-            .mapInArrow(_pack(capacity), schema))
-
-
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
+                   end_token: int = END_TOKEN) -> DataFrame:
     """Tokenise documents and give every piece, with its token ids, a sequence and an offset.
 
-    The ids of a sequence's pieces, joined by offset, are the sequence. Columns of ``docs`` other than
-    ``doc_id`` and ``text`` are left out.
+    Returns the columns of ``token_pieces``, ``sequence_id`` and ``offset`` (tokens before the piece in
+    its sequence; sequences have no gaps). The ids of a sequence's pieces, joined by offset, are the
+    sequence. Columns of ``docs`` other than ``doc_id`` and ``text`` are left out. ``docs`` is read twice,
+    first for the size of its texts; small partitions are then read together.
     """
-    return pack_pieces(stored(token_pieces(docs, tokenizer, capacity), "pieces", "zstd"), capacity)
+    cut, pack = _cut(tokenizer, capacity, end_token), _pack(capacity)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return docs.select("doc_id", "text").coalesce(size // PARTITION_BYTES + 1).mapInArrow(
+        lambda batches: pack(cut(batches)), f"{_piece_schema(docs)}, sequence_id bigint, offset bigint")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from feedmart.llm.decontamination import contamination, find_passages, positional_index
 from feedmart.llm.language_model import log_rising, score_texts
-from feedmart.llm.packing import OpenSequences, pack_documents, pack_pieces, token_pieces
+from feedmart.llm.packing import OpenSequences, pack_documents, token_pieces
 from feedmart.llm.tokens import Encoder, tokenizer_path
 from feedmart.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, find_words, shingle_hashes
 
