@@ -20,6 +20,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def real_date(c: Column | str) -> Column:
+    """The text as a date if it is a real one written y-M-d, with spaces around it at most; else NULL."""
+    t = F.trim(_col(c))
+    return F.when(t.rlike(_YMD), F.try_to_date(t, "y-M-d"))
+
+
 def normalize_date(c: Column | str, sentinel: str = NOT_APPLICABLE,
                    sentinel_date: str = NOT_APPLICABLE_DATE) -> Column:
     """Trim; the exact sentinel becomes ``sentinel_date``; a real y-M-d date becomes yyyy-MM-dd.

@@ -20,13 +20,13 @@ PRODUCT_ATTRIBUTES = ["pg_brand_txt", "pg_conc_txt", "pg_grp_size_txt", "pg_mfgr
                       "pg_sku_num_txt", "pg_sub_brand_txt", "pg_sub_mfgr_txt"]
 PRODUCT_COLUMNS = ["upc_txt", "pg_categ_txt", "pg_super_categ_txt", "last_sellg_txt",
                    *PRODUCT_ATTRIBUTES]
+FACT_MEASURES = ["sales_val", "sales_units", "sales_vol", "promo_sales_val", "distrib_pct"]
 KIND_COLUMNS: dict[str, list[str]] = {
     "prod": [*PRODUCT_COLUMNS, "avg_price"],
     "mkt": ["extrn_mkt_id", "mkt_name", "mkt_lvl_txt", "mkt_chnl_txt", "mkt_regn_txt",
             "acv_mm_val"],
     "time": ["extrn_time_id", "period_end_date", "period_type", "period_desc"],
-    "fact": ["extrn_mkt_id", "upc_txt", "extrn_time_id", "sales_val", "sales_units", "sales_vol",
-             "promo_sales_val", "distrib_pct", "promo_type"],
+    "fact": ["extrn_mkt_id", "upc_txt", "extrn_time_id", *FACT_MEASURES, "promo_type"],
 }
 SPLIT_SEPARATOR = ":"
 
