@@ -140,6 +140,16 @@ def test_language_model_scores(spark):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_language_model_scores_depend_on_word_order(spark):
+    cycle = "one two three four five six seven eight nine ten".split()
+    texts = [" ".join(cycle[(k + i) % 10] for i in range(30)) for k in range(10)] * 20
+    held = [" ".join(cycle), " ".join(reversed(cycle)), " ".join(sorted(cycle))]
+    docs = spark.createDataFrame(list(enumerate(texts + held)), "doc_id bigint, text string")
+    found = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < len(texts)).collect()}
+    forward, backward, mixed = (found[len(texts) + i] for i in range(3))
+    assert forward > backward + 3 and forward > mixed + 3
+
+
 def test_log_rising_is_a_product():
     x, n = np.array([0.3, 2.0, 1e-9, 5.0]), np.array([4, 1, 2, 0])
     assert log_rising(x, n) == pytest.approx(np.log10([0.3 * 1.3 * 2.3 * 3.3, 2.0, 1e-9 * (1 + 1e-9), 1.0]), abs=1e-8)
