@@ -17,7 +17,7 @@ from feedmart.operators.members import new_members
 from feedmart.operators.rollup import unanimous_rollup
 from feedmart.operators.schema import conform_schema
 from feedmart.operators.selection import asc, desc, first_per_group
-from feedmart.sources.staging import write_runs
+from feedmart.sources.staging import write_run_files
 from feedmart.sources.tables import read_table
 
 STAGE_COLUMNS = ["run_id", "srce_sys_id", "cntrt_id", *PRODUCT_COLUMNS]
@@ -75,7 +75,7 @@ def export_new_products(df: DataFrame, out: str, runs: DataFrame | None = None)
     ``runs`` (``run_id``) names all runs that were searched: one that has no new products now, but was
     exported before, is left with an empty export.
     """
-    write_runs(df, out, ("run_id",), runs, single_files=True)
+    write_run_files(df, out, runs)
 
 
 def latest_product_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmart.sources.archives import UnsafeMemberError, member_path, read_archive_lines, unpack_files
 from feedmart.sources.jdbc import jdbc_options, partition_options
@@ -167,6 +168,19 @@ def test_export_single_file_and_staged_runs(spark):
     assert [r.v for r in read_runs(spark, staged).collect()] == ["b"]
 
 
+def test_staged_runs_share_files(spark):
+    from feedmart.sources.staging import read_runs, write_runs
+    staged = os.path.join(tempfile.mkdtemp(prefix="feedmart-stage-"), "staged")
+    df = spark.range(300).selectExpr("id % 3 as cntrt_id", "id + 5000 as run_id", "cast(id as string) as v")
+    write_runs(df, staged)
+    files = [f for _, _, names in os.walk(staged) for f in names if f.endswith(".parquet")]
+    assert len(files) < 10
+    # Two runs are staged again, one of them without rows; all others keep theirs.
+    write_runs(df.where("run_id = 5007").withColumn("v", F.lit("new")), staged, df.where("run_id in (5007, 5008)"))
+    rows = {r.run_id: r.v for r in read_runs(spark, staged).collect()}
+    assert rows == {5000 + i: "new" if i == 7 else str(i) for i in range(300) if i != 8}
+
+
 def test_file_names_meet_every_pattern_prefix(spark):
     from feedmart.sources.delivery import match_prefix
     files = spark.createDataFrame([("7_x.csv",), ("a12.csv",), ("ab3.csv",), ("b.csv",)], "file_name string")
