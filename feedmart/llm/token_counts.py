@@ -30,10 +30,10 @@ def count_tokens(docs: DataFrame, tokenizers: dict[str, str]) -> DataFrame:
         for block in text_blocks(batches):
             texts = block.column("text").to_pylist()
             for name, path in tokenizers.items():
-                ids = encoder(path).ids
+                count_ids = encoder(path).count
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id"), block.column("source"), block.column("lang"),
-                     pa.array([name] * len(texts)), pa.array([len(ids(t)) if t else 0 for t in texts], pa.int64())],
+                     pa.array([name] * len(texts)), pa.array([count_ids(t) if t else 0 for t in texts], pa.int64())],
                     ["doc_id", *KEYS, "tokens"])
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "source", "lang", "text").mapInArrow(

@@ -21,8 +21,9 @@ from feedmart.operators.security import add_security_key, contracts_of, resolve_
 from feedmart.operators.selection import asc, desc, first_per_group
 from feedmart.plans.ledger import claimed
 from feedmart.plans.loading import load_kind
-from feedmart.plans.products import (NATURAL_KEY_SQL, NORMALIZED_DATE_SQL, STAGE_COLUMNS,
+from feedmart.plans.products import (NATURAL_KEY_SQL, NORMALIZED_DATE_SQL, STAGE_COLUMNS, VERSION_KEYS,
                                      latest_versions, parent_rows)
+from feedmart.session import ensure_checkpoint_dir
 from feedmart.sources.staging import exclusive, path_exists, read_current, replace_table
 from feedmart.sources.tables import read_table
 
@@ -172,11 +173,15 @@ def replay_new_products(stage: DataFrame, dim: DataFrame) -> DataFrame:
     A key is new in run R when the dimension's system partition lacks it and no earlier run of
     the same system delivered it, so one pass (first occurrence per key) replaces the sequential
     replay. A UPC-less leaf and its parent share a key; the parent is kept.
+
+    Rows are spread over as many tasks as ``spark.sql.shuffle.partitions`` says, also when there are few:
+    each task sorts whole product rows several times, which takes many times their stored size.
     """
-    leaves = latest_versions(stage).withColumn("_parent", F.lit(False))
+    tasks = int(stage.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leaves = latest_versions(stage.repartition(tasks, *VERSION_KEYS)).withColumn("_parent", F.lit(False))
     parents = parent_rows(leaves.drop("_parent")).withColumn("_parent", F.lit(True))
     keyed = leaves.unionByName(parents, allowMissingColumns=True).withColumn(
-        "extrn_prod_id", natural_key())
+        "extrn_prod_id", natural_key()).repartition(tasks, "srce_sys_id", "extrn_prod_id")
     fresh = new_members(keyed, dim)
     firsts = fresh.groupBy("srce_sys_id", "extrn_prod_id").agg(F.min("run_id").alias("_first"))
     fresh = fresh.join(firsts, ["srce_sys_id", "extrn_prod_id"]).where(
@@ -190,7 +195,8 @@ def replay_new_products(stage: DataFrame, dim: DataFrame) -> DataFrame:
 def rebuild_dimension(stage: DataFrame, dim: DataFrame, registry: DataFrame,
                       keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(new dimension, assigned keys) after replaying ``stage`` against ``dim``."""
-    fresh = replay_new_products(stage, dim)
+    ensure_checkpoint_dir(stage.sparkSession)
+    fresh = replay_new_products(stage, dim).checkpoint()  # read for the keys, the registry and the dimension
     pairs = fresh.select("run_id", "extrn_prod_id").distinct()
     assigned = assign_keys(pairs, registry, ["run_id", "extrn_prod_id"], "prod_skid")
     keyed = fresh.join(assigned, ["run_id", "extrn_prod_id"])

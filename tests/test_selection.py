@@ -81,3 +81,16 @@ def test_load_rules_split_measures_and_header_mismatch(spark):
     assert rejected == [(2, "files of the run have different header lists")]
     fact = mapped_rows(parse_kind(land, "fact"), "fact").orderBy("line_no").collect()
     assert [(r.line_no, r.upc_txt, r.promo_type) for r in fact] == [(2, "u1", "b"), (3, "u1", "b")]
+
+
+def test_first_per_group_carries_sort_columns_once(spark, capsys):
+    from feedmart.operators.selection import asc, desc, first_per_group
+    df = spark.createDataFrame([(1, 2, "b", {"x": 1}), (1, 2, "a", {"x": 2}), (1, 1, None, {"x": 3})],
+                               "k int, n int, v string, m map<string, int>")
+    order = [desc("n"), asc("v")]
+    kept = first_per_group(df, ["k"], order, ["v", "k", "n"])
+    assert kept.columns == ["v", "k", "n"] and [tuple(r) for r in kept.collect()] == [("a", 1, 2)]
+    kept.explain()
+    assert "min_by" not in capsys.readouterr().out
+    # Maps have no order, but can be carried along.
+    assert first_per_group(df, ["k"], order).first().m == {"x": 2}
