@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.dates import date_class, normalize_date
 from feedmart.functions.keys import natural_key, parent_key
 from feedmart.functions.kinds import kind_list, kinds_of
-from feedmart.functions.text import raw_fields, split_fields, strip_space
+from feedmart.functions.text import raw_fields, split_fields, strip_space, unquote
 
 
 def test_split_fields_quotes_empties_and_delimiters(spark):
@@ -33,6 +33,15 @@ def test_split_fields_quotes_empties_and_delimiters(spark):
     assert counts == [4, 2, 1, 3, 2, 3, 2]
 
 
+def test_unquoted_lines_split_like_quoted_ones(spark):
+    lines = [(d.join(parts), d) for d in (",", "|", "\t", ";", "^", "\\", "x", "~|~", "~~") for parts in (
+        ["a", "", "b.c", ""], ["", "", ""], ["~", "|~", "é$"], ["one"], [""])]
+    df = spark.createDataFrame(lines, "line string, d string")
+    by_regex = F.transform(raw_fields("line", "d"), unquote)
+    rows = df.select("line", "d", split_fields("line", "d").alias("f"), by_regex.alias("r")).collect()
+    assert [(r.line, r.d, r.f) for r in rows] == [(r.line, r.d, r.r) for r in rows]
+
+
 def test_strip_space(spark):
     df = spark.createDataFrame([(" a b\t",), ("x",), (None,)], "s string")
     assert [r.t for r in df.select(strip_space("s").alias("t")).collect()] == ["a b", "x", None]

@@ -218,3 +218,11 @@ def test_mapping_fan_out_and_split_parts(spark):
     fact = line.select(slot_value(F.col("slot_pg_sku_base_desc_txt"), F.col("fields"), False, 2)
                        .alias("v")).first().v
     assert fact == "left"
+
+
+def test_columns_that_no_file_splits_are_plain_lookups(spark):
+    line = spark.sql("SELECT named_struct('is_split', false, 'positions', array(2)) AS slot, array('a', 'b') AS fields, "
+                     "CAST(NULL AS STRUCT<is_split: BOOLEAN, positions: ARRAY<INT>>) AS none")
+    values = [slot_value(F.col(c), F.col("fields"), True, 0) for c in ("slot", "none")]
+    assert tuple(line.select(*values).first()) == ("b", None)
+    assert "concat_ws" not in str(values[0])
