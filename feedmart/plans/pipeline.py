@@ -57,7 +57,9 @@ def run_product_load(spark: SparkSession, folder: str, work_dir: str, job_run_id
     work, landing = work_dir.rstrip("/"), Landing.from_folder(spark, folder)
     open_work_folder(spark, folder, work)
     systems = read_table(spark, folder, "contract").select("cntrt_id", "srce_sys_id")
-    rows = mapped_rows(parse_runs(landing, "prod", cntrt_id, run_id), "prod").join(systems, "cntrt_id").select(*STAGE_COLUMNS)
+    # Equal rows are removed from what is mapped, so lines captured twice needn't be searched for.
+    parsed = parse_runs(landing, "prod", cntrt_id, run_id, captured_twice=True)
+    rows = mapped_rows(parsed, "prod").join(systems, "cntrt_id").select(*STAGE_COLUMNS)
     runs = landed_runs(landing, "prod", cntrt_id, run_id)
     write_runs(rows, f"{work}/prod_stage", runs=runs)
     stage = spark.read.schema(rows.schema).parquet(f"{work}/prod_stage").join(runs, ["cntrt_id", "run_id"], "left_semi")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmart.plans import deliveries, keys, loading, pipeline, products
 from feedmart.operators.security import resolve_security_keys
+from feedmart.sources.delivery import Landing
 from feedmart.sources.staging import read_current
 from feedmart.sources.tables import read_table
 from feedmart.streaming import deliveries as streams
@@ -248,6 +249,12 @@ def test_product_runs_load_one_by_one_into_shared_tables(spark, sf0001):
     assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, runs))
 
 
+def test_product_load_does_not_search_for_repeated_lines(spark, sf0001, monkeypatch):
+    expected = pipeline.product_load_end_to_end(spark, sf0001).count()
+    monkeypatch.delattr(Landing, "unique_lines")
+    assert pipeline.product_load_end_to_end(spark, sf0001).count() == expected
+
+
 def test_late_files_do_not_depend_on_the_block_size(spark, sf001, monkeypatch):
     monkeypatch.setattr(deliveries, "RUN_BLOCK", 2)
     assert_same(deliveries.late_files(spark, sf001), sf001, deliveries.LATE_FILES_SQL)
