@@ -8,12 +8,28 @@ The per-range row counts (one row per range, a proven bound) give each range its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.session import ensure_checkpoint_dir
 
 
+#: Rows that a task sorts or groups at a time, about: whole product rows then take some 200 MB.
+ROWS_PER_TASK = 50_000
+
+
+def tasks_for(rows: int, spark: SparkSession) -> int:
+    """Tasks over which to spread rows: ``spark.sql.shuffle.partitions``, or more when each would get over
+    ROWS_PER_TASK, so that a task's memory doesn't grow with the table."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+
+
+def spread(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """``df`` with its ``rows`` repartitioned by ``keys``, if they are too many for the usual number of tasks."""
+    tasks = tasks_for(rows, df.sparkSession)
+    return df.repartition(tasks, *keys) if tasks > tasks_for(0, df.sparkSession) else df
+
+
 def _sort_cols(order: list[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
 

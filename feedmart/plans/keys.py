@@ -16,7 +16,7 @@ from feedmart.functions.keys import natural_key, parent_key
 from feedmart.operators.changes import merge_upsert
 from feedmart.operators.mapping import PRODUCT_ATTRIBUTES, PRODUCT_COLUMNS
 from feedmart.operators.members import new_members
-from feedmart.operators.numbering import number_rows
+from feedmart.operators.numbering import number_rows, spread, tasks_for
 from feedmart.operators.security import add_security_key, contracts_of, resolve_security_keys
 from feedmart.operators.selection import asc, desc, first_per_group
 from feedmart.plans.ledger import claimed
@@ -174,10 +174,11 @@ def replay_new_products(stage: DataFrame, dim: DataFrame) -> DataFrame:
     the same system delivered it, so one pass (first occurrence per key) replaces the sequential
     replay. A UPC-less leaf and its parent share a key; the parent is kept.
 
-    Rows are spread over as many tasks as ``spark.sql.shuffle.partitions`` says, also when there are few:
-    each task sorts whole product rows several times, which takes many times their stored size.
+    Rows are spread over at least as many tasks as ``spark.sql.shuffle.partitions`` says, also when there are
+    few, and over more when there are many: each task sorts whole product rows several times, which takes
+    many times their stored size.
     """
-    tasks = int(stage.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks_for(stage.count(), stage.sparkSession)
     leaves = latest_versions(stage.repartition(tasks, *VERSION_KEYS)).withColumn("_parent", F.lit(False))
     parents = parent_rows(leaves.drop("_parent")).withColumn("_parent", F.lit(True))
     keyed = leaves.unionByName(parents, allowMissingColumns=True).withColumn(
@@ -197,10 +198,11 @@ def rebuild_dimension(stage: DataFrame, dim: DataFrame, registry: DataFrame,
     """(new dimension, assigned keys) after replaying ``stage`` against ``dim``."""
     ensure_checkpoint_dir(stage.sparkSession)
     fresh = replay_new_products(stage, dim).checkpoint()  # read for the keys, the registry and the dimension
-    pairs = fresh.select("run_id", "extrn_prod_id").distinct()
-    assigned = assign_keys(pairs, registry, ["run_id", "extrn_prod_id"], "prod_skid")
-    keyed = fresh.join(assigned, ["run_id", "extrn_prod_id"])
-    return merge_upsert(dim, dimension_rows(keyed, keys), DIMENSION_KEYS), assigned
+    pair, n_fresh = ["run_id", "extrn_prod_id"], fresh.count()
+    assigned = assign_keys(fresh.select(*pair).distinct(), registry, pair, "prod_skid")
+    keyed = dimension_rows(spread(fresh, pair, n_fresh).join(assigned, pair), keys)
+    return merge_upsert(spread(dim, DIMENSION_KEYS, dim.count()), spread(keyed, DIMENSION_KEYS, n_fresh),
+                        DIMENSION_KEYS), assigned
 
 
 def backfill_product_dim(spark: SparkSession, folder: str) -> DataFrame:

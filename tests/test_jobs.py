@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmart.plans import deliveries, keys, loading, pipeline, products
+from feedmart.operators import numbering
 from feedmart.operators.security import resolve_security_keys
 from feedmart.sources.delivery import Landing
 from feedmart.sources.staging import read_current
@@ -249,6 +250,18 @@ def test_product_runs_load_one_by_one_into_shared_tables(spark, sf0001):
     assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, runs))
 
 
+def test_more_products_are_spread_over_more_tasks(spark, sf0001, monkeypatch):
+    tables = [read_table(spark, sf0001, name) for name in ("prod_stage", "prod_sdim")]
+    usual = keys.replay_new_products(*tables)
+    monkeypatch.setattr(numbering, "ROWS_PER_TASK", -(-tables[0].count() // 19))
+    spread = keys.replay_new_products(*tables)
+    assert (usual.rdd.getNumPartitions(), spread.rdd.getNumPartitions()) == (8, 19)
+    assert sorted(map(str, spread.collect())) == sorted(map(str, usual.collect()))
+    published = sorted(map(str, keys.backfill_product_dim(spark, sf0001).collect()))
+    monkeypatch.undo()
+    assert published == sorted(map(str, keys.backfill_product_dim(spark, sf0001).collect()))
+
+
 def test_product_load_does_not_search_for_repeated_lines(spark, sf0001, monkeypatch):
     expected = pipeline.product_load_end_to_end(spark, sf0001).count()
     monkeypatch.delattr(Landing, "unique_lines")
