@@ -150,6 +150,18 @@ def test_language_model_scores_depend_on_word_order(spark):
     assert forward > backward + 3 and forward > mixed + 3
 
 
+def test_language_model_knows_passages_of_other_texts(spark):
+    rng = np.random.default_rng(3)
+    words = [f"w{i}" for i in range(500)]
+    texts = [" ".join(rng.choice(words, 80)) for _ in range(1500)]
+    texts += [texts[0], texts[1], "new start " + texts[2]]  # copies: one learned, two held out
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.bits_per_byte for r in score_texts(docs, F.col("doc_id") <= 1500).collect()}
+    copies = {0, 1500, 1501, 1502}
+    assert len(found) == len(texts)
+    assert max(found[i] for i in copies) < 0.6 * min(b for i, b in found.items() if i not in copies)
+
+
 def test_log_rising_is_a_product():
     x, n = np.array([0.3, 2.0, 1e-9, 5.0]), np.array([4, 1, 2, 0])
     assert log_rising(x, n) == pytest.approx(np.log10([0.3 * 1.3 * 2.3 * 3.3, 2.0, 1e-9 * (1 + 1e-9), 1.0]), abs=1e-8)
